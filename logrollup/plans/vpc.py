@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from logrollup.functions.columns import check_interval, iso_seconds_text, mib
 from logrollup.operators import aggregates as Q
+from logrollup.operators.detail import vpc_detail
 from logrollup.operators.filters import apply_controls, time_range
 from logrollup.operators.rollup import VPC_SPEC, aggregate, project, vpc_rollup
 from logrollup.session import read_table, stable_path
+from logrollup.sources.readers import EXTENDED_RENAMES
 from logrollup.sources.views import refresh_view
 
 FLOWS = "flow_logs"
@@ -319,3 +321,33 @@ SELECT * FROM (
   FROM flow_logs)
 WHERE position <= 10
 """
+
+
+def vpc_minute_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One-minute flow rollup by action, source and destination, in bytes (NULL keys kept)."""
+    return vpc_rollup(read_table(spark, base, FLOWS), grain="1 minute", protocol=False, unit="bytes")
+
+
+def vpc_port_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute flow rollup that adds the destination port to the keys, in bytes."""
+    return vpc_rollup(read_table(spark, base, FLOWS), port=True, unit="bytes")
+
+
+def vpc_mib_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute flow rollup with NULL keys kept and bytes reported in MiB."""
+    return vpc_rollup(read_table(spark, base, FLOWS), unit="mib")
+
+
+def vpc_flow_detail(spark: SparkSession, base: str, level: str = "protocol") -> DataFrame:
+    """Flow detail view with defaults (14 columns, or 16 with version and protocol)."""
+    return vpc_detail(read_table(spark, base, FLOWS), level)
+
+
+def vpc_extended_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Flow detail view of the extended table, adding its placement and routing fields."""
+    return vpc_detail(read_vpc_extended_table(spark, base), "extended")
+
+
+def read_vpc_extended_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored extended flow table under the 14-field flow names."""
+    return read_table(spark, base, "flow_logs_ext").withColumnsRenamed(EXTENDED_RENAMES)
