@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 # Ship this helper to Python workers by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +47,7 @@ def key_paths(text: str | None) -> list[str]:
     return sorted(seen)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _key_paths_udf(texts: pd.Series) -> pd.Series:
     return texts.map(key_paths)
 

@@ -60,10 +60,11 @@ def read_waf(spark: SparkSession, path: str, *, streaming: bool = False,
     return _reader(spark, schemas.WAF, streaming, max_files).json(path)
 
 
-def read_waf_envelopes(spark: SparkSession, path: str, *, streaming: bool = False,
-                       max_files: int | None = None) -> DataFrame:
-    """Log-export envelopes, one JSON object per line."""
-    return _reader(spark, schemas.WAF_ENVELOPE, streaming, max_files).json(path)
+def read_waf_envelopes(spark: SparkSession, path: str, *, message_field: str = "message",
+                       streaming: bool = False, max_files: int | None = None) -> DataFrame:
+    """Log-export envelopes, one JSON object per line; the message field's name is a parameter."""
+    ddl = schemas.WAF_ENVELOPE.replace("message STRING", f"`{message_field}` STRING")
+    return _reader(spark, ddl, streaming, max_files).json(path)
 
 
 def _is_json_object(text: Column) -> Column:
@@ -88,7 +89,7 @@ def unwrap_export(envelopes: DataFrame, message_field: str = "message") -> tuple
 
 def read_waf_export(spark: SparkSession, path: str, message_field: str = "message") -> DataFrame:
     """Web firewall requests unwrapped from export envelopes, in the request schema."""
-    parsed, _ = unwrap_export(read_waf_envelopes(spark, path), message_field)
+    parsed, _ = unwrap_export(read_waf_envelopes(spark, path, message_field=message_field), message_field)
     return parsed.select("request.*")
 
 
