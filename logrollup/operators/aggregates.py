@@ -20,6 +20,8 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logrollup.session import shared_dir
+
 # Fixed candidate bucket widths for an automatic histogram interval, smallest first.
 AUTO_INTERVALS = (
     ("5 minutes", 300), ("10 minutes", 600), ("30 minutes", 1800), ("1 hour", 3600),
@@ -121,6 +123,7 @@ def nested_top_n(
     *,
     weight: str | Column = "w",
     value_name: str = "value",
+    materialized: bool = True,
 ) -> DataFrame:
     """Top n at each level within its parent, ranked by that level's own total.
 
@@ -128,7 +131,8 @@ def nested_top_n(
     a NULL deeper value still counts toward its parent). Each level then ranks
     its non-NULL values inside the kept parent paths; the kept paths are at most
     the product of the sizes, so they are broadcast. Only complete paths are
-    returned, with the total of that full path.
+    returned, with the total of that full path. The finest aggregate is
+    materialized once, since every level reads it again.
     """
     names = [n for n, _ in levels]
     fine = (
@@ -136,6 +140,8 @@ def nested_top_n(
         .groupBy(*names)
         .agg(F.sum("_w").alias("_v"))
     )
+    if materialized:
+        fine = materialize(fine)
     kept = None
     level = None
     for i, name in enumerate(names):
@@ -269,3 +275,42 @@ def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None,
     order = order_by or [F.col(c).asc_nulls_last() for c in df.columns]
     ranked = rank_within(df, [], order, n, position)
     return ranked.select(position, *df.columns)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate result once and cut its lineage.
+
+    The rows are written to the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``), so later passes read them back instead of
+    recomputing from the raw scan, and a lost executor does not force a
+    recompute either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def shared_grouping(df: DataFrame, sets: dict[str, list[str]], aggs: dict[str, Column],
+                    materialized: bool = True) -> dict[str, DataFrame]:
+    """Aggregate several panels' keys in one pass with GROUPING SETS.
+
+    The view is scanned once; Spark expands each row into one row per set,
+    combines them map-side and shuffles only the partial aggregates. Each
+    returned DataFrame is one set's slice (its keys plus the measures; other
+    keys NULL) and can be ranked like a weighted view. The aggregate is
+    materialized once, so the panels read it rather than each rescanning the
+    view.
+    """
+    names = list(dict.fromkeys(c for keys in sets.values() for c in keys))
+    width = len(names)
+
+    def gid(keys: list[str]) -> int:
+        return sum(1 << (width - 1 - i) for i, c in enumerate(names) if c not in keys)
+
+    ids = {name: gid(keys) for name, keys in sets.items()}
+    if len(set(ids.values())) != len(ids):
+        raise ValueError("grouping sets must differ")
+    grouped = df.groupingSets([[F.col(c) for c in keys] for keys in sets.values()], *names).agg(
+        *[a.alias(n) for n, a in aggs.items()], F.grouping_id().alias("_gid"))
+    if materialized:
+        grouped = materialize(grouped)
+    return {name: grouped.where(F.col("_gid") == F.lit(i)).drop("_gid") for name, i in ids.items()}

@@ -133,26 +133,38 @@ def controls(view: DataFrame, n: int = 5, prefix: str | None = None) -> DataFram
 
 
 def dashboard(view: DataFrame, *, gte=None, lte=None, account=None, region=None, category=None,
-              service=None) -> DataFrame:
-    """Every audit panel under one time range and control selection, in long form."""
+              service=None, interval: str = "1 hour") -> DataFrame:
+    """Every audit panel under one time range and control selection, in long form.
+
+    The filtered events are aggregated once with grouping sets (one scan,
+    one shuffle); each panel then ranks its own small slice. The user
+    levels' set keeps NULLs, so nested ranking still counts them toward
+    their parents.
+    """
     filtered = apply_controls(time_range(view, "start_time", gte, lte), {
         "account": (F.col("account_id"), account), "region": (F.col("region"), region),
         "category": (F.col("category"), category), "service": (F.col("event_source"), service),
-    })
+    }).withColumn("bucket", Q.bucket("start_time", check_interval(interval, 300)))
+    sets = Q.shared_grouping(filtered, {
+        "bucket": ["bucket"], "users": ["issuer_name", "issuer_arn", "account_id", "issuer_type"],
+        "category": ["category"], "region": ["region"], "api": ["event_name"],
+        "service": ["event_source"], "ip": ["source_ip"],
+    }, {"w": F.sum("w")})
 
     def long(panel: str, df: DataFrame, item: Column, value: str = "events") -> DataFrame:
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).cast("bigint").alias("events"))
 
-    users = top_users(filtered)
+    hist = Q.date_histogram(sets["bucket"], "bucket", interval, {"events": F.sum("w")})
+    users = top_users(sets["users"])
     parts = [
-        long("total", total_events(filtered), F.lit(""), "total_events"),
-        long("over_time", events_over_time(filtered), iso_seconds_text(F.col("bucket_start"))),
-        long("by_account", by_account(filtered), F.col("account_id")),
-        long("by_category", by_category(filtered), F.col("category")),
-        long("by_region", by_region(filtered), F.col("region")),
-        long("top_apis", top_apis(filtered), F.col("event_name")),
-        long("top_services", top_services(filtered), F.col("event_source")),
-        long("top_source_ips", top_source_ips(filtered), F.col("source_ip")),
+        long("total", total_events(sets["bucket"]), F.lit(""), "total_events"),
+        long("over_time", hist, iso_seconds_text(F.col("bucket_start"))),
+        long("by_account", by_account(sets["users"]), F.col("account_id")),
+        long("by_category", by_category(sets["category"]), F.col("category")),
+        long("by_region", by_region(sets["region"]), F.col("region")),
+        long("top_apis", top_apis(sets["api"]), F.col("event_name")),
+        long("top_services", top_services(sets["service"]), F.col("event_source")),
+        long("top_source_ips", top_source_ips(sets["ip"]), F.col("source_ip")),
         long("top_users", users, F.concat_ws(" / ", "issuer_name", "issuer_arn", "account_id", "issuer_type")),
     ]
     out = parts[0]
@@ -220,7 +232,7 @@ def ct_controls(spark: SparkSession, base: str, n: int = 5, prefix: str | None =
 
 def ct_dashboard(spark: SparkSession, base: str, **params) -> DataFrame:
     """All audit panels under one filter, in long form (panel, item, events)."""
-    return dashboard(panel_view(read_table(spark, base, EVENTS)), **params)
+    return dashboard(_base(spark, base), **params)
 
 
 def cloudtrail_rollup_view(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,7 @@ from logrollup.functions.columns import check_interval, iso_seconds_text, mib
 from logrollup.operators import aggregates as Q
 from logrollup.operators.detail import vpc_detail
 from logrollup.operators.filters import apply_controls, time_range
-from logrollup.operators.rollup import VPC_SPEC, aggregate, project, vpc_rollup
+from logrollup.operators.rollup import TIME, VPC_SPEC, aggregate, project, vpc_rollup
 from logrollup.session import read_table, stable_path
 from logrollup.sources.readers import EXTENDED_RENAMES
 from logrollup.sources.views import refresh_view
@@ -44,8 +44,22 @@ def panel_view(flows: DataFrame, grain: str = "5 minutes") -> DataFrame:
     )
 
 
+def base_view(flows: DataFrame) -> DataFrame:
+    """One weighted row per counted flow (w = 1) with the panel columns and its window start.
+
+    A single panel aggregates this directly: one scan and one shuffle whose
+    map-side partial aggregate already collapses hot keys.
+    """
+    projected = project(flows, VPC_SPEC, defaults=False, extra=("dstport",))
+    return projected.select(
+        F.window(F.col(TIME), "5 minutes").start.alias("start_time"), "action", "srcaddr", "dstaddr",
+        "protocol", "dstport", F.lit(1).cast("bigint").alias("w"),
+        F.col("_in_total_bytes").alias("bytes"), F.col("_in_total_packets").alias("packets"),
+    )
+
+
 def _view(spark: SparkSession, base: str) -> DataFrame:
-    return panel_view(read_table(spark, base, FLOWS))
+    return base_view(read_table(spark, base, FLOWS))
 
 
 # ---------------------------------------------------------------- panels
@@ -128,25 +142,35 @@ def control_selections(view: DataFrame, source=None, destination=None, protocol=
 
 
 def dashboard(view: DataFrame, *, gte=None, lte=None, source=None, destination=None,
-              protocol=None, action=None) -> DataFrame:
-    """Every flow panel under one shared time range and control selection, in long form."""
+              protocol=None, action=None, interval: str = "1 hour") -> DataFrame:
+    """Every flow panel under one shared time range and control selection, in long form.
+
+    The filtered flows are aggregated once with grouping sets (one scan, one
+    shuffle); each panel then ranks its own small slice.
+    """
     filtered = apply_controls(
         time_range(view, "start_time", gte, lte),
         control_selections(view, source, destination, protocol, action),
-    )
+    ).withColumn("bucket", Q.bucket("start_time", check_interval(interval, 300)))
+    sets = Q.shared_grouping(filtered, {
+        "bucket": ["bucket"], "action": ["action"], "pair": ["srcaddr", "dstaddr"],
+        "src": ["srcaddr"], "dst": ["dstaddr"], "port": ["dstport"],
+    }, {"w": F.sum("w"), "bytes": F.sum("bytes"), "packets": F.sum("packets")})
 
     def long(panel: str, df: DataFrame, item: Column, value: Column) -> DataFrame:
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), value.cast("bigint").alias("value"))
 
+    hist = Q.date_histogram(sets["bucket"].where(F.col("bucket").isNotNull()), "bucket", interval,
+                            {"flows": F.sum("w")})
     parts = [
-        long("total_flows", total_flows(filtered), F.lit(""), F.col("total_flows")),
-        long("flows_by_action", flows_by_action(filtered), F.col("action"), F.col("flows")),
-        long("over_time", over_time(filtered), iso_seconds_text(F.col("bucket_start")), F.col("flows")),
-        long("flow_diagram", flow_diagram(filtered),
+        long("total_flows", total_flows(sets["bucket"]), F.lit(""), F.col("total_flows")),
+        long("flows_by_action", flows_by_action(sets["action"]), F.col("action"), F.col("flows")),
+        long("over_time", hist, iso_seconds_text(F.col("bucket_start")), F.col("flows")),
+        long("flow_diagram", flow_diagram(sets["pair"]),
              F.concat_ws(" / ", "srcaddr", "dstaddr"), F.col("bytes")),
-        long("top_talkers", top_talkers(filtered), F.col("srcaddr"), F.col("total_bytes")),
-        long("top_destinations", top_destinations(filtered), F.col("dstaddr"), F.col("total_bytes")),
-        long("top_ports", top_ports(filtered), F.col("dstport").cast("string"), F.col("flows")),
+        long("top_talkers", top_talkers(sets["src"]), F.col("srcaddr"), F.col("total_bytes")),
+        long("top_destinations", top_destinations(sets["dst"]), F.col("dstaddr"), F.col("total_bytes")),
+        long("top_ports", top_ports(sets["port"]), F.col("dstport").cast("string"), F.col("flows")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -173,34 +173,45 @@ def controls(view: DataFrame, n: int = 5, prefix: str | None = None) -> DataFram
 
 
 def dashboard(view: DataFrame, countries: DataFrame, *, gte=None, lte=None, acl=None, country=None,
-              source=None, rule=None, client_ip=None, rule_type=None) -> DataFrame:
-    """Every web firewall panel under one time range and control selection, in long form."""
+              source=None, rule=None, client_ip=None, rule_type=None, interval: str = "1 hour") -> DataFrame:
+    """Every web firewall panel under one time range and control selection, in long form.
+
+    The filtered requests are aggregated once with grouping sets (one scan,
+    one shuffle); each panel then ranks its own small slice.
+    """
     filtered = apply_controls(time_range(view, "start_time", gte, lte), {
         "acl": (F.col("webacl_id"), acl), "country": (F.col("country"), country),
         "source": (F.col("source_id"), source), "rule": (F.col("rule_id"), rule),
         "client_ip": (F.col("client_ip"), None if client_ip is None else [client_ip]),
         "rule_type": (F.col("rule_type"), None if rule_type is None else [rule_type]),
-    })
+    }).withColumn("bucket", Q.bucket("start_time", check_interval(interval, 300)))
+    sets = Q.shared_grouping(filtered, {
+        "history": ["bucket", "action"], "rules": ["action", "rule_id"], "acl": ["webacl_id"],
+        "source": ["source_id"], "country": ["country"], "client": ["client_ip"],
+        "method": ["http_method"], "uri": ["uri"],
+    }, {"w": F.sum("w")})
 
     def long(panel: str, df: DataFrame, item: Column, value: str = "requests") -> DataFrame:
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).cast("bigint").alias("requests"))
 
-    hist = request_history(filtered)
+    history = Q.series(sets["history"], "bucket", "action", 5, interval, key_name="action",
+                       value_name="requests")
     parts = [
-        long("total", total_requests(filtered), F.lit(""), "total_requests"),
-        long("by_action", requests_by_action(filtered), F.col("action")),
-        long("total_blocked", total_blocked(filtered), F.col("action")),
-        long("request_history", hist, F.concat_ws(" / ", iso_seconds_text(F.col("bucket_start")), F.col("action"))),
-        long("by_acl", by_acl(filtered), F.col("webacl_id")),
-        long("by_rule", by_rule(filtered), F.col("rule_id")),
-        long("by_source", by_source(filtered), F.col("source_id")),
-        long("country_map", country_map(filtered, countries), F.col("country_code")),
-        long("top_client_ips", top_client_ips(filtered), F.col("client_ip")),
-        long("top_rules", top_rules(filtered), F.col("rule_id")),
-        long("http_methods", http_methods(filtered), F.col("method")),
-        long("unique_client_ips_exact", unique_client_ips(filtered, exact=True), F.lit(""), "unique_client_ips"),
-        long("top_countries", top_countries(filtered), F.col("country")),
-        long("top_uris", top_uris(filtered), F.col("uri")),
+        long("total", total_requests(sets["history"]), F.lit(""), "total_requests"),
+        long("by_action", requests_by_action(sets["history"]), F.col("action")),
+        long("total_blocked", total_blocked(sets["history"]), F.col("action")),
+        long("request_history", history, F.concat_ws(" / ", iso_seconds_text(F.col("bucket_start")), F.col("action"))),
+        long("by_acl", by_acl(sets["acl"]), F.col("webacl_id")),
+        long("by_rule", by_rule(sets["rules"]), F.col("rule_id")),
+        long("by_source", by_source(sets["source"]), F.col("source_id")),
+        long("country_map", country_map(sets["country"], countries), F.col("country_code")),
+        long("top_client_ips", top_client_ips(sets["client"]), F.col("client_ip")),
+        long("top_rules", top_rules(sets["rules"]), F.col("rule_id")),
+        long("http_methods", http_methods(sets["method"]), F.col("method")),
+        long("unique_client_ips_exact", unique_client_ips(sets["client"], exact=True), F.lit(""),
+             "unique_client_ips"),
+        long("top_countries", top_countries(sets["country"]), F.col("country")),
+        long("top_uris", top_uris(sets["uri"]), F.col("uri")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -350,7 +361,7 @@ def waf_controls(spark: SparkSession, base: str, n: int = 5, prefix: str | None
 
 def waf_dashboard(spark: SparkSession, base: str, **params) -> DataFrame:
     """All web firewall panels under one filter, in long form (panel, item, requests)."""
-    return dashboard(panel_view(_raw(spark, base)), read_table(spark, base, COUNTRIES), **params)
+    return dashboard(_base(spark, base), read_table(spark, base, COUNTRIES), **params)
 
 
 def waf_dedupe_rows(spark: SparkSession, base: str, keys: tuple[str, ...] = ("httpRequest.requestId",)) -> DataFrame:
