@@ -20,7 +20,7 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logrollup.session import shared_dir
+from logrollup.session import scratch_path
 
 # Fixed candidate bucket widths for an automatic histogram interval, smallest first.
 AUTO_INTERVALS = (
@@ -141,7 +141,7 @@ def nested_top_n(
         .agg(F.sum("_w").alias("_v"))
     )
     if materialized:
-        fine = materialize(fine)
+        fine = materialize(fine, "nested_levels")
     kept = None
     level = None
     for i, name in enumerate(names):
@@ -277,16 +277,18 @@ def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None,
     return ranked.select(position, *df.columns)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Compute an intermediate result once and cut its lineage.
 
-    The rows are written to the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), so later passes read them back instead of
-    recomputing from the raw scan, and a lost executor does not force a
-    recompute either.
+    The rows are written as a Parquet table below the cluster's shared
+    checkpoint folder (``spark.checkpoint.dir``) and read back, so later
+    passes read them (column-pruned) instead of recomputing from the raw
+    scan, and a lost executor does not force a recompute either.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = scratch_path(spark, f"tables/{name}")
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def shared_grouping(df: DataFrame, sets: dict[str, list[str]], aggs: dict[str, Column],
@@ -312,5 +314,5 @@ def shared_grouping(df: DataFrame, sets: dict[str, list[str]], aggs: dict[str, C
     grouped = df.groupingSets([[F.col(c) for c in keys] for keys in sets.values()], *names).agg(
         *[a.alias(n) for n, a in aggs.items()], F.grouping_id().alias("_gid"))
     if materialized:
-        grouped = materialize(grouped)
+        grouped = materialize(grouped, "grouping_sets")
     return {name: grouped.where(F.col("_gid") == F.lit(i)).drop("_gid") for name, i in ids.items()}

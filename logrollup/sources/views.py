@@ -17,19 +17,19 @@ from logrollup.functions.columns import q
 
 
 def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "overwrite",
-                 files_per_day: int | None = None) -> None:
+                 files_per_day: int = 32) -> None:
     """Recompute a view into ``target`` as Parquet partitioned by date.
 
-    Rows are clustered by date before the write so each task writes a few
-    large files per day rather than one small file per day per task.
+    Rows are clustered by (date, salt) before the write: each day is spread
+    over ``files_per_day`` hash-chosen slices, so a heavy day is written by
+    several tasks in parallel instead of one, while each task still writes
+    few files.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     out = df.withColumn("dt", F.to_date(q(time_col)))
-    if files_per_day:
-        out = out.repartition(files_per_day, "dt")
-    else:
-        out = out.repartition("dt")
+    salt = F.pmod(F.xxhash64(*[q(c) for c in df.columns]), F.lit(files_per_day))
+    out = out.repartition(F.col("dt"), salt)
     out.write.mode(mode).partitionBy("dt").parquet(target)
 
 
