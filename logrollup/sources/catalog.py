@@ -39,6 +39,8 @@ def register_table(spark: SparkSession, name: str, family: str, location: str) -
     options = {"path": location, "recursiveFileLookup": "true", **_OPTIONS.get(family, {})}
     opts = ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in options.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} OPTIONS ({opts})")
+    # New files may have landed since the name was first read; list them again.
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
