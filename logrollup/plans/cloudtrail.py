@@ -345,3 +345,25 @@ l3 AS (SELECT * FROM (SELECT issuer_name, issuer_arn, account_id, issuer_type, c
        FROM src SEMI JOIN l2 USING (issuer_name, issuer_arn, account_id)
        WHERE issuer_type IS NOT NULL GROUP BY 1, 2, 3, 4) WHERE r <= 10)
 SELECT issuer_name, issuer_arn, account_id, issuer_type, v::BIGINT AS events FROM l3"""
+
+CLOUDTRAIL_COMPACT_FLATTEN_SQL = """
+SELECT eventVersion, userIdentity."type" AS userIdentity_type, userIdentity.invokedBy AS userIdentity_invokedBy,
+       eventTime, eventSource, eventName, awsRegion, sourceIPAddress, userAgent,
+       requestParameters.bucketName AS requestParameters_bucketName,
+       requestParameters.Host AS requestParameters_Host, requestParameters.acl AS requestParameters_acl,
+       responseElements,
+       additionalEventData.AuthenticationMethod AS additionalEventData_AuthenticationMethod,
+       additionalEventData.bytesTransferredIn AS additionalEventData_bytesTransferredIn,
+       additionalEventData.bytesTransferredOut AS additionalEventData_bytesTransferredOut,
+       additionalEventData.CipherSuite AS additionalEventData_CipherSuite,
+       additionalEventData.SignatureVersion AS additionalEventData_SignatureVersion,
+       additionalEventData.x_amz_id_2 AS additionalEventData_x_amz_id_2,
+       requestID, eventID, readOnly,
+       list_transform(resources, lambda r: r.accountId) AS resources_accountId,
+       list_transform(resources, lambda r: r.ARN) AS resources_ARN,
+       list_transform(resources, lambda r: r."type") AS resources_type,
+       eventType, managementEvent, recipientAccountId, sharedEventID, eventCategory,
+       tlsDetails.tlsVersion AS tlsDetails_tlsVersion, tlsDetails.cipherSuite AS tlsDetails_cipherSuite,
+       tlsDetails.clientProvidedHostHeader AS tlsDetails_clientProvidedHostHeader
+FROM trail_compact
+"""

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from logrollup.functions.columns import epoch_millis_text_to_ms
 from logrollup.operators import aggregates as Q
-from logrollup.operators.rollup import VPC_SPEC
+from logrollup.operators.rollup import VPC_SPEC, vpc_rollup
 from logrollup.operators.validation import path_coverage, profile_columns, profile_leaves, reconcile, rollup_reduction
 from logrollup.plans import waf as waf_plans
-from logrollup.plans.vpc import vpc_rollup_view
 from logrollup.session import read_table, scratch_path
+from logrollup.sources import schemas
 from logrollup.sources.readers import unwrap_export
 
 log = logging.getLogger(__name__)
@@ -56,8 +56,8 @@ def trail_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vpc_rollup_reduction(spark: SparkSession, base: str) -> DataFrame:
-    """Raw rows, rollup rows and key cardinalities of the defaulted flow rollup."""
-    rollup = vpc_rollup_view(spark, base)
+    """Raw rows, rollup rows and key cardinalities of the five-minute flow rollup (NULL is one value)."""
+    rollup = vpc_rollup(read_table(spark, base, "flow_logs"), unit="bytes")
     dims = ["action", "srcaddr", "dstaddr", "protocol"]
     out = rollup_reduction(rollup, [VPC_SPEC.prefix + d for d in dims], VPC_SPEC.prefix + "total_count")
     names = F.create_map(*[x for d in dims for x in (F.lit(VPC_SPEC.prefix + d), F.lit(d))])
@@ -88,7 +88,7 @@ EXPORT_FIELDS = [
 
 def unwrap_requests(envelopes: DataFrame, message_field: str = "message") -> tuple[DataFrame, DataFrame]:
     """(requests, quarantine): readable messages as request rows, the rest set aside unchanged."""
-    parsed, quarantine = unwrap_export(envelopes, message_field)
+    parsed, quarantine = unwrap_export(envelopes, message_field, schemas.WAF_EXPORT_FIELDS)
     cols = [F.col("ingestionTime"), F.col("logStream")]
     for name, src in EXPORT_FIELDS:
         c = F.col("request")
@@ -173,3 +173,69 @@ def export_arrivals(envelopes: DataFrame, message_field: str = "message") -> Dat
 def waf_late_rows(spark: SparkSession, base: str, delay_seconds: int = 60) -> DataFrame:
     """Exported requests that reach the stream after their window has closed."""
     return late_requests(export_arrivals(read_table(spark, base, "waf_envelopes")), delay_seconds=delay_seconds)
+
+
+# DuckDB statements over the raw tables that state what the jobs return.
+FLOW_COLUMNS = [
+    ("version", False), ("accountId", True), ("interfaceId", True), ("srcAddr", True), ("dstAddr", True),
+    ("srcPort", False), ("dstPort", False), ("protocol", False), ("packets", False), ("bytes", False),
+    ("start", False), ("end", False), ("action", True), ("logStatus", True),
+]
+
+FLOW_LOG_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS nulls, "
+    + (f"count(*) FILTER (WHERE \"{c}\" = '-')::BIGINT" if text else "0::BIGINT")
+    + f" AS dashes, count(*) FILTER (WHERE \"{c}\" IS NULL) = count(*) AS all_null FROM flow_logs"
+    for c, text in FLOW_COLUMNS
+)
+
+VPC_ROLLUP_REDUCTION_SQL = """
+WITH r AS (
+  SELECT start // 300 AS w, action, srcAddr, dstAddr, protocol, count(*) AS n
+  FROM flow_logs WHERE start IS NOT NULL GROUP BY ALL),
+t AS (SELECT sum(n)::BIGINT AS raw_rows, count(*)::BIGINT AS rollup_rows FROM r),
+d AS (
+  SELECT 'action' AS dimension, count(DISTINCT action) + max(CASE WHEN action IS NULL THEN 1 ELSE 0 END) AS v FROM r
+  UNION ALL SELECT 'srcaddr', count(DISTINCT srcAddr) + max(CASE WHEN srcAddr IS NULL THEN 1 ELSE 0 END) FROM r
+  UNION ALL SELECT 'dstaddr', count(DISTINCT dstAddr) + max(CASE WHEN dstAddr IS NULL THEN 1 ELSE 0 END) FROM r
+  UNION ALL SELECT 'protocol', count(DISTINCT protocol) + max(CASE WHEN protocol IS NULL THEN 1 ELSE 0 END) FROM r
+  UNION ALL SELECT '*', (SELECT rollup_rows FROM t))
+SELECT dimension, v::BIGINT AS distinct_values, raw_rows, rollup_rows, raw_rows::DOUBLE / rollup_rows AS reduction
+FROM d, t
+"""
+
+_EXPORTED = """env AS (
+  SELECT * FROM waf_envelopes
+  WHERE message IS NOT NULL AND ltrim(message) LIKE '{%' AND json_valid(message))"""
+
+WAF_EXPORT_UNWRAP_SQL = f"""WITH {_EXPORTED}
+SELECT ingestionTime, logStream,
+       json_extract_string(message, '$.timestamp') AS timestamp,
+       json_extract_string(message, '$.webaclId') AS webaclId,
+       json_extract_string(message, '$.action') AS action,
+       json_extract_string(message, '$.terminatingRuleId') AS terminatingRuleId,
+       json_extract_string(message, '$.httpSourceId') AS httpSourceId,
+       json_extract_string(message, '$.httpRequest.clientIp') AS clientIp,
+       json_extract_string(message, '$.httpRequest.country') AS country,
+       json_extract_string(message, '$.httpRequest.uri') AS uri,
+       json_extract_string(message, '$.httpRequest.httpMethod') AS httpMethod,
+       json_extract_string(message, '$.httpRequest.requestId') AS requestId
+FROM env"""
+
+WAF_LATE_ROWS_SQL = f"""WITH {_EXPORTED},
+a AS (
+  SELECT json_extract_string(message, '$.httpRequest.requestId') AS requestId,
+         trim(json_extract_string(message, '$.timestamp')) AS ts,
+         TRY_CAST(trim(ingestionTime) AS BIGINT) AS ingestion_ms
+  FROM env),
+v AS (
+  SELECT requestId, make_timestamp((TRY_CAST(ts AS BIGINT) // 1000) * 1000000) AS event_time, ingestion_ms
+  FROM a WHERE regexp_matches(ts, '^[0-9]+$') AND ingestion_ms IS NOT NULL),
+m AS (SELECT ingestion_ms, max(event_time) AS mx FROM v GROUP BY ingestion_ms),
+w AS (SELECT ingestion_ms,
+             max(mx) OVER (ORDER BY ingestion_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM m)
+SELECT v.requestId, v.event_time, make_timestamp(v.ingestion_ms * 1000) AS ingestion_time,
+       w.hi - INTERVAL 1 MINUTE AS watermark,
+       (epoch(w.hi - INTERVAL 1 MINUTE) - epoch(v.event_time))::BIGINT AS lag_seconds
+FROM v JOIN w USING (ingestion_ms)
+WHERE w.hi IS NOT NULL AND v.event_time < w.hi - INTERVAL 1 MINUTE"""

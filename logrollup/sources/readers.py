@@ -72,17 +72,18 @@ def _is_json_object(text: Column) -> Column:
     return parsed.isNotNull() & F.ltrim(text).startswith("{")
 
 
-def unwrap_export(envelopes: DataFrame, message_field: str = "message") -> tuple[DataFrame, DataFrame]:
+def unwrap_export(envelopes: DataFrame, message_field: str = "message",
+                  schema: str = schemas.WAF) -> tuple[DataFrame, DataFrame]:
     """Split envelopes into (parsed, quarantine).
 
     ``parsed`` keeps the envelope columns and adds ``request``: the message
-    parsed with the declared request schema (unknown fields ignored, missing
-    ones NULL). ``quarantine`` holds the envelopes whose message is NULL,
+    parsed with the request schema (unknown fields ignored, missing ones
+    NULL). ``quarantine`` holds the envelopes whose message is NULL,
     truncated or not a JSON object, unchanged.
     """
     msg = q(message_field)
     ok = F.coalesce(_is_json_object(msg), F.lit(False))
-    parsed = envelopes.where(ok).withColumn("request", F.from_json(msg, schemas.WAF))
+    parsed = envelopes.where(ok).withColumn("request", F.from_json(msg, schema))
     quarantine = envelopes.where(~ok)
     return parsed, quarantine
 

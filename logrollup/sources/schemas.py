@@ -43,6 +43,13 @@ WAF = (
     "captchaResponse STRING, challengeResponse STRING, ja3Fingerprint STRING"
 )
 
+# The request fields an export report keeps, all as text, so that an
+# unexpected type in any other field cannot void a message.
+WAF_EXPORT_FIELDS = (
+    "timestamp STRING, webaclId STRING, action STRING, terminatingRuleId STRING, httpSourceId STRING, "
+    "httpRequest STRUCT<clientIp: STRING, country: STRING, uri: STRING, httpMethod: STRING, requestId: STRING>"
+)
+
 # Log-export envelope around one web firewall request held as JSON text.
 WAF_ENVELOPE = "ingestionTime STRING, log STRING, logStream STRING, message STRING"
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from logrollup.plans import cloudtrail, vpc, waf
+from logrollup.plans import cloudtrail, quality, vpc, waf
 
 CASES = [
     (vpc, "vpc_top_talkers"), (vpc, "vpc_top_destinations"), (vpc, "vpc_total_flows"),
@@ -27,6 +27,8 @@ CASES = [
     (cloudtrail, "ct_by_category"), (cloudtrail, "ct_by_region"), (cloudtrail, "ct_top_apis"),
     (cloudtrail, "ct_top_services"), (cloudtrail, "ct_top_source_ips"), (cloudtrail, "ct_top_users"),
     (cloudtrail, "ct_read_write_over_time"), (cloudtrail, "ct_controls"),
+    (cloudtrail, "cloudtrail_compact_flatten"), (quality, "flow_log_profile"),
+    (quality, "vpc_rollup_reduction"), (quality, "waf_export_unwrap"), (quality, "waf_late_rows"),
 ]
 
 
@@ -49,3 +51,10 @@ def test_flow_preview_matches_sql(spark, cons):
 
     for folder, con in cons.values():
         assert rows_of(flow_preview(spark, folder)) == sql_rows(con, vpc.FLOW_PREVIEW_SQL)
+
+
+def test_approximate_unique_clients_within_tolerance(spark, cons):
+    for folder, con in cons.values():
+        approx = waf.waf_unique_client_ips(spark, folder).first()["unique_client_ips"]
+        exact = sql_rows(con, waf.WAF_UNIQUE_CLIENT_IPS_EXACT_SQL)[0][0]
+        assert abs(approx - exact) <= 0.15 * exact
