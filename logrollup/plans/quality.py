@@ -171,8 +171,14 @@ def export_arrivals(envelopes: DataFrame, message_field: str = "message") -> Dat
 
 
 def waf_late_rows(spark: SparkSession, base: str, delay_seconds: int = 60) -> DataFrame:
-    """Exported requests that reach the stream after their window has closed."""
-    return late_requests(export_arrivals(read_table(spark, base, "waf_envelopes")), delay_seconds=delay_seconds)
+    """Exported requests that reach the stream after their window has closed.
+
+    The messages are parsed once into a narrow (request id, event time,
+    arrival) table written to the shared folder; both passes of the
+    running-maximum computation read that instead of parsing JSON twice.
+    """
+    arrivals = Q.materialize(export_arrivals(read_table(spark, base, "waf_envelopes")), "export_arrivals")
+    return late_requests(arrivals, delay_seconds=delay_seconds)
 
 
 # DuckDB statements over the raw tables that state what the jobs return.

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrollup.functions.columns import path
+from logrollup.operators.detail import vpc_detail
 from logrollup.operators.rollup import WAF_SPEC
 from logrollup.plans import waf as waf_plans
 from logrollup.session import is_local_path, read_table, scratch_path, table_path, use_utc
-from logrollup.streaming.streams import Trigger, dedupe_stream, dropped_by_watermark, run_to_completion, stream_rollup
+from logrollup.streaming.streams import (
+    Trigger, dedupe_stream, dropped_by_watermark, run_to_completion, stream_detail, stream_rollup,
+)
 
 
 def table_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -65,3 +68,26 @@ def waf_stream_rollup(spark: SparkSession, base: str, sink: str | None = None,
     run_to_completion(q)
     waf_stream_rollup.last_dropped = dropped_by_watermark(q)
     return spark.read.parquet(sink)
+
+
+def vpc_stream_detail(spark: SparkSession, base: str, sink: str | None = None,
+                      checkpoint: str | None = None, max_files: int = 10) -> DataFrame:
+    """The flow detail view kept current by a stream (no state), at most ``max_files`` files per batch."""
+    stream = table_stream(spark, base, "flow_logs", max_files=max_files)
+    run = scratch_path(spark, "vpc_stream_detail")
+    sink = sink or run + "/out"
+    checkpoint = checkpoint or run + "/checkpoint"
+    run_to_completion(stream_detail(stream, vpc_detail, sink, checkpoint, Trigger(available_now=True)))
+    return spark.read.parquet(sink)
+
+
+WAF_STREAM_DEDUPE_SQL = """
+WITH counted AS (
+  SELECT httpRequest.requestId AS requestId,
+         make_timestamp((TRY_CAST(trim("timestamp") AS BIGINT) // 1000) * 1000000) AS event_time,
+         webaclId, action, httpRequest.clientIp AS clientIp
+  FROM waf_requests WHERE regexp_matches(trim("timestamp"), '^[0-9]+$'))
+SELECT * FROM (SELECT DISTINCT * FROM counted WHERE requestId IS NOT NULL)
+UNION ALL
+SELECT * FROM counted WHERE requestId IS NULL
+"""

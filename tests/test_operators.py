@@ -164,3 +164,22 @@ def test_histogram_interval_must_be_a_multiple_of_the_grain():
         check_interval("7 minutes", 300)
     assert Q.auto_interval(0, 3600) == "5 minutes"
     assert Q.auto_interval(0, 86400 * 3) == "1 hour"
+
+
+def test_since_keeps_both_ends_on_the_raw_epoch_column(spark):
+    from logrollup.operators.filters import since
+
+    df = spark.createDataFrame([(99,), (100,), (150,), (200,), (201,), (None,)], "start bigint")
+    assert sorted(r[0] for r in since(df, "start", 100, 200).collect()) == [100, 150, 200]
+
+
+def test_table_dedupe_law(spark, sf01):
+    from logrollup.plans.waf import waf_dedupe_rows
+    from logrollup.session import read_table
+
+    once = waf_dedupe_rows(spark, sf01)
+    raw = read_table(spark, sf01, "waf_requests")
+    ids = raw.where(F.col("httpRequest.requestId").isNotNull()).select("httpRequest.requestId").distinct().count()
+    nulls = raw.where(F.col("httpRequest.requestId").isNull()).distinct().count()
+    assert once.count() == ids + nulls
+    assert dedupe(once, ["httpRequest.requestId"]).count() == once.count()

@@ -92,3 +92,14 @@ def test_declared_schema_is_kept_for_streams(spark, scratch):
     stream = read_vpc(spark, local + "/in", streaming=True)
     assert stream.isStreaming
     assert stream.schema.simpleString() == spark.createDataFrame([], schemas.VPC).schema.simpleString()
+
+
+def test_streamed_detail_view_equals_batch(spark, data_root):
+    from logrollup.operators.detail import vpc_detail
+    from logrollup.plans.streams import vpc_stream_detail
+    from logrollup.session import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    streamed = vpc_stream_detail(spark, folder)
+    batch = vpc_detail(read_table(spark, folder, "flow_logs"))
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
