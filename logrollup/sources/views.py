@@ -17,16 +17,20 @@ from logrollup.functions.columns import q
 
 
 def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "overwrite",
-                 files_per_day: int = 32) -> None:
+                 files_per_day: int | None = None) -> None:
     """Recompute a view into ``target`` as Parquet partitioned by date.
 
     Rows are clustered by (date, salt) before the write: each day is spread
     over ``files_per_day`` hash-chosen slices, so a heavy day is written by
     several tasks in parallel instead of one, while each task still writes
-    few files.
+    few files. By default the slice count follows the session's shuffle
+    parallelism (an eighth of ``spark.sql.shuffle.partitions``).
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
+    if files_per_day is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        files_per_day = max(1, partitions // 8)
     out = df.withColumn("dt", F.to_date(q(time_col)))
     salt = F.pmod(F.xxhash64(*[q(c) for c in df.columns]), F.lit(files_per_day))
     out = out.repartition(F.col("dt"), salt)
