@@ -166,8 +166,15 @@ def date_histogram(
     df: DataFrame, time_col: str | Column, interval: str, aggs: dict[str, Column] | None = None,
     bucket_name: str = "bucket_start",
 ) -> DataFrame:
-    """Re-bucket by time; empty buckets are omitted and partial edge buckets kept."""
+    """Re-bucket by time; empty buckets are omitted and partial edge buckets kept.
+
+    ``interval='auto'`` picks the smallest fixed width giving at most 100
+    buckets over the data's time range (found with one small aggregate).
+    """
     aggs = aggs or {"value": F.sum("w")}
+    if interval == "auto":
+        bounds = df.agg(F.min(F.unix_seconds(_c(time_col))), F.max(F.unix_seconds(_c(time_col)))).first()
+        interval = auto_interval(bounds[0] or 0, bounds[1] or 0)
     return (
         df.where(_c(time_col).isNotNull())
         .groupBy(bucket(time_col, interval).alias(bucket_name))

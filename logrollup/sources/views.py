@@ -37,7 +37,13 @@ def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "over
     out.write.mode(mode).partitionBy("dt").parquet(target)
 
 
-def read_views(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read several stored views as one table; columns missing in one view become NULL."""
-    frames = [spark.read.parquet(p) for p in paths]
+def read_views(spark: SparkSession, views: str | list[str]) -> DataFrame:
+    """Read one stored view, several, or all matching a glob pattern, as one table.
+
+    Columns missing in one view become NULL: a list is unioned by name, and a
+    pattern is read with Parquet schema merging.
+    """
+    if isinstance(views, str):
+        return spark.read.option("mergeSchema", "true").parquet(views)
+    frames = [spark.read.parquet(p) for p in views]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -183,3 +183,22 @@ def test_table_dedupe_law(spark, sf01):
     nulls = raw.where(F.col("httpRequest.requestId").isNull()).distinct().count()
     assert once.count() == ids + nulls
     assert dedupe(once, ["httpRequest.requestId"]).count() == once.count()
+
+
+def test_namespace_fill_defaults_and_match(spark):
+    from logrollup.operators.filters import fill_defaults, match, namespace
+
+    df = spark.createDataFrame([("10.0.0.1", None, "6"), (None, 5, None)], "srcaddr string, port int, proto string")
+    named = namespace(df, "aws.vpc.", {"proto": "aws.vpc.protocol"})
+    assert named.columns == ["aws.vpc.srcaddr", "aws.vpc.port", "aws.vpc.protocol"]
+    filled = fill_defaults(named, {"aws.vpc.srcaddr": ("string", "0.0.0.0"), "aws.vpc.port": ("bigint", 0),
+                                   "aws.vpc.protocol": ("bigint", -1)})
+    assert [tuple(r) for r in filled.collect()] == [("10.0.0.1", 0, 6), ("0.0.0.0", 5, -1)]
+    assert match(df, "srcaddr", "10.0.0.1").count() == 1
+
+
+def test_auto_histogram_interval(spark):
+    rows = [(f"2026-03-02 {h:02d}:00:00", 1) for h in range(24)] + [("2026-03-04 23:00:00", 1)]
+    df = spark.createDataFrame(rows, "t string, w bigint").withColumn("t", F.col("t").cast("timestamp"))
+    out = Q.date_histogram(df, "t", "auto")
+    assert out.count() == 25 and out.agg(F.sum("value")).first()[0] == 25

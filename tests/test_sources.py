@@ -115,3 +115,14 @@ def test_register_twice_changes_nothing(spark, scratch):
     second = register_tables(spark, {"test_ext_twice": ("vpc_extended", scratch + "/ext")}).collect()
     assert first == second
     assert first[0]["column_count"] == 29 and first[0]["row_count"] == 1
+
+
+def test_read_views_by_list_and_pattern(spark, scratch):
+    from logrollup.sources.views import read_views
+
+    spark.createDataFrame([(1, "a")], "n int, k string").write.parquet(scratch + "/views/one")
+    spark.createDataFrame([(2, 3.5)], "n int, extra double").write.parquet(scratch + "/views/two")
+    listed = read_views(spark, [scratch + "/views/one", scratch + "/views/two"])
+    assert sorted(listed.columns) == ["extra", "k", "n"] and listed.count() == 2
+    matched = read_views(spark, scratch + "/views/*")
+    assert sorted(matched.columns) == ["extra", "k", "n"] and matched.count() == 2
