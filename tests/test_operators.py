@@ -67,7 +67,7 @@ def test_array_key_counts_once_per_distinct_element(spark):
 
 
 def brute_nested(rows, sizes):
-    """Reference nested top-n over (a, b) levels written with plain Python."""
+    """Brute-force nested top-n over (a, b) levels written with plain Python."""
     first = collections.Counter()
     for a, _, w in rows:
         if a is not None:
