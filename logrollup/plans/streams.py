@@ -80,14 +80,3 @@ def vpc_stream_detail(spark: SparkSession, base: str, sink: str | None = None,
     run_to_completion(stream_detail(stream, vpc_detail, sink, checkpoint, Trigger(available_now=True)))
     return spark.read.parquet(sink)
 
-
-WAF_STREAM_DEDUPE_SQL = """
-WITH counted AS (
-  SELECT httpRequest.requestId AS requestId,
-         make_timestamp((TRY_CAST(trim("timestamp") AS BIGINT) // 1000) * 1000000) AS event_time,
-         webaclId, action, httpRequest.clientIp AS clientIp
-  FROM waf_requests WHERE regexp_matches(trim("timestamp"), '^[0-9]+$'))
-SELECT * FROM (SELECT DISTINCT * FROM counted WHERE requestId IS NOT NULL)
-UNION ALL
-SELECT * FROM counted WHERE requestId IS NULL
-"""

@@ -103,3 +103,20 @@ def test_streamed_detail_view_equals_batch(spark, data_root):
     streamed = vpc_stream_detail(spark, folder)
     batch = vpc_detail(read_table(spark, folder, "flow_logs"))
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_request_stream_keeps_one_copy_per_id(spark, sf01, odd):
+    from logrollup.plans import waf
+    from logrollup.plans.streams import waf_stream_dedupe
+    from logrollup.session import read_table
+
+    for folder in (sf01, odd):
+        out = waf_stream_dedupe(spark, folder)
+        counted = waf.counted(read_table(spark, folder, "waf_requests")).select(
+            F.col("httpRequest.requestId").alias("requestId"), "event_time", "webaclId", "action",
+            F.col("httpRequest.clientIp").alias("clientIp"))
+        keyed = out.where(F.col("requestId").isNotNull())
+        assert keyed.count() == keyed.select("requestId").distinct().count()
+        assert keyed.count() == counted.where(F.col("requestId").isNotNull()).select("requestId").distinct().count()
+        assert out.where(F.col("requestId").isNull()).count() == counted.where(F.col("requestId").isNull()).count()
+        assert out.exceptAll(counted).count() == 0
