@@ -70,6 +70,13 @@ def panel_view(events: DataFrame) -> DataFrame:
     return b.groupBy("start_time", *FIELDS).agg(F.sum("w").alias("w"))
 
 
+def rollup_as_view(stored: DataFrame) -> DataFrame:
+    """A stored audit rollup as a panel view (its event count is the weight)."""
+    cols = {"start_time": "start_time", **FIELDS, "w": "event_count"}
+    return stored.select(*[F.col(f"`aws.cloudtrail.{src}`" if name != "start_time" else "start_time").alias(name)
+                           for name, src in cols.items()])
+
+
 def _base(spark: SparkSession, base: str, **kw) -> DataFrame:
     return base_view(read_table(spark, base, EVENTS), **kw)
 

@@ -62,6 +62,22 @@ def _view(spark: SparkSession, base: str) -> DataFrame:
     return base_view(read_table(spark, base, FLOWS))
 
 
+def rollup_as_view(stored: DataFrame) -> DataFrame:
+    """A stored flow rollup as a panel view (its count is the weight).
+
+    Panels then read the pre-aggregated rows instead of raw flows. In the
+    defaulted rollup, missing keys appear as their default values.
+    """
+    p = VPC_SPEC.prefix
+    cols = {"start_time": "start_time", "action": p + "action", "srcaddr": p + "srcaddr",
+            "dstaddr": p + "dstaddr", "protocol": p + "protocol", "dstport": p + "dstport",
+            "w": p + "total_count", "bytes": p + "total_bytes", "packets": p + "total_packets"}
+    present = set(stored.columns)
+    return stored.select(*[
+        (F.col(f"`{src}`") if src in present else F.lit(None)).alias(name) for name, src in cols.items()
+    ])
+
+
 # ---------------------------------------------------------------- panels
 
 def total_flows(view: DataFrame) -> DataFrame:

@@ -70,6 +70,17 @@ def panel_view(requests: DataFrame) -> DataFrame:
     return b.groupBy(*keys).agg(F.sum("w").alias("w"))
 
 
+def rollup_as_view(stored: DataFrame) -> DataFrame:
+    """A stored request rollup as a panel view (its event count is the weight)."""
+    p = "aws.waf."
+    cols = {"start_time": "start_time", "webacl_id": p + "webaclId", "action": p + "action",
+            "client_ip": p + "httpRequest.clientIp", "country": p + "httpRequest.country",
+            "uri": p + "httpRequest.uri", "http_method": p + "httpRequest.httpMethod",
+            "source_id": p + "httpSourceId", "rule_id": p + "terminatingRuleId", "rule_type": p + "RuleType",
+            "w": p + "event_count"}
+    return stored.select(*[F.col(f"`{src}`").alias(name) for name, src in cols.items()])
+
+
 def _raw(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, REQUESTS)
 

@@ -86,3 +86,19 @@ def test_total_is_zero_when_nothing_matches(spark, sf01):
     dash = cloudtrail.ct_dashboard(spark, sf01, account=["no-such-account"])
     rows = dash.collect()
     assert [(r["panel"], r["events"]) for r in rows] == [("total", 0)]
+
+
+def test_panels_run_on_stored_rollups(spark, sf01, scratch):
+    from logrollup.plans.cloudtrail import cloudtrail_rollup_refresh
+    from logrollup.plans.vpc import vpc_rollup_refresh
+
+    stored = vpc_rollup_refresh(spark, sf01, scratch + "/vpc")
+    over_rollup = vpc.top_talkers(vpc.rollup_as_view(stored))
+    assert sorted(tuple(r) for r in over_rollup.collect()) == sorted(
+        tuple(r) for r in vpc.vpc_top_talkers(spark, sf01).collect())
+    trail = cloudtrail.rollup_as_view(cloudtrail_rollup_refresh(spark, sf01, scratch + "/ct"))
+    assert cloudtrail.total_events(trail).first()[0] == cloudtrail.ct_total_events(spark, sf01).first()[0]
+    requests = waf.rollup_as_view(waf.waf_rollup_refresh(spark, sf01, scratch + "/waf"))
+    assert waf.total_requests(requests).first()[0] == waf.waf_total_requests(spark, sf01).first()[0]
+    assert sorted(tuple(r) for r in waf.top_uris(requests).collect()) == sorted(
+        tuple(r) for r in waf.waf_top_uris(spark, sf01).collect())
