@@ -68,3 +68,32 @@ def is_local_path(path: str) -> bool:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(path.replace("file:", "", 1)), exist_ok=True)
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Scan splits target ``partition_bytes`` each, so a task's share fits in
+    executor memory. Shuffles run after map-side partial aggregation, which
+    shrinks the data, so they start with at most three waves of the cores
+    (never more partitions than the input would fill, never fewer than two
+    waves): more would multiply shuffle blocks (map tasks times reducers)
+    without adding parallelism. Adaptive execution coalesces small
+    partitions and splits skewed joins at runtime.
+    """
+    splits = -(-input_bytes // partition_bytes)
+    partitions = max(2 * cores, min(3 * cores, splits))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
