@@ -21,7 +21,7 @@ from logrollup.operators.filters import apply_controls, time_range
 from logrollup.operators.flatten import flatten, flatten_dotted
 from logrollup.operators.rollup import cloudtrail_rollup
 from logrollup.session import read_table, stable_path
-from logrollup.sources.views import refresh_view
+from logrollup.sources.views import day_bounds, refresh_view
 
 EVENTS = "trail_events"
 COMPACT = "trail_compact"
@@ -247,10 +247,21 @@ def cloudtrail_rollup_view(spark: SparkSession, base: str) -> DataFrame:
     return cloudtrail_rollup(read_table(spark, base, EVENTS), defaults=True)
 
 
-def cloudtrail_rollup_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Recompute the defaulted audit rollup into its stored view and read it back."""
+def cloudtrail_rollup_refresh(spark: SparkSession, base: str, target: str | None = None,
+                              days: tuple[str, str] | None = None) -> DataFrame:
+    """Recompute the defaulted audit rollup into its stored view and read it back.
+
+    With ``days`` (first and last UTC date, inclusive) only events of those
+    days are aggregated and only those days' partitions are replaced.
+    """
     target = target or stable_path(spark, "views/cloudtrail_rollup")
-    refresh_view(cloudtrail_rollup_view(spark, base), target, time_col="start_time")
+    events = read_table(spark, base, EVENTS)
+    if days:
+        start, end = day_bounds(*days)
+        t = F.unix_seconds(iso_text(F.col("eventTime")))
+        events = events.where((t >= F.lit(start)) & (t < F.lit(end)))
+    view = cloudtrail_rollup(events, defaults=True)
+    refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
     return spark.read.parquet(target).drop("dt")
 
 

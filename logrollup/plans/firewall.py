@@ -8,10 +8,11 @@ close to one row per flow; it is still one partial-plus-final aggregate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logrollup.operators.rollup import FIREWALL_SPEC, firewall_rollup
 from logrollup.session import read_table, stable_path
-from logrollup.sources.views import refresh_view
+from logrollup.sources.views import day_bounds, refresh_view
 
 EVENTS = "firewall_events"
 
@@ -21,8 +22,19 @@ def firewall_rollup_view(spark: SparkSession, base: str) -> DataFrame:
     return firewall_rollup(read_table(spark, base, EVENTS))
 
 
-def firewall_rollup_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Recompute the firewall rollup into its stored view and read it back."""
+def firewall_rollup_refresh(spark: SparkSession, base: str, target: str | None = None,
+                            days: tuple[str, str] | None = None) -> DataFrame:
+    """Recompute the firewall rollup into its stored view and read it back.
+
+    With ``days`` (first and last UTC date, inclusive) only events of those
+    days are aggregated and only those days' partitions are replaced.
+    """
     target = target or stable_path(spark, "views/firewall_rollup")
-    refresh_view(firewall_rollup_view(spark, base), target, time_col=FIREWALL_SPEC.time_name)
+    events = read_table(spark, base, EVENTS)
+    if days:
+        start, end = day_bounds(*days)
+        t = F.unix_seconds(FIREWALL_SPEC.event_time())
+        events = events.where((t >= F.lit(start)) & (t < F.lit(end)))
+    refresh_view(firewall_rollup(events), target, time_col=FIREWALL_SPEC.time_name,
+                 only_present_days=days is not None)
     return spark.read.parquet(target).drop("dt")

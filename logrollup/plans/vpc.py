@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from logrollup.functions.columns import check_interval, iso_seconds_text, mib
 from logrollup.operators import aggregates as Q
 from logrollup.operators.detail import vpc_detail
-from logrollup.operators.filters import apply_controls, time_range
+from logrollup.operators.filters import apply_controls, since, time_range
 from logrollup.operators.rollup import TIME, VPC_SPEC, aggregate, project, vpc_rollup
 from logrollup.session import read_table, stable_path
 from logrollup.sources.readers import EXTENDED_RENAMES
-from logrollup.sources.views import refresh_view
+from logrollup.sources.views import day_bounds, refresh_view
 
 FLOWS = "flow_logs"
 MEASURES = {"bytes": "total_bytes", "flows": "flows", "packets": "total_packets"}
@@ -256,10 +256,21 @@ def vpc_rollup_view(spark: SparkSession, base: str) -> DataFrame:
     return vpc_rollup(read_table(spark, base, FLOWS), defaults=True, unit="bytes")
 
 
-def vpc_rollup_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Recompute the defaulted flow rollup into its stored view and read it back."""
+def vpc_rollup_refresh(spark: SparkSession, base: str, target: str | None = None,
+                       days: tuple[str, str] | None = None) -> DataFrame:
+    """Recompute the defaulted flow rollup into its stored view and read it back.
+
+    With ``days`` (first and last UTC date, inclusive) only flows starting on
+    those days are read, through a filter on the raw epoch column that the
+    Parquet scan applies, and only those days' partitions are replaced.
+    """
     target = target or stable_path(spark, "views/vpc_rollup")
-    refresh_view(vpc_rollup_view(spark, base), target, time_col="start_time")
+    flows = read_table(spark, base, FLOWS)
+    if days:
+        start, end = day_bounds(*days)
+        flows = since(flows, "start", start, end - 1)
+    view = vpc_rollup(flows, defaults=True, unit="bytes")
+    refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
     return spark.read.parquet(target).drop("dt")
 
 

@@ -22,7 +22,7 @@ from logrollup.operators.detail import waf_detail
 from logrollup.operators.filters import apply_controls, dedupe, time_range
 from logrollup.operators.rollup import waf_rollup
 from logrollup.session import read_table, stable_path
-from logrollup.sources.views import refresh_view
+from logrollup.sources.views import day_bounds, refresh_view
 
 REQUESTS = "waf_requests"
 COUNTRIES = "country_codes"
@@ -385,10 +385,21 @@ def waf_rollup_view(spark: SparkSession, base: str) -> DataFrame:
     return waf_rollup(_raw(spark, base), defaults=True)
 
 
-def waf_rollup_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Recompute the defaulted request rollup into its stored view and read it back."""
+def waf_rollup_refresh(spark: SparkSession, base: str, target: str | None = None,
+                       days: tuple[str, str] | None = None) -> DataFrame:
+    """Recompute the defaulted request rollup into its stored view and read it back.
+
+    With ``days`` (first and last UTC date, inclusive) only requests of those
+    days are aggregated and only those days' partitions are replaced.
+    """
     target = target or stable_path(spark, "views/waf_rollup")
-    refresh_view(waf_rollup_view(spark, base), target, time_col="start_time")
+    requests = _raw(spark, base)
+    if days:
+        start, end = day_bounds(*days)
+        t = F.unix_seconds(event_time())
+        requests = requests.where((t >= F.lit(start)) & (t < F.lit(end)))
+    view = waf_rollup(requests, defaults=True)
+    refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
     return spark.read.parquet(target).drop("dt")
 
 

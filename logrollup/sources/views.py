@@ -3,11 +3,13 @@
 A refresh overwrites by default, so refreshing twice leaves the same totals.
 ``mode='append'`` keeps the old rows as well and doubles every total, which
 the reconcile job detects. Views are partitioned by ``dt``, the UTC date of
-their time column, so a time-range query prunes whole days.
+their time column, so a time-range query prunes whole days, and a refresh
+limited to some days rewrites only those days' partitions.
 """
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from logrollup.functions.columns import q
 
 
 def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "overwrite",
-                 files_per_day: int | None = None) -> None:
+                 files_per_day: int | None = None, only_present_days: bool = False) -> None:
     """Recompute a view into ``target`` as Parquet partitioned by date.
 
     Rows are clustered by (date, salt) before the write: each day is spread
@@ -25,6 +27,10 @@ def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "over
     several tasks in parallel instead of one, while each task still writes
     few files. By default the slice count follows the session's shuffle
     parallelism (an eighth of ``spark.sql.shuffle.partitions``).
+
+    With ``only_present_days`` an overwrite replaces just the date partitions
+    that ``df`` holds (dynamic partition overwrite) and keeps the others:
+    recompute the days that received data, not the whole history.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
@@ -34,7 +40,17 @@ def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "over
     out = df.withColumn("dt", F.to_date(q(time_col)))
     salt = F.pmod(F.xxhash64(*[q(c) for c in df.columns]), F.lit(files_per_day))
     out = out.repartition(F.col("dt"), salt)
-    out.write.mode(mode).partitionBy("dt").parquet(target)
+    writer = out.write.mode(mode).partitionBy("dt")
+    if only_present_days:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(target)
+
+
+def day_bounds(first_day: str, last_day: str) -> tuple[int, int]:
+    """Epoch seconds of the start of ``first_day`` and of the day after ``last_day`` (UTC)."""
+    start = datetime.datetime.fromisoformat(first_day).replace(tzinfo=datetime.timezone.utc)
+    end = datetime.datetime.fromisoformat(last_day).replace(tzinfo=datetime.timezone.utc) + datetime.timedelta(days=1)
+    return int(start.timestamp()), int(end.timestamp())
 
 
 def read_views(spark: SparkSession, views: str | list[str]) -> DataFrame:

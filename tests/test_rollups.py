@@ -168,3 +168,33 @@ def test_refresh_overwrites_and_append_doubles(spark, scratch):
     raw = df.select(F.timestamp_seconds("start").alias("t"))
     report = reconcile(raw, stored, raw_time="t", view_time="start_time", view_weight="aws.vpc.total_count")
     assert {r["status"] for r in report.collect()} == {"doubled"}
+
+
+def test_refreshing_some_days_replaces_only_those_days(spark, sf01, scratch):
+    from logrollup.plans.vpc import vpc_rollup_refresh
+    from logrollup.plans.waf import waf_rollup_refresh
+
+    target = scratch + "/vpc"
+    full = vpc_rollup_refresh(spark, sf01, target)
+    by_day = {r["d"]: r["n"] for r in full.groupBy(F.to_date("start_time").alias("d")).agg(
+        F.sum("`aws.vpc.total_count`").alias("n")).collect()}
+    again = vpc_rollup_refresh(spark, sf01, target, days=("2026-03-03", "2026-03-03"))
+    assert {r["d"]: r["n"] for r in again.groupBy(F.to_date("start_time").alias("d")).agg(
+        F.sum("`aws.vpc.total_count`").alias("n")).collect()} == by_day
+    waf_target = scratch + "/waf"
+    total = waf_rollup_refresh(spark, sf01, waf_target).agg(F.sum("`aws.waf.event_count`")).first()[0]
+    assert waf_rollup_refresh(spark, sf01, waf_target, days=("2026-03-02", "2026-03-04")).agg(
+        F.sum("`aws.waf.event_count`")).first()[0] == total
+
+
+def test_audit_and_firewall_day_refresh_keep_totals(spark, sf01, scratch):
+    from logrollup.plans.cloudtrail import cloudtrail_rollup_refresh
+    from logrollup.plans.firewall import firewall_rollup_refresh
+
+    ct = cloudtrail_rollup_refresh(spark, sf01, scratch + "/ct").agg(F.sum("`aws.cloudtrail.event_count`")).first()[0]
+    assert cloudtrail_rollup_refresh(spark, sf01, scratch + "/ct", days=("2026-03-04", "2026-03-04")).agg(
+        F.sum("`aws.cloudtrail.event_count`")).first()[0] == ct
+    fw = firewall_rollup_refresh(spark, sf01, scratch + "/fw").agg(
+        F.sum("`aws.networkfirewall.total_count`")).first()[0]
+    assert firewall_rollup_refresh(spark, sf01, scratch + "/fw", days=("2026-03-02", "2026-03-02")).agg(
+        F.sum("`aws.networkfirewall.total_count`")).first()[0] == fw
