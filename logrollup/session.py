@@ -8,7 +8,6 @@ tables and streaming checkpoints below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,11 +64,6 @@ def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:")
 
 
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "", 1)), exist_ok=True)
-
-
 def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
 
