@@ -4,9 +4,10 @@ Counted events are rows whose ``eventTime`` is ISO-8601 date-time text that
 parses as a timestamp; redelivered copies count each time, as in the
 stored rollup. ``start_time`` is the event's five-minute window start.
 
-Panels run on a weighted view (one row per event, ``w`` = 1); the dashboard
-runs them on the five-minute rollup of the filtered events instead, whose
-exchange every panel of the plan reuses.
+Panels run on a weighted view (one row per event, ``w`` = 1); the
+dashboard aggregates the filtered events once with grouping sets and ranks
+each panel's slice; ``rollup_as_view`` lets the same panels read a stored
+rollup.
 """
 
 from __future__ import annotations
@@ -64,12 +65,6 @@ def base_view(events: DataFrame, with_read_flag: bool = False) -> DataFrame:
     return c.select(*cols, F.lit(1).cast("bigint").alias("w"))
 
 
-def panel_view(events: DataFrame) -> DataFrame:
-    """Five-minute rollup of counted events keyed by the panel columns (NULLs kept)."""
-    b = base_view(events)
-    return b.groupBy("start_time", *FIELDS).agg(F.sum("w").alias("w"))
-
-
 def rollup_as_view(stored: DataFrame) -> DataFrame:
     """A stored audit rollup as a panel view (its event count is the weight)."""
     cols = {"start_time": "start_time", **FIELDS, "w": "event_count"}

@@ -1,13 +1,17 @@
-"""Flow-log jobs: the defaulted rollup, its dashboard panels and table checks.
-
-Panels run over a *panel view*: the five-minute rollup keyed by the raw
-action, source, destination, protocol and destination port, with the flow
-count as its weight and summed bytes and packets. One raw scan and one
-shuffle build it; every panel then aggregates the much smaller view. Inside
-one dashboard plan Spark reuses the view's exchange for all panels.
-
-Each job takes ``(spark, base)`` where ``base`` is the folder holding the
-``flow_logs`` table, and returns a DataFrame in its documented columns.
+"""Flow-log jobs: the defaulted rollup, its dashboard panels and detail views.
+
+Panels are functions of a *weighted view*: rows with the window start, the
+raw action, source, destination, protocol and destination port, a weight
+``w`` (flows) and summed bytes and packets. A single panel aggregates the
+per-flow view directly (one scan, one shuffle after a map-side partial
+aggregate); the dashboard aggregates the filtered flows once with grouping
+sets and ranks each panel's slice; ``rollup_as_view`` lets the same panels
+read a stored rollup instead.
+
+Counted flows are records with a start time, no-data records and repeats
+included. Each job takes ``(spark, base)`` where ``base`` is the folder
+holding the ``flow_logs`` table, and returns a DataFrame in its documented
+columns.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from logrollup.functions.columns import check_interval, iso_seconds_text, mib
 from logrollup.operators import aggregates as Q
 from logrollup.operators.detail import vpc_detail
 from logrollup.operators.filters import apply_controls, since, time_range
-from logrollup.operators.rollup import TIME, VPC_SPEC, aggregate, project, vpc_rollup
+from logrollup.operators.rollup import TIME, VPC_SPEC, project, vpc_rollup
 from logrollup.session import read_table, stable_path
 from logrollup.sources.readers import EXTENDED_RENAMES
 from logrollup.sources.views import day_bounds, refresh_view
@@ -28,22 +32,6 @@ FLOWS = "flow_logs"
 MEASURES = {"bytes": "total_bytes", "flows": "flows", "packets": "total_packets"}
 
 
-def counted_flows(flows: DataFrame) -> DataFrame:
-    """Flow records that carry a start time (no-data and repeated records included)."""
-    return flows.where(F.col("start").isNotNull())
-
-
-def panel_view(flows: DataFrame, grain: str = "5 minutes") -> DataFrame:
-    """Five-minute rollup with raw keys: start_time, keys, w (flows), bytes, packets."""
-    projected = project(flows, VPC_SPEC, defaults=False, extra=("dstport",))
-    view = aggregate(projected, VPC_SPEC, grain=grain, prefix=False)
-    return view.select(
-        "start_time", "action", "srcaddr", "dstaddr", "protocol", "dstport",
-        F.col("total_count").alias("w"), F.col("total_bytes").alias("bytes"),
-        F.col("total_packets").alias("packets"),
-    )
-
-
 def base_view(flows: DataFrame) -> DataFrame:
     """One weighted row per counted flow (w = 1) with the panel columns and its window start.
 
@@ -274,6 +262,36 @@ def vpc_rollup_refresh(spark: SparkSession, base: str, target: str | None = None
     return spark.read.parquet(target).drop("dt")
 
 
+def vpc_minute_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One-minute flow rollup by action, source and destination, in bytes (NULL keys kept)."""
+    return vpc_rollup(read_table(spark, base, FLOWS), grain="1 minute", protocol=False, unit="bytes")
+
+
+def vpc_port_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute flow rollup that adds the destination port to the keys, in bytes."""
+    return vpc_rollup(read_table(spark, base, FLOWS), port=True, unit="bytes")
+
+
+def vpc_mib_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute flow rollup with NULL keys kept and bytes reported in MiB."""
+    return vpc_rollup(read_table(spark, base, FLOWS), unit="mib")
+
+
+def vpc_flow_detail(spark: SparkSession, base: str, level: str = "protocol") -> DataFrame:
+    """Flow detail view with defaults (14 columns, or 16 with version and protocol)."""
+    return vpc_detail(read_table(spark, base, FLOWS), level)
+
+
+def vpc_extended_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Flow detail view of the extended table, adding its placement and routing fields."""
+    return vpc_detail(read_vpc_extended_table(spark, base), "extended")
+
+
+def read_vpc_extended_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored extended flow table under the 14-field flow names."""
+    return read_table(spark, base, "flow_logs_ext").withColumnsRenamed(EXTENDED_RENAMES)
+
+
 # DuckDB statements over the raw tables that state what the jobs return.
 VPC_TOTAL_FLOWS_SQL = """
 SELECT count(*)::BIGINT AS total_flows FROM flow_logs WHERE start IS NOT NULL
@@ -359,46 +377,3 @@ SELECT control, value, flows, rank FROM (
   FROM p WHERE value IS NOT NULL GROUP BY control, value)
 WHERE rank <= 5
 """
-
-FLOW_PREVIEW_SQL = """
-SELECT * FROM (
-  SELECT (row_number() OVER (ORDER BY start ASC NULLS LAST, version ASC NULLS LAST,
-          accountId ASC NULLS LAST, interfaceId ASC NULLS LAST, srcAddr ASC NULLS LAST,
-          dstAddr ASC NULLS LAST, srcPort ASC NULLS LAST, dstPort ASC NULLS LAST,
-          protocol ASC NULLS LAST, packets ASC NULLS LAST, bytes ASC NULLS LAST,
-          "end" ASC NULLS LAST, action ASC NULLS LAST, logStatus ASC NULLS LAST))::INTEGER AS position,
-         version, accountId, interfaceId, srcAddr, dstAddr, srcPort, dstPort, protocol, packets,
-         bytes, start, "end", action, logStatus
-  FROM flow_logs)
-WHERE position <= 10
-"""
-
-
-def vpc_minute_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """One-minute flow rollup by action, source and destination, in bytes (NULL keys kept)."""
-    return vpc_rollup(read_table(spark, base, FLOWS), grain="1 minute", protocol=False, unit="bytes")
-
-
-def vpc_port_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Five-minute flow rollup that adds the destination port to the keys, in bytes."""
-    return vpc_rollup(read_table(spark, base, FLOWS), port=True, unit="bytes")
-
-
-def vpc_mib_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Five-minute flow rollup with NULL keys kept and bytes reported in MiB."""
-    return vpc_rollup(read_table(spark, base, FLOWS), unit="mib")
-
-
-def vpc_flow_detail(spark: SparkSession, base: str, level: str = "protocol") -> DataFrame:
-    """Flow detail view with defaults (14 columns, or 16 with version and protocol)."""
-    return vpc_detail(read_table(spark, base, FLOWS), level)
-
-
-def vpc_extended_detail(spark: SparkSession, base: str) -> DataFrame:
-    """Flow detail view of the extended table, adding its placement and routing fields."""
-    return vpc_detail(read_vpc_extended_table(spark, base), "extended")
-
-
-def read_vpc_extended_table(spark: SparkSession, base: str) -> DataFrame:
-    """The stored extended flow table under the 14-field flow names."""
-    return read_table(spark, base, "flow_logs_ext").withColumnsRenamed(EXTENDED_RENAMES)

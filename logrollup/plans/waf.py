@@ -5,10 +5,10 @@ number of epoch milliseconds; the event time is that instant floored to the
 second, and ``start_time`` is its five-minute window start. Redelivered
 copies count each time, as in the stored rollup.
 
-Single panels aggregate the raw requests directly (one scan, one shuffle
-with a map-side partial aggregate). The dashboard first reduces the
-filtered requests to the five-minute rollup and runs every panel on it; the
-rollup's exchange is reused by all panels of the plan.
+Single panels aggregate the per-request weighted view directly (one scan,
+one shuffle with a map-side partial aggregate). The dashboard aggregates the
+filtered requests once with grouping sets and ranks each panel's slice;
+``rollup_as_view`` lets the same panels read a stored rollup.
 """
 
 from __future__ import annotations
@@ -63,13 +63,6 @@ def base_view(requests: DataFrame, extra: dict[str, Column] | None = None) -> Da
     return c.select(*cols, F.lit(1).cast("bigint").alias("w"))
 
 
-def panel_view(requests: DataFrame) -> DataFrame:
-    """Five-minute rollup of counted requests keyed by the panel columns (NULLs kept)."""
-    b = base_view(requests)
-    keys = ["start_time"] + list(FIELDS)
-    return b.groupBy(*keys).agg(F.sum("w").alias("w"))
-
-
 def rollup_as_view(stored: DataFrame) -> DataFrame:
     """A stored request rollup as a panel view (its event count is the weight)."""
     p = "aws.waf."

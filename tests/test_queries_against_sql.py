@@ -50,7 +50,7 @@ def test_flow_preview_matches_sql(spark, cons):
     from logrollup.plans.quality import flow_preview
 
     for folder, con in cons.values():
-        assert rows_of(flow_preview(spark, folder)) == sql_rows(con, vpc.FLOW_PREVIEW_SQL)
+        assert rows_of(flow_preview(spark, folder)) == sql_rows(con, quality.FLOW_PREVIEW_SQL)
 
 
 def test_approximate_unique_clients_within_tolerance(spark, cons):
