@@ -102,3 +102,14 @@ def test_panels_run_on_stored_rollups(spark, sf01, scratch):
     assert waf.total_requests(requests).first()[0] == waf.waf_total_requests(spark, sf01).first()[0]
     assert sorted(tuple(r) for r in waf.top_uris(requests).collect()) == sorted(
         tuple(r) for r in waf.waf_top_uris(spark, sf01).collect())
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf01, scratch, capsys):
+    from logrollup.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"vpc_top_talkers", "waf_dashboard", "ct_top_users", "flow_preview"} <= set(registry)
+    main(["--list"])
+    assert "waf_top_uris" in capsys.readouterr().out
+    main(["waf_top_uris", sf01, "--out", scratch + "/uris", "--param", "n=3"])
+    assert spark.read.parquet(scratch + "/uris").count() == 3
