@@ -252,7 +252,7 @@ def top_pairs(
     """Heaviest (a, b) edges."""
     rank_by = rank_by or next(iter(aggs))
     pairs = (
-        df.select(_c(a).alias(names[0]), _c(b).alias(names[1]), *[F.col(c) for c in df.columns])
+        df.withColumns({names[0]: _c(a), names[1]: _c(b)})
         .where(F.col(names[0]).isNotNull() & F.col(names[1]).isNotNull())
         .groupBy(*names)
         .agg(*[x.alias(k) for k, x in aggs.items()])

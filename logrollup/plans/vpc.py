@@ -86,9 +86,9 @@ def over_time(view: DataFrame, interval: str = "1 hour") -> DataFrame:
 
 def flow_diagram(view: DataFrame, n: int = 10) -> DataFrame:
     return Q.top_pairs(
-        view, "srcaddr", "dstaddr", n, names=("src", "dst"),
+        view, "srcaddr", "dstaddr", n, names=("srcaddr", "dstaddr"),
         aggs={"bytes": F.coalesce(F.sum("bytes"), F.lit(0)), "flows": F.sum("w")},
-    ).select(F.col("src").alias("srcaddr"), F.col("dst").alias("dstaddr"), "bytes", "flows", "rank")
+    ).select("srcaddr", "dstaddr", "bytes", "flows", "rank")
 
 
 def heat_map(view: DataFrame, n: int = 10) -> DataFrame:
