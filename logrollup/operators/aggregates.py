@@ -279,9 +279,10 @@ def heat_map(
 def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None,
             position: str = "position") -> DataFrame:
     """First n rows in a stable order, numbered from 1 (a distributed top-k, not a sort)."""
-    order = order_by or [F.col(c).asc_nulls_last() for c in df.columns]
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    order = order_by or [c.asc_nulls_last() for c in cols]
     ranked = rank_within(df, [], order, n, position)
-    return ranked.select(position, *df.columns)
+    return ranked.select(position, *cols)
 
 
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
