@@ -43,6 +43,12 @@ def rank_within(
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
+def measure(col: str, per_key: bool = False, default=None) -> Column:
+    """A panel measure: the sum of ``col`` over a view, or the column itself on a per-key slice."""
+    value = F.col(col) if per_key else F.sum(col)
+    return value if default is None else F.coalesce(value, F.lit(default))
+
+
 def total(df: DataFrame, measure: str | Column = "w", name: str = "total") -> DataFrame:
     """One summed value; 0 on empty input."""
     return df.agg(F.coalesce(F.sum(_c(measure)), F.lit(0)).cast("bigint").alias(name))
@@ -62,10 +68,16 @@ def average(df: DataFrame, measure: str | Column, by: list[str], weight: str | C
 
 
 def unique_count(df: DataFrame, field: str | Column, exact: bool = False, name: str = "unique",
-                 rsd: float = 0.02) -> DataFrame:
-    """Cardinality of a key; HyperLogLog++ unless ``exact``. Empty input gives 0."""
+                 rsd: float = 0.02, per_key: bool = False) -> DataFrame:
+    """Cardinality of a key; HyperLogLog++ unless ``exact``. Empty input gives 0.
+
+    On a per-key slice (one row per value) the exact count is a plain count.
+    """
     c = _c(field)
-    agg = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
+    if per_key and exact:
+        agg = F.count(c)
+    else:
+        agg = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
     return df.agg(agg.cast("bigint").alias(name))
 
 
@@ -80,25 +92,28 @@ def top_n(
     missing: str | None = None,
     explode: bool = False,
     other: str | None = None,
+    per_key: bool = False,
 ) -> DataFrame:
     """The n keys with the largest measure, with a rank from 1.
 
     NULL keys are left out unless ``missing`` names a bucket for them. An array
     key counts once per distinct element when ``explode`` is set. ``other``
     adds one row with that label holding the total of the remaining keys, with
-    a NULL rank, when any remain.
+    a NULL rank, when any remain. With ``per_key`` the view already holds one
+    row per key (a grouping-set slice), ``aggs`` are row expressions (see
+    ``measure``) and no second shuffle regroups it.
     """
-    aggs = aggs or {"value": F.sum("w")}
+    aggs = aggs or {"value": measure("w", per_key)}
     rank_by = rank_by or next(iter(aggs))
     k = _c(key)
     if missing is not None:
         k = F.coalesce(k, F.lit(missing))
     keyed = df.withColumn(key_name, F.explode(F.array_distinct(k)) if explode else k)
-    grouped = (
-        keyed.where(F.col(key_name).isNotNull())
-        .groupBy(key_name)
-        .agg(*[a.alias(name) for name, a in aggs.items()])
-    )
+    present = keyed.where(F.col(key_name).isNotNull())
+    if per_key:
+        grouped = present.select(key_name, *[a.alias(name) for name, a in aggs.items()])
+    else:
+        grouped = present.groupBy(key_name).agg(*[a.alias(name) for name, a in aggs.items()])
     order = [F.col(rank_by).desc(), F.col(key_name).asc()]
     top = rank_within(grouped, [], order, n)
     if other is None:
@@ -247,16 +262,18 @@ def control_options(
 
 def top_pairs(
     df: DataFrame, a: str | Column, b: str | Column, n: int, *, names: tuple[str, str],
-    aggs: dict[str, Column], rank_by: str | None = None,
+    aggs: dict[str, Column], rank_by: str | None = None, per_key: bool = False,
 ) -> DataFrame:
-    """Heaviest (a, b) edges."""
+    """Heaviest (a, b) edges; with ``per_key`` the view holds one row per pair already."""
     rank_by = rank_by or next(iter(aggs))
-    pairs = (
+    present = (
         df.withColumns({names[0]: _c(a), names[1]: _c(b)})
         .where(F.col(names[0]).isNotNull() & F.col(names[1]).isNotNull())
-        .groupBy(*names)
-        .agg(*[x.alias(k) for k, x in aggs.items()])
     )
+    if per_key:
+        pairs = present.select(*names, *[x.alias(k) for k, x in aggs.items()])
+    else:
+        pairs = present.groupBy(*names).agg(*[x.alias(k) for k, x in aggs.items()])
     order = [F.col(rank_by).desc(), F.col(names[0]).asc(), F.col(names[1]).asc()]
     return rank_within(pairs, [], order, n)
 

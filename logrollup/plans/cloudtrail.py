@@ -76,8 +76,8 @@ def _base(spark: SparkSession, base: str, **kw) -> DataFrame:
     return base_view(read_table(spark, base, EVENTS), **kw)
 
 
-def _top(view: DataFrame, field: str, n: int, key_name: str) -> DataFrame:
-    return Q.top_n(view, field, n, key_name=key_name, aggs={"events": F.sum("w")})
+def _top(view: DataFrame, field: str, n: int, key_name: str, per_key: bool = False) -> DataFrame:
+    return Q.top_n(view, field, n, key_name=key_name, aggs={"events": Q.measure("w", per_key)}, per_key=per_key)
 
 
 # ---------------------------------------------------------------- panels
@@ -94,24 +94,24 @@ def by_account(view: DataFrame, n: int = 10) -> DataFrame:
     return _top(view, "account_id", n, "account_id")
 
 
-def by_category(view: DataFrame, n: int = 5) -> DataFrame:
-    return _top(view, "category", n, "category")
+def by_category(view: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
+    return _top(view, "category", n, "category", per_key)
 
 
-def by_region(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "region", n, "region")
+def by_region(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "region", n, "region", per_key)
 
 
-def top_apis(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "event_name", n, "event_name")
+def top_apis(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "event_name", n, "event_name", per_key)
 
 
-def top_services(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "event_source", n, "event_source")
+def top_services(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "event_source", n, "event_source", per_key)
 
 
-def top_source_ips(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "source_ip", n, "source_ip")
+def top_source_ips(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "source_ip", n, "source_ip", per_key)
 
 
 def top_users(view: DataFrame, size: int = 10) -> DataFrame:
@@ -162,11 +162,11 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, account=None, region=None,
         long("total", total_events(sets["bucket"]), F.lit(""), "total_events"),
         long("over_time", hist, iso_seconds_text(F.col("bucket_start"))),
         long("by_account", by_account(sets["users"]), F.col("account_id")),
-        long("by_category", by_category(sets["category"]), F.col("category")),
-        long("by_region", by_region(sets["region"]), F.col("region")),
-        long("top_apis", top_apis(sets["api"]), F.col("event_name")),
-        long("top_services", top_services(sets["service"]), F.col("event_source")),
-        long("top_source_ips", top_source_ips(sets["ip"]), F.col("source_ip")),
+        long("by_category", by_category(sets["category"], per_key=True), F.col("category")),
+        long("by_region", by_region(sets["region"], per_key=True), F.col("region")),
+        long("top_apis", top_apis(sets["api"], per_key=True), F.col("event_name")),
+        long("top_services", top_services(sets["service"], per_key=True), F.col("event_source")),
+        long("top_source_ips", top_source_ips(sets["ip"], per_key=True), F.col("source_ip")),
         long("top_users", users, F.concat_ws(" / ", "issuer_name", "issuer_arn", "account_id", "issuer_type")),
     ]
     out = parts[0]

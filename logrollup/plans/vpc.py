@@ -72,8 +72,8 @@ def total_flows(view: DataFrame) -> DataFrame:
     return Q.total(view, "w", "total_flows")
 
 
-def flows_by_action(view: DataFrame, n: int = 5) -> DataFrame:
-    return Q.top_n(view, "action", n, key_name="action", aggs={"flows": F.sum("w")})
+def flows_by_action(view: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
+    return Q.top_n(view, "action", n, key_name="action", aggs={"flows": Q.measure("w", per_key)}, per_key=per_key)
 
 
 def over_time(view: DataFrame, interval: str = "1 hour") -> DataFrame:
@@ -84,10 +84,10 @@ def over_time(view: DataFrame, interval: str = "1 hour") -> DataFrame:
     })
 
 
-def flow_diagram(view: DataFrame, n: int = 10) -> DataFrame:
+def flow_diagram(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
     return Q.top_pairs(
         view, "srcaddr", "dstaddr", n, names=("srcaddr", "dstaddr"),
-        aggs={"bytes": F.coalesce(F.sum("bytes"), F.lit(0)), "flows": F.sum("w")},
+        aggs={"bytes": Q.measure("bytes", per_key, 0), "flows": Q.measure("w", per_key)}, per_key=per_key,
     ).select("srcaddr", "dstaddr", "bytes", "flows", "rank")
 
 
@@ -95,29 +95,30 @@ def heat_map(view: DataFrame, n: int = 10) -> DataFrame:
     return Q.heat_map(view, "srcaddr", "dstaddr", n, names=("srcaddr", "dstaddr"), value_name="flows")
 
 
-def _top_addresses(view: DataFrame, field: str, n: int, measure: str) -> DataFrame:
+def _top_addresses(view: DataFrame, field: str, n: int, measure: str, per_key: bool = False) -> DataFrame:
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {sorted(MEASURES)}")
     aggs = {
-        "total_bytes": F.coalesce(F.sum("bytes"), F.lit(0)),
-        "flows": F.sum("w"),
-        "total_packets": F.coalesce(F.sum("packets"), F.lit(0)),
+        "total_bytes": Q.measure("bytes", per_key, 0),
+        "flows": Q.measure("w", per_key),
+        "total_packets": Q.measure("packets", per_key, 0),
     }
     key = F.coalesce(F.col(field), F.lit("0.0.0.0"))
-    top = Q.top_n(view, key, n, key_name="_addr", aggs=aggs, rank_by=MEASURES[measure])
+    top = Q.top_n(view, key, n, key_name="_addr", aggs=aggs, rank_by=MEASURES[measure], per_key=per_key)
     return top.select(F.col("_addr").alias(field), "total_bytes", "flows", "total_packets", "rank")
 
 
-def top_talkers(view: DataFrame, n: int = 10, measure: str = "bytes") -> DataFrame:
-    return _top_addresses(view, "srcaddr", n, measure)
+def top_talkers(view: DataFrame, n: int = 10, measure: str = "bytes", per_key: bool = False) -> DataFrame:
+    return _top_addresses(view, "srcaddr", n, measure, per_key)
 
 
-def top_destinations(view: DataFrame, n: int = 10, measure: str = "bytes") -> DataFrame:
-    return _top_addresses(view, "dstaddr", n, measure)
+def top_destinations(view: DataFrame, n: int = 10, measure: str = "bytes", per_key: bool = False) -> DataFrame:
+    return _top_addresses(view, "dstaddr", n, measure, per_key)
 
 
-def top_ports(view: DataFrame, n: int = 10) -> DataFrame:
-    return Q.top_n(view, "dstport", n, key_name="dstport", aggs={"flows": F.sum("w")})
+def top_ports(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return Q.top_n(view, "dstport", n, key_name="dstport", aggs={"flows": Q.measure("w", per_key)},
+                   per_key=per_key)
 
 
 def bytes_per_flow(view: DataFrame) -> DataFrame:
@@ -155,11 +156,18 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, source=None, destination=N
     filtered = apply_controls(
         time_range(view, "start_time", gte, lte),
         control_selections(view, source, destination, protocol, action),
-    ).withColumn("bucket", Q.bucket("start_time", check_interval(interval, 300)))
+    ).withColumns({
+        "bucket": Q.bucket("start_time", check_interval(interval, 300)),
+        "src": F.coalesce("srcaddr", F.lit("0.0.0.0")),
+        "dst": F.coalesce("dstaddr", F.lit("0.0.0.0")),
+    })
     sets = Q.shared_grouping(filtered, {
         "bucket": ["bucket"], "action": ["action"], "pair": ["srcaddr", "dstaddr"],
-        "src": ["srcaddr"], "dst": ["dstaddr"], "port": ["dstport"],
+        "src": ["src"], "dst": ["dst"], "port": ["dstport"],
     }, {"w": F.sum("w"), "bytes": F.sum("bytes"), "packets": F.sum("packets")})
+    # Every slice but the bucket one holds one row per panel key, so panels rank it directly.
+    talkers = sets["src"].drop("srcaddr").withColumnRenamed("src", "srcaddr")
+    destinations = sets["dst"].drop("dstaddr").withColumnRenamed("dst", "dstaddr")
 
     def long(panel: str, df: DataFrame, item: Column, value: Column) -> DataFrame:
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), value.cast("bigint").alias("value"))
@@ -168,13 +176,14 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, source=None, destination=N
                             {"flows": F.sum("w")})
     parts = [
         long("total_flows", total_flows(sets["bucket"]), F.lit(""), F.col("total_flows")),
-        long("flows_by_action", flows_by_action(sets["action"]), F.col("action"), F.col("flows")),
+        long("flows_by_action", flows_by_action(sets["action"], per_key=True), F.col("action"), F.col("flows")),
         long("over_time", hist, iso_seconds_text(F.col("bucket_start")), F.col("flows")),
-        long("flow_diagram", flow_diagram(sets["pair"]),
+        long("flow_diagram", flow_diagram(sets["pair"], per_key=True),
              F.concat_ws(" / ", "srcaddr", "dstaddr"), F.col("bytes")),
-        long("top_talkers", top_talkers(sets["src"]), F.col("srcaddr"), F.col("total_bytes")),
-        long("top_destinations", top_destinations(sets["dst"]), F.col("dstaddr"), F.col("total_bytes")),
-        long("top_ports", top_ports(sets["port"]), F.col("dstport").cast("string"), F.col("flows")),
+        long("top_talkers", top_talkers(talkers, per_key=True), F.col("srcaddr"), F.col("total_bytes")),
+        long("top_destinations", top_destinations(destinations, per_key=True), F.col("dstaddr"),
+             F.col("total_bytes")),
+        long("top_ports", top_ports(sets["port"], per_key=True), F.col("dstport").cast("string"), F.col("flows")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -82,8 +82,9 @@ def _base(spark: SparkSession, base: str, extra: dict[str, Column] | None = None
     return base_view(_raw(spark, base), extra)
 
 
-def _top(view: DataFrame, field: str, n: int, key_name: str, **kw) -> DataFrame:
-    return Q.top_n(view, field, n, key_name=key_name, aggs={"requests": F.sum("w")}, **kw)
+def _top(view: DataFrame, field: str, n: int, key_name: str, per_key: bool = False, **kw) -> DataFrame:
+    return Q.top_n(view, field, n, key_name=key_name, aggs={"requests": Q.measure("w", per_key)},
+                   per_key=per_key, **kw)
 
 
 # ---------------------------------------------------------------- panels
@@ -111,26 +112,26 @@ def request_history_by_bucket(view: DataFrame, n: int = 5, interval: str = "1 ho
                     scope="bucket", value_name="requests")
 
 
-def by_acl(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "webacl_id", n, "webacl_id")
+def by_acl(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "webacl_id", n, "webacl_id", per_key)
 
 
-def by_rule(view: DataFrame, n: int = 5, blocked_only: bool = True) -> DataFrame:
+def by_rule(view: DataFrame, n: int = 5, blocked_only: bool = True, per_key: bool = False) -> DataFrame:
     v = view.where(F.col("action") == F.lit("BLOCK")) if blocked_only else view
-    return _top(v, "rule_id", n, "rule_id", other="Other")
+    return _top(v, "rule_id", n, "rule_id", per_key, other="Other")
 
 
-def by_source(view: DataFrame, n: int = 5) -> DataFrame:
-    return _top(view, "source_id", n, "source_id")
+def by_source(view: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
+    return _top(view, "source_id", n, "source_id", per_key)
 
 
-def country_map(view: DataFrame, countries: DataFrame, n: int = 5) -> DataFrame:
+def country_map(view: DataFrame, countries: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
     """Top countries matched to the country table on the two-letter code.
 
     Only the kept codes (at most n, broadcast) select rows of the country
     table; the small result is then attached to the top rows.
     """
-    top = _top(view, "country", n, "country_code")
+    top = _top(view, "country", n, "country_code", per_key)
     names = (
         countries.join(F.broadcast(top.select("country_code")), F.col("iso2") == F.col("country_code"), "left_semi")
         .select(F.col("iso2").alias("country_code"), F.col("name").alias("country_name"))
@@ -138,32 +139,32 @@ def country_map(view: DataFrame, countries: DataFrame, n: int = 5) -> DataFrame:
     return top.join(names, "country_code", "left").select("country_code", "country_name", "requests", "rank")
 
 
-def top_client_ips(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "client_ip", n, "client_ip")
+def top_client_ips(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "client_ip", n, "client_ip", per_key)
 
 
 def top_rules(view: DataFrame, n: int = 10) -> DataFrame:
     return _top(view, "rule_id", n, "rule_id")
 
 
-def http_methods(view: DataFrame, n: int = 5) -> DataFrame:
-    return _top(view, "http_method", n, "method", other="Other")
+def http_methods(view: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
+    return _top(view, "http_method", n, "method", per_key, other="Other")
 
 
-def unique_client_ips(view: DataFrame, exact: bool = False) -> DataFrame:
-    return Q.unique_count(view, "client_ip", exact=exact, name="unique_client_ips")
+def unique_client_ips(view: DataFrame, exact: bool = False, per_key: bool = False) -> DataFrame:
+    return Q.unique_count(view, "client_ip", exact=exact, name="unique_client_ips", per_key=per_key)
 
 
-def top_countries(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "country", n, "country")
+def top_countries(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "country", n, "country", per_key)
 
 
 def top_countries_missing(view: DataFrame, n: int = 5) -> DataFrame:
     return _top(view, "country", n, "country", missing="Missing")
 
 
-def top_uris(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "uri", n, "uri")
+def top_uris(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "uri", n, "uri", per_key)
 
 
 def controls(view: DataFrame, n: int = 5, prefix: str | None = None) -> DataFrame:
@@ -194,6 +195,7 @@ def dashboard(view: DataFrame, countries: DataFrame, *, gte=None, lte=None, acl=
         "source": ["source_id"], "country": ["country"], "client": ["client_ip"],
         "method": ["http_method"], "uri": ["uri"],
     }, {"w": F.sum("w")})
+    # Slices other than history and rules hold one row per panel key, so panels rank them directly.
 
     def long(panel: str, df: DataFrame, item: Column, value: str = "requests") -> DataFrame:
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).cast("bigint").alias("requests"))
@@ -205,17 +207,17 @@ def dashboard(view: DataFrame, countries: DataFrame, *, gte=None, lte=None, acl=
         long("by_action", requests_by_action(sets["history"]), F.col("action")),
         long("total_blocked", total_blocked(sets["history"]), F.col("action")),
         long("request_history", history, F.concat_ws(" / ", iso_seconds_text(F.col("bucket_start")), F.col("action"))),
-        long("by_acl", by_acl(sets["acl"]), F.col("webacl_id")),
-        long("by_rule", by_rule(sets["rules"]), F.col("rule_id")),
-        long("by_source", by_source(sets["source"]), F.col("source_id")),
-        long("country_map", country_map(sets["country"], countries), F.col("country_code")),
-        long("top_client_ips", top_client_ips(sets["client"]), F.col("client_ip")),
+        long("by_acl", by_acl(sets["acl"], per_key=True), F.col("webacl_id")),
+        long("by_rule", by_rule(sets["rules"], per_key=True), F.col("rule_id")),
+        long("by_source", by_source(sets["source"], per_key=True), F.col("source_id")),
+        long("country_map", country_map(sets["country"], countries, per_key=True), F.col("country_code")),
+        long("top_client_ips", top_client_ips(sets["client"], per_key=True), F.col("client_ip")),
         long("top_rules", top_rules(sets["rules"]), F.col("rule_id")),
-        long("http_methods", http_methods(sets["method"]), F.col("method")),
-        long("unique_client_ips_exact", unique_client_ips(sets["client"], exact=True), F.lit(""),
+        long("http_methods", http_methods(sets["method"], per_key=True), F.col("method")),
+        long("unique_client_ips_exact", unique_client_ips(sets["client"], exact=True, per_key=True), F.lit(""),
              "unique_client_ips"),
-        long("top_countries", top_countries(sets["country"]), F.col("country")),
-        long("top_uris", top_uris(sets["uri"]), F.col("uri")),
+        long("top_countries", top_countries(sets["country"], per_key=True), F.col("country")),
+        long("top_uris", top_uris(sets["uri"], per_key=True), F.col("uri")),
     ]
     out = parts[0]
     for p in parts[1:]:
