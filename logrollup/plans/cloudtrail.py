@@ -114,9 +114,9 @@ def top_source_ips(view: DataFrame, n: int = 10, per_key: bool = False) -> DataF
     return _top(view, "source_ip", n, "source_ip", per_key)
 
 
-def top_users(view: DataFrame, size: int = 10) -> DataFrame:
+def top_users(view: DataFrame, size: int = 10, materialized: bool = True) -> DataFrame:
     levels = [(n, F.col(n)) for n in ("issuer_name", "issuer_arn", "account_id", "issuer_type")]
-    return Q.nested_top_n(view, levels, [size] * 4, value_name="events")
+    return Q.nested_top_n(view, levels, [size] * 4, value_name="events", materialized=materialized)
 
 
 def read_write_over_time(view: DataFrame, interval: str = "1 hour") -> DataFrame:
@@ -157,7 +157,7 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, account=None, region=None,
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).cast("bigint").alias("events"))
 
     hist = Q.date_histogram(sets["bucket"], "bucket", interval, {"events": F.sum("w")})
-    users = top_users(sets["users"])
+    users = top_users(sets["users"], materialized=False)  # the slice is already a written table
     parts = [
         long("total", total_events(sets["bucket"]), F.lit(""), "total_events"),
         long("over_time", hist, iso_seconds_text(F.col("bucket_start"))),
