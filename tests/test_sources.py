@@ -126,3 +126,26 @@ def test_read_views_by_list_and_pattern(spark, scratch):
     assert sorted(listed.columns) == ["extra", "k", "n"] and listed.count() == 2
     matched = read_views(spark, scratch + "/views/*")
     assert sorted(matched.columns) == ["extra", "k", "n"] and matched.count() == 2
+
+
+def test_audit_records_envelope_and_extended_flows(spark, sf01, scratch):
+    from logrollup.sources.readers import read_cloudtrail, read_vpc_extended
+
+    events = read_table(spark, sf01, "trail_events").limit(50)
+    wrapped = events.agg(F.to_json(F.struct(F.collect_list(F.struct(*events.columns)).alias("Records"))).alias("v"))
+    wrapped.write.text(scratch + "/records")
+    got = read_cloudtrail(spark, scratch + "/records", records_key="Records")
+    assert multiset(got) == multiset(events)
+
+    read_table(spark, sf01, "flow_logs_ext").write.parquet(scratch + "/ext")
+    ext = read_vpc_extended(spark, scratch + "/ext")
+    assert {"accountId", "srcAddr", "logStatus", "pkt_srcaddr", "traffic_path"} <= set(ext.columns)
+    assert ext.count() == read_table(spark, sf01, "flow_logs_ext").count()
+
+
+def test_dotted_source_round_trip_gives_the_same_rollup(spark, sf01):
+    from logrollup.operators.rollup import cloudtrail_rollup
+
+    events = read_table(spark, sf01, "trail_events")
+    rebuilt = from_flat(flatten_dotted(events, 1), "cloudtrail")
+    assert multiset(cloudtrail_rollup(rebuilt, defaults=True)) == multiset(cloudtrail_rollup(events, defaults=True))

@@ -120,3 +120,25 @@ def test_request_stream_keeps_one_copy_per_id(spark, sf01, odd):
         assert keyed.count() == counted.where(F.col("requestId").isNotNull()).select("requestId").distinct().count()
         assert out.where(F.col("requestId").isNull()).count() == counted.where(F.col("requestId").isNull()).count()
         assert out.exceptAll(counted).count() == 0
+
+
+def test_audit_rollup_stream_from_json_files(spark, scratch):
+    import json
+
+    from logrollup.operators.rollup import CLOUDTRAIL_SPEC
+    from logrollup.sources.readers import read_cloudtrail
+
+    local = scratch.replace("file:", "")
+    os.makedirs(local + "/in")
+    # Made-up audit events, one JSON object per file, minutes apart.
+    times = ["2026-03-02T00:01:00Z", "2026-03-02T00:02:30.250Z", "2026-03-02T00:07:00Z", "2026-03-02T00:20:00Z"]
+    for i, t in enumerate(times):
+        with open(f"{local}/in/e{i}.json", "w") as fh:
+            json.dump({"eventVersion": "1.08", "userIdentity": {"type": "IAMUser", "accountId": "111122223333"},
+                       "eventTime": t, "eventSource": "s3.example.com", "eventName": "GetObject",
+                       "eventID": f"id-{i}"}, fh)
+    stream = read_cloudtrail(spark, local + "/in", streaming=True)
+    q = stream_rollup(stream, CLOUDTRAIL_SPEC, local + "/out", local + "/ckpt", trigger=Trigger(available_now=True))
+    q.awaitTermination()
+    rows = sorted((r["start_time"], r["aws.cloudtrail.event_count"]) for r in spark.read.parquet(local + "/out").collect())
+    assert rows == [(dt.datetime(2026, 3, 2, 0, 0), 2), (dt.datetime(2026, 3, 2, 0, 5), 1)]
