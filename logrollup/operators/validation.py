@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from logrollup.functions.json_paths import json_key_paths
+from logrollup.operators.aggregates import materialize
 from logrollup.operators.flatten import leaf_paths
 
 
@@ -111,19 +111,51 @@ def rollup_reduction(rollup: DataFrame, dims: list[str], weight: str) -> DataFra
     )
 
 
+def json_key_paths(messages: DataFrame, text_col: str, max_depth: int = 32) -> DataFrame:
+    """(message id, path) for every key path of the messages that are JSON objects.
+
+    Nested object keys join with dots and list elements add '[]'; a key whose
+    value is null is still present. The walk goes one level per step: each
+    step explodes the objects of the previous level (cast to
+    ``map<string,variant>``) and its lists (cast to ``array<variant>``), and
+    is written to the shared folder so the next step reads it instead of
+    recomputing the earlier ones. It stops at the first empty level.
+    """
+    text = F.col(text_col)
+    objects = messages.where(F.ltrim(text).startswith("{")).select(F.try_parse_json(text).alias("value"))
+    level = materialize(
+        objects.where(F.col("value").isNotNull()).select(
+            F.monotonically_increasing_id().alias("_mid"), F.lit("").alias("path"), "value"),
+        "json_paths")
+    as_map = F.expr("try_variant_get(value, '$', 'map<string,variant>')")
+    as_list = F.expr("try_variant_get(value, '$', 'array<variant>')")
+    found = None
+    for _ in range(max_depth):
+        keys = level.select("_mid", "path", F.explode(as_map).alias("k", "v")).select(
+            "_mid",
+            F.when(F.col("path") == "", F.col("k")).otherwise(F.concat_ws(".", "path", "k")).alias("path"),
+            F.col("v").alias("value"), F.lit(True).alias("is_key"))
+        items = level.select(
+            "_mid", F.concat(F.col("path"), F.lit("[]")).alias("path"), F.explode(as_list).alias("value"),
+            F.lit(False).alias("is_key"))
+        level = materialize(keys.unionByName(items), "json_paths")
+        if level.isEmpty():
+            break
+        step = level.where("is_key").select("_mid", "path")
+        found = step if found is None else found.unionByName(step)
+    return found if found is not None else level.select("_mid", "path")
+
+
 def path_coverage(messages: DataFrame, text_col: str, expected: list[str]) -> DataFrame:
     """Messages containing each key path, against the paths a view needs.
 
-    Every message that is a complete JSON object contributes each of its
-    distinct key paths once (dotted for nested objects, '[]' for list
-    elements). Counting is a Spark aggregate; the expected list is a fixed
-    set of names attached with a full outer join.
+    Every message that is a complete JSON object counts once for each key
+    path it contains. The expected list is a fixed set of names attached
+    with a full outer join.
     """
-    text = F.col(text_col)
-    objects = messages.where(F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull())
     found = (
-        objects.select(F.explode(json_key_paths(text)).alias("path"))
-        .groupBy("path").agg(F.count(F.lit(1)).alias("messages"))
+        json_key_paths(messages, text_col)
+        .groupBy("path").agg(F.count_distinct("_mid").alias("messages"))
     )
     wanted = messages.sparkSession.createDataFrame([(p,) for p in expected], "path string")
     return (

@@ -8,17 +8,56 @@ import json
 
 from pyspark.sql import functions as F
 
-from logrollup.functions.json_paths import key_paths
 from logrollup.plans import quality
 from logrollup.session import read_table
 
 
+def key_paths(text):
+    """Brute-force key paths of one JSON object text, written with plain Python."""
+    if text is None:
+        return []
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return []
+    if not isinstance(doc, dict):
+        return []
+    seen = set()
+
+    def walk(value, prefix):
+        if isinstance(value, dict):
+            for k, v in value.items():
+                p = f"{prefix}.{k}" if prefix else k
+                seen.add(p)
+                walk(v, p)
+        elif isinstance(value, list):
+            for item in value:
+                walk(item, prefix + "[]")
+
+    walk(doc, "")
+    return sorted(seen)
+
+
 def test_key_paths_helper():
     doc = '{"a": 1, "b": {"c": [{"d": null}, {"e": 2}], "f": []}, "g": null}'
     assert key_paths(doc) == ["a", "b", "b.c", "b.c[].d", "b.c[].e", "b.f", "g"]
     assert key_paths("[1, 2]") == [] and key_paths('{"a":') == [] and key_paths(None) == []
 
 
+def test_json_key_paths_walks_nested_objects_and_lists(spark):
+    from logrollup.operators.validation import json_key_paths
+
+    # Made-up messages: nested lists, a null value, a truncated text and a list at the top.
+    texts = ['{"a": 1, "b": {"c": [{"d": null}, {"e": [[{"f": 2}]]}], "g": []}, "h": null}',
+             '{"a": {}}', '{"a":', '[1, 2]', None]
+    df = spark.createDataFrame([(t,) for t in texts], "m string")
+    got = {}
+    for r in json_key_paths(df, "m").collect():
+        got.setdefault(r["_mid"], set()).add(r["path"])
+    assert sorted(map(sorted, got.values())) == sorted(
+        sorted(key_paths(t)) for t in texts if key_paths(t))
+
+
 def test_field_coverage_counts_messages_per_path(spark, sf01):
     got = {r["path"]: (r["messages"], r["expected"]) for r in quality.waf_field_coverage(spark, sf01).collect()}
     env = read_table(spark, sf01, "waf_envelopes").select("message").collect()
