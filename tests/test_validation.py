@@ -44,18 +44,16 @@ def test_key_paths_helper():
     assert key_paths("[1, 2]") == [] and key_paths('{"a":') == [] and key_paths(None) == []
 
 
-def test_json_key_paths_walks_nested_objects_and_lists(spark):
-    from logrollup.operators.validation import json_key_paths
+def test_key_path_column_on_nested_lists(spark):
+    from logrollup.functions.json_paths import json_key_paths
 
     # Made-up messages: nested lists, a null value, a truncated text and a list at the top.
     texts = ['{"a": 1, "b": {"c": [{"d": null}, {"e": [[{"f": 2}]]}], "g": []}, "h": null}',
              '{"a": {}}', '{"a":', '[1, 2]', None]
     df = spark.createDataFrame([(t,) for t in texts], "m string")
-    got = {}
-    for r in json_key_paths(df, "m").collect():
-        got.setdefault(r["_mid"], set()).add(r["path"])
-    assert sorted(map(sorted, got.values())) == sorted(
-        sorted(key_paths(t)) for t in texts if key_paths(t))
+    got = [sorted(r[0]) for r in df.select(json_key_paths(F.col("m"))).collect()]
+    assert got == [sorted(key_paths(t)) for t in texts]
+    assert got[0] == ["a", "b", "b.c", "b.c[].d", "b.c[].e", "b.c[].e[][].f", "b.g", "h"]
 
 
 def test_field_coverage_counts_messages_per_path(spark, sf01):
