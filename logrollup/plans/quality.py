@@ -114,6 +114,14 @@ def waf_export_unwrap(spark: SparkSession, base: str, message_field: str = "mess
     return requests
 
 
+def waf_export_counts(spark: SparkSession, base: str, message_field: str = "message") -> DataFrame:
+    """Parsed and quarantined envelope counts of an export, in one aggregate over the envelopes."""
+    env = read_table(spark, base, "waf_envelopes")
+    msg = F.col(f"`{message_field}`")
+    ok = F.coalesce(F.ltrim(msg).startswith("{") & F.try_parse_json(msg).isNotNull(), F.lit(False))
+    return env.agg(F.count_if(ok).alias("parsed"), F.count_if(~ok).alias("quarantined"))
+
+
 def unwrap_counts(envelopes: DataFrame, quarantine: DataFrame) -> dict[str, int]:
     """Parsed and quarantined envelope counts (Parquet inputs count from their footers)."""
     total = envelopes.count()

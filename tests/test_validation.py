@@ -137,3 +137,12 @@ def test_rollup_reduction_is_consistent(spark, sf01):
     assert got["*"]["raw_rows"] == flows.count()
     assert got["*"]["distinct_values"] == got["*"]["rollup_rows"]
     assert got["action"]["distinct_values"] == flows.select("action").distinct().count()
+
+
+def test_export_counts_match_the_quarantine(spark, sf01):
+    from logrollup.sources.readers import unwrap_export
+
+    counts = quality.waf_export_counts(spark, sf01).first()
+    parsed, quarantine = unwrap_export(read_table(spark, sf01, "waf_envelopes"))
+    assert (counts["parsed"], counts["quarantined"]) == (parsed.count(), quarantine.count())
+    assert counts["quarantined"] > 0
