@@ -95,7 +95,12 @@ def interval_seconds(interval: str) -> int:
 
 
 def check_interval(interval: str, grain_seconds: int) -> str:
-    """Reject a bucket width that is not a whole multiple of the view's grain."""
+    """Reject a bucket width that is not a whole multiple of the view's grain.
+
+    'auto' passes: the automatic widths are all multiples of five minutes.
+    """
+    if interval == "auto":
+        return interval
     seconds = interval_seconds(interval)
     if seconds <= 0 or seconds % grain_seconds:
         raise ValueError(f"interval {interval!r} is not a multiple of {grain_seconds} seconds")

@@ -202,3 +202,12 @@ def test_auto_histogram_interval(spark):
     df = spark.createDataFrame(rows, "t string, w bigint").withColumn("t", F.col("t").cast("timestamp"))
     out = Q.date_histogram(df, "t", "auto")
     assert out.count() == 25 and out.agg(F.sum("value")).first()[0] == 25
+
+
+def test_histogram_jobs_accept_an_automatic_width(spark, sf01):
+    from logrollup.plans import cloudtrail
+
+    auto = cloudtrail.ct_events_over_time(spark, sf01, interval="auto")
+    hourly = cloudtrail.ct_events_over_time(spark, sf01, interval="1 hour")
+    # Three days of events need 1-hour buckets to stay within 100 buckets.
+    assert sorted(tuple(r) for r in auto.collect()) == sorted(tuple(r) for r in hourly.collect())
