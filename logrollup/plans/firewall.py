@@ -38,3 +38,46 @@ def firewall_rollup_refresh(spark: SparkSession, base: str, target: str | None =
     refresh_view(firewall_rollup(events), target, time_col=FIREWALL_SPEC.time_name,
                  only_present_days=days is not None)
     return spark.read.parquet(target).drop("dt")
+
+
+# DuckDB statement over the raw table that states what the rollup holds.
+FIREWALL_ROLLUP_REFRESH_SQL = r"""
+WITH e AS (
+  SELECT *, event."timestamp" AS ts FROM firewall_events
+  WHERE regexp_matches(event."timestamp",
+        '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$')),
+z AS (
+  SELECT *,
+         TRY_CAST(regexp_replace(ts, '(Z|[+-]\d{2}:?\d{2})$', '') AS TIMESTAMP) AS local_time,
+         CASE WHEN regexp_matches(ts, '[+-]\d{2}:?\d{2}$') THEN
+           (CASE WHEN regexp_extract(ts, '([+-])\d{2}:?\d{2}$', 1) = '-' THEN -1 ELSE 1 END)
+           * (TRY_CAST(regexp_extract(ts, '[+-](\d{2}):?\d{2}$', 1) AS INTEGER) * 60
+              + TRY_CAST(regexp_extract(ts, '[+-]\d{2}:?(\d{2})$', 1) AS INTEGER))
+         ELSE 0 END AS offset_minutes
+  FROM e),
+t AS (SELECT *, local_time - to_minutes(offset_minutes) AS event_time FROM z WHERE local_time IS NOT NULL)
+SELECT make_timestamp((epoch_us(event_time) // 300000000) * 300000000) AS "aws.networkfirewall.event.timestamp",
+       coalesce(firewall_name, 'UNKNOWN_FIREWALL') AS "aws.networkfirewall.firewall_name",
+       coalesce(event.src_ip, '-') AS "aws.networkfirewall.event.src_ip",
+       coalesce(event.src_port, -1) AS "aws.networkfirewall.event.src_port",
+       coalesce(event.dest_ip, '-') AS "aws.networkfirewall.event.dest_ip",
+       coalesce(event.dest_port, -1) AS "aws.networkfirewall.event.dest_port",
+       coalesce(event.proto, 'UNKNOWN_PROTO') AS "aws.networkfirewall.event.proto",
+       coalesce(event.app_proto, 'UNKNOWN_APP') AS "aws.networkfirewall.event.app_proto",
+       coalesce(event.tcp.tcp_flags, 'NONE') AS "aws.networkfirewall.event.tcp.tcp_flags",
+       coalesce(event.tcp.syn, false) AS "aws.networkfirewall.event.tcp.syn",
+       coalesce(event.tcp.ack, false) AS "aws.networkfirewall.event.tcp.ack",
+       coalesce(event.alert.action, 'UNKNOWN_ACTION') AS "aws.networkfirewall.event.alert.action",
+       coalesce(CAST(event.alert.signature_id AS VARCHAR), 'UNKNOWN_SIGID') AS "aws.networkfirewall.event.alert.signature_id",
+       coalesce(event.alert.signature, 'UNKNOWN_SIGNATURE') AS "aws.networkfirewall.event.alert.signature",
+       coalesce(event.http.hostname, 'UNKNOWN_HOST') AS "aws.networkfirewall.event.http.hostname",
+       coalesce(event.http.url, '/') AS "aws.networkfirewall.event.http.url",
+       coalesce(event.http.http_user_agent, 'UNKNOWN_AGENT') AS "aws.networkfirewall.event.http.http_user_agent",
+       coalesce(event.tls.sni, 'UNKNOWN_SNI') AS "aws.networkfirewall.event.tls.sni",
+       coalesce(event.netflow.age, 0) AS "aws.networkfirewall.event.netflow.age",
+       sum(coalesce(event.netflow.bytes, 0))::BIGINT AS "aws.networkfirewall.event.netflow.bytes",
+       sum(coalesce(event.netflow.pkts, 0))::BIGINT AS "aws.networkfirewall.event.netflow.pkts",
+       count(*)::BIGINT AS "aws.networkfirewall.total_count"
+FROM t
+GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from logrollup.plans import cloudtrail, quality, vpc, waf
+from logrollup.plans import cloudtrail, firewall, quality, vpc, waf
 
 CASES = [
     (vpc, "vpc_top_talkers"), (vpc, "vpc_top_destinations"), (vpc, "vpc_total_flows"),
@@ -29,6 +29,7 @@ CASES = [
     (cloudtrail, "ct_read_write_over_time"), (cloudtrail, "ct_controls"),
     (cloudtrail, "cloudtrail_compact_flatten"), (quality, "flow_log_profile"),
     (quality, "vpc_rollup_reduction"), (quality, "waf_export_unwrap"), (quality, "waf_late_rows"),
+    (firewall, "firewall_rollup_refresh"),
 ]
 
 
