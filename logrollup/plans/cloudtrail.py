@@ -380,3 +380,33 @@ SELECT eventVersion, userIdentity."type" AS userIdentity_type, userIdentity.invo
        tlsDetails.clientProvidedHostHeader AS tlsDetails_clientProvidedHostHeader
 FROM trail_compact
 """
+
+_ROLLUP_KEYS = [
+    ("userIdentity.type", 'userIdentity."type"', "UNKNOWN_TYPE"),
+    ("userIdentity.accountId", "userIdentity.accountId", "UNKNOWN_ID"),
+    (_ISSUER + "userName", "userIdentity.sessionContext.sessionIssuer.userName", "UNKNOWN_USERNAME"),
+    (_ISSUER + "arn", "userIdentity.sessionContext.sessionIssuer.arn", "UNKNOWN_ARN"),
+    (_ISSUER + "type", 'userIdentity.sessionContext.sessionIssuer."type"', "UNKNOWN_TYPE"),
+    ("awsRegion", "awsRegion", "UNKNOWN_REGION"),
+    ("sourceIPAddress", "sourceIPAddress", "0.0.0.0"),
+    ("eventSource", "eventSource", "UNKNOWN_SOURCE"),
+    ("eventName", "eventName", "UNKNOWN_NAME"),
+    ("eventCategory", "eventCategory", "UNKNOWN_CATEGORY"),
+]
+
+
+def _rollup_sql(keys, defaults: bool) -> str:
+    """An audit rollup stated in SQL: five-minute window, keys, event count."""
+    cols = ",\n       ".join(
+        (f"coalesce({expr}, '{default}')" if defaults else expr) + f' AS "aws.cloudtrail.{name}"'
+        for name, expr, default in keys)
+    return f"""WITH {_COUNTED}
+SELECT make_timestamp((epoch_us(event_time) // 300000000) * 300000000) AS start_time,
+       {cols},
+       count(*)::BIGINT AS "aws.cloudtrail.event_count"
+FROM counted GROUP BY ALL"""
+
+
+CLOUDTRAIL_ROLLUP_REFRESH_SQL = _rollup_sql(_ROLLUP_KEYS, True)
+CLOUDTRAIL_COMPACT_ROLLUP_SQL = _rollup_sql(
+    [k for k in _ROLLUP_KEYS if k[0] in ("userIdentity.type", "eventSource", "eventName", "eventCategory")], False)

@@ -386,3 +386,29 @@ SELECT control, value, flows, rank FROM (
   FROM p WHERE value IS NOT NULL GROUP BY control, value)
 WHERE rank <= 5
 """
+
+
+def _rollup_sql(grain_seconds: int, keys: list[tuple[str, str]], bytes_expr: str, defaults: bool) -> str:
+    """A flow rollup stated in SQL: epoch-aligned window, keys, count, bytes and packets."""
+    cols = ",\n       ".join(f'{expr} AS "aws.vpc.{name}"' for name, expr in keys)
+    zero = "coalesce({}, 0)" if defaults else "{}"
+    return f"""
+SELECT make_timestamp((start // {grain_seconds}) * {grain_seconds} * 1000000) AS start_time,
+       {cols},
+       count(*)::BIGINT AS "aws.vpc.total_count",
+       {bytes_expr.format(zero.format('bytes'))} AS "aws.vpc.total_bytes",
+       sum({zero.format('packets')})::BIGINT AS "aws.vpc.total_packets"
+FROM flow_logs WHERE start IS NOT NULL
+GROUP BY ALL
+"""
+
+
+_RAW_KEYS = [("action", "action"), ("srcaddr", "srcAddr"), ("dstaddr", "dstAddr"), ("protocol", "protocol")]
+
+VPC_ROLLUP_REFRESH_SQL = _rollup_sql(300, [
+    ("action", "coalesce(action, 'UNKNOWN_ACTION')"), ("srcaddr", "coalesce(srcAddr, '0.0.0.0')"),
+    ("dstaddr", "coalesce(dstAddr, '0.0.0.0')"), ("protocol", "coalesce(CAST(protocol AS VARCHAR), 'UNKNOWN_PROTOCOL')"),
+], "sum({})::BIGINT", True)
+VPC_MINUTE_ROLLUP_SQL = _rollup_sql(60, _RAW_KEYS[:3], "sum({})::BIGINT", False)
+VPC_PORT_ROLLUP_SQL = _rollup_sql(300, _RAW_KEYS + [("dstport", "dstPort")], "sum({})::BIGINT", False)
+VPC_MIB_ROLLUP_SQL = _rollup_sql(300, _RAW_KEYS, "sum({})::DOUBLE / 1048576", False)

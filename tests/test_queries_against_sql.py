@@ -29,7 +29,9 @@ CASES = [
     (cloudtrail, "ct_read_write_over_time"), (cloudtrail, "ct_controls"),
     (cloudtrail, "cloudtrail_compact_flatten"), (quality, "flow_log_profile"),
     (quality, "vpc_rollup_reduction"), (quality, "waf_export_unwrap"), (quality, "waf_late_rows"),
-    (firewall, "firewall_rollup_refresh"),
+    (firewall, "firewall_rollup_refresh"), (vpc, "vpc_rollup_refresh"), (vpc, "vpc_minute_rollup"),
+    (vpc, "vpc_port_rollup"), (vpc, "vpc_mib_rollup"), (cloudtrail, "cloudtrail_rollup_refresh"),
+    (cloudtrail, "cloudtrail_compact_rollup"),
 ]
 
 
