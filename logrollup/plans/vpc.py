@@ -412,3 +412,23 @@ VPC_ROLLUP_REFRESH_SQL = _rollup_sql(300, [
 VPC_MINUTE_ROLLUP_SQL = _rollup_sql(60, _RAW_KEYS[:3], "sum({})::BIGINT", False)
 VPC_PORT_ROLLUP_SQL = _rollup_sql(300, _RAW_KEYS + [("dstport", "dstPort")], "sum({})::BIGINT", False)
 VPC_MIB_ROLLUP_SQL = _rollup_sql(300, _RAW_KEYS, "sum({})::DOUBLE / 1048576", False)
+
+VPC_FLOW_DETAIL_SQL = """
+SELECT coalesce(srcPort, 0)::BIGINT AS "aws.vpc.srcport",
+       coalesce(srcAddr, '0.0.0.0') AS "aws.vpc.srcaddr",
+       coalesce(interfaceId, 'Unknown') AS "aws.vpc.src-interface_uid",
+       coalesce(dstPort, 0)::BIGINT AS "aws.vpc.dstport",
+       coalesce(dstAddr, '0.0.0.0') AS "aws.vpc.dstaddr",
+       coalesce(packets, 0)::BIGINT AS "aws.vpc.packets",
+       coalesce(bytes, 0)::BIGINT AS "aws.vpc.bytes",
+       make_timestamp(start * 1000000) AS "@timestamp",
+       make_timestamp(start * 1000000) AS start_time,
+       make_timestamp(start * 1000000) AS interval_start_time,
+       make_timestamp("end" * 1000000) AS end_time,
+       coalesce(logStatus, 'Unknown') AS "aws.vpc.status_code",
+       coalesce(version, 0)::BIGINT AS "aws.vpc.version",
+       coalesce(action, 'Unknown') AS "aws.vpc.action",
+       coalesce(CAST(protocol AS VARCHAR), 'Unknown') AS "aws.vpc.connection.protocol_num",
+       coalesce(accountId, 'Unknown') AS "aws.vpc.account-id"
+FROM flow_logs
+"""

@@ -528,3 +528,36 @@ WAF_LABELS_BY_HOST_URI_SQL = _nested_sql(
     ["label", "host", "uri"], [10, 10, 10],
     f"SELECT unnest(list_distinct(list_transform(labels, lambda l: l.name))) AS label, {_HOST} AS host, "
     "httpRequest.uri AS uri FROM counted")
+
+_RULE_IDS = "list_transform(ruleGroupList, lambda r: r.ruleId)"
+
+
+def _rollup_sql(defaults: bool, distinct: bool) -> str:
+    """A request rollup stated in SQL; the rule-id list is a key (its text form when defaulted)."""
+    keys = [
+        ("webaclId", "webaclId", "UNKNOWN_WEBACLID"), ("action", "action", "UNKNOWN_ACTION"),
+        ("httpRequest.clientIp", "httpRequest.clientIp", "0.0.0.0"),
+        ("httpRequest.country", "httpRequest.country", "UNKNOWN_COUNTRY"),
+        ("httpRequest.uri", "httpRequest.uri", "/"),
+        ("httpRequest.httpMethod", "httpRequest.httpMethod", "UNKNOWN_METHOD"),
+        ("httpSourceId", "httpSourceId", "UNKNOWN_SOURCE"),
+        ("terminatingRuleId", "terminatingRuleId", "UNKNOWN_RULEID"),
+        ("RuleType", "terminatingRuleType", "UNKNOWN_TYPE"),
+    ]
+    cols = [(f"coalesce({expr}, '{d}')" if defaults else expr) + f' AS "{name}"' for name, expr, d in keys]
+    if defaults:
+        text = f"'[' || array_to_string(list_transform({_RULE_IDS}, lambda x: coalesce(x, 'null')), ', ') || ']'"
+        cols.append(f"coalesce({text}, 'UNKNOWN_GROUP')" + ' AS "ruleGroupList.ruleId"')
+    else:
+        cols.append(f'{_RULE_IDS} AS "ruleGroupList.ruleId"')
+    names = [n for n, _, _ in keys] + ["ruleGroupList.ruleId"]
+    rows = f"SELECT {'DISTINCT ' if distinct else ''}event_time, " + ", ".join(cols) + " FROM counted"
+    out = ", ".join(f'"{n}" AS "aws.waf.{n}"' for n in names)
+    return f"""WITH {_COUNTED}, r AS ({rows})
+SELECT make_timestamp((epoch_us(event_time) // 300000000) * 300000000) AS start_time, {out},
+       count(*)::BIGINT AS "aws.waf.event_count"
+FROM r GROUP BY ALL"""
+
+
+WAF_ROLLUP_REFRESH_SQL = _rollup_sql(defaults=True, distinct=False)
+WAF_DISTINCT_ROLLUP_SQL = _rollup_sql(defaults=False, distinct=True)
