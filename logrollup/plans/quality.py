@@ -266,3 +266,10 @@ SELECT * FROM (
   FROM flow_logs)
 WHERE position <= 10
 """
+
+WAF_EXPORT_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE message IS NOT NULL AND ltrim(message) LIKE '{%' AND json_valid(message))::BIGINT AS parsed,
+       count(*) FILTER (WHERE NOT (message IS NOT NULL AND ltrim(message) LIKE '{%' AND coalesce(json_valid(message), false)))::BIGINT
+         AS quarantined
+FROM waf_envelopes
+"""

@@ -432,3 +432,36 @@ SELECT coalesce(srcPort, 0)::BIGINT AS "aws.vpc.srcport",
        coalesce(accountId, 'Unknown') AS "aws.vpc.account-id"
 FROM flow_logs
 """
+
+VPC_EXTENDED_DETAIL_SQL = """
+SELECT coalesce(srcport, 0)::BIGINT AS "aws.vpc.srcport",
+       coalesce(srcaddr, '0.0.0.0') AS "aws.vpc.srcaddr",
+       coalesce(interface_id, 'Unknown') AS "aws.vpc.src-interface_uid",
+       coalesce(dstport, 0)::BIGINT AS "aws.vpc.dstport",
+       coalesce(dstaddr, '0.0.0.0') AS "aws.vpc.dstaddr",
+       coalesce(packets, 0)::BIGINT AS "aws.vpc.packets",
+       coalesce(bytes, 0)::BIGINT AS "aws.vpc.bytes",
+       make_timestamp(start * 1000000) AS "@timestamp",
+       make_timestamp(start * 1000000) AS start_time,
+       make_timestamp(start * 1000000) AS interval_start_time,
+       make_timestamp("end" * 1000000) AS end_time,
+       coalesce(log_status, 'Unknown') AS "aws.vpc.status_code",
+       coalesce(version, 0)::BIGINT AS "aws.vpc.version",
+       coalesce(action, 'Unknown') AS "aws.vpc.action",
+       coalesce(CAST(protocol AS VARCHAR), 'Unknown') AS "aws.vpc.connection.protocol_num",
+       coalesce(account_id, 'Unknown') AS "aws.vpc.account-id",
+       coalesce(pkt_src_aws_service, 'Unknown') AS "aws.vpc.pkt-src-aws-service",
+       coalesce(vpc_id, 'Unknown') AS "aws.vpc.src-vpc_uid",
+       coalesce(instance_id, 'Unknown') AS "aws.vpc.src-instance_uid",
+       coalesce(subnet_id, 'Unknown') AS "aws.vpc.src-subnet_uid",
+       coalesce(pkt_dst_aws_service, 'Unknown') AS "aws.vpc.pkt-dst-aws-service",
+       coalesce(flow_direction, 'Unknown') AS "aws.vpc.flow-direction",
+       coalesce("type", 'Unknown') AS "aws.vpc.type_name",
+       coalesce(traffic_path, 0)::BIGINT AS "aws.vpc.traffic_path",
+       coalesce(az_id, 'Unknown') AS "aws.vpc.az_id",
+       coalesce(region, 'Unknown') AS "aws.vpc.region",
+       coalesce(sublocation_type, 'Unknown') AS "aws.vpc.sublocation_type",
+       coalesce(CAST(tcp_flags AS VARCHAR), '0') AS "aws.vpc.connection.tcp_flags",
+       coalesce(sublocation_id, 'Unknown') AS "aws.vpc.sublocation_id"
+FROM flow_logs_ext
+"""

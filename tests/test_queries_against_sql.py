@@ -32,7 +32,7 @@ CASES = [
     (firewall, "firewall_rollup_refresh"), (vpc, "vpc_rollup_refresh"), (vpc, "vpc_minute_rollup"),
     (vpc, "vpc_port_rollup"), (vpc, "vpc_mib_rollup"), (cloudtrail, "cloudtrail_rollup_refresh"),
     (cloudtrail, "cloudtrail_compact_rollup"), (waf, "waf_rollup_refresh"), (waf, "waf_distinct_rollup"),
-    (vpc, "vpc_flow_detail"),
+    (vpc, "vpc_flow_detail"), (vpc, "vpc_extended_detail"), (quality, "waf_export_counts"),
 ]
 
 
