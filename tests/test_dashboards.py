@@ -113,3 +113,19 @@ def test_command_line_lists_and_runs_jobs(spark, sf01, scratch, capsys):
     assert "waf_top_uris" in capsys.readouterr().out
     main(["waf_top_uris", sf01, "--out", scratch + "/uris", "--param", "n=3"])
     assert spark.read.parquet(scratch + "/uris").count() == 3
+
+
+def test_flow_and_audit_dashboard_filters(spark, sf01):
+    gte, lte = dt.datetime(2026, 3, 2, 12, 0), dt.datetime(2026, 3, 3, 12, 0)
+    dash = vpc.vpc_dashboard(spark, sf01, gte=gte, lte=lte, protocol=["6"], action=["ACCEPT", "-"])
+    view = vpc.base_view(vpc.read_table(spark, sf01, "flow_logs"))
+    expected = view.where(F.col("start_time").between(gte, lte) & (F.col("protocol") == 6)
+                          & F.col("action").isin("ACCEPT", "-")).count()
+    assert dash.where("panel = 'total_flows'").first()["value"] == expected > 0
+    assert {r["item"] for r in dash.where("panel = 'flows_by_action'").collect()} <= {"ACCEPT", "-"}
+
+    accounts = [r["account_id"] for r in cloudtrail.ct_by_account(spark, sf01, n=2).collect()]
+    audit = cloudtrail.ct_dashboard(spark, sf01, account=accounts)
+    got = {r["item"]: r["events"] for r in audit.where("panel = 'by_account'").collect()}
+    assert set(got) == set(accounts)
+    assert audit.where("panel = 'total'").first()["events"] == sum(got.values())
