@@ -8,6 +8,7 @@ is how a scheduled refresh uses it. The returned DataFrame reads the sink.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from logrollup.streaming.streams import (
     Trigger, dedupe_stream, dropped_by_watermark, run_to_completion, stream_detail, stream_rollup,
 )
 
+log = logging.getLogger(__name__)
+
 
 def table_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stored ``<table>.parquet`` dataset read as a stream, with the table's own schema.
@@ -66,7 +69,7 @@ def waf_stream_rollup(spark: SparkSession, base: str, sink: str | None = None,
     checkpoint = checkpoint or run + "/checkpoint"
     q = stream_rollup(stream, WAF_SPEC, sink, checkpoint, trigger=Trigger(available_now=True))
     run_to_completion(q)
-    waf_stream_rollup.last_dropped = dropped_by_watermark(q)
+    log.info("request stream rollup: %d rows dropped as late this run", dropped_by_watermark(q))
     return spark.read.parquet(sink)
 
 
