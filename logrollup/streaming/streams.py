@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logrollup.operators.rollup import TIME, FamilySpec, aggregate, project
+from logrollup.operators.detail import cloudtrail_detail, vpc_detail, waf_detail
+from logrollup.operators.rollup import SPECS, TIME, FamilySpec, aggregate, project, rollup
+from logrollup.sources.readers import read_cloudtrail, read_family, read_firewall, read_vpc, read_waf
+from logrollup.sources.views import refresh_view
 
 
 @dataclass(frozen=True)
@@ -97,3 +100,31 @@ def run_to_completion(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``available_now`` query to process everything present, then return it."""
     query.awaitTermination()
     return query
+
+
+def keep_view(spark, family: str, source: str, target: str, *, kind: str = "rollup",
+              auto_refresh: bool = False, checkpoint: str | None = None, trigger: Trigger = Trigger(),
+              max_files: int | None = None, watermark: str = "1 minute"):
+    """Keep a detail view or the defaulted rollup of a raw log location current.
+
+    Without ``auto_refresh`` the view is recomputed once in batch and stored
+    (overwriting); with it, a stream with the given trigger and checkpoint
+    keeps appending (detail rows as files land, rollup windows as they
+    close) and the running query is returned.
+    """
+    details = {"vpc": vpc_detail, "waf": waf_detail, "cloudtrail": cloudtrail_detail}
+    readers = {"vpc": read_vpc, "waf": read_waf, "cloudtrail": read_cloudtrail, "firewall": read_firewall}
+    if kind not in ("rollup", "detail") or (kind == "detail" and family not in details):
+        raise ValueError(f"no {kind} view for family {family!r}")
+    spec = SPECS.get(family)
+    if not auto_refresh:
+        raw = read_family(spark, family, source)
+        if kind == "detail":
+            details[family](raw).write.mode("overwrite").parquet(target)
+        else:
+            refresh_view(rollup(raw, spec, defaults=True), target, time_col=spec.time_name)
+        return None
+    stream = readers[family](spark, source, streaming=True, max_files=max_files)
+    if kind == "detail":
+        return stream_detail(stream, details[family], target, checkpoint or "", trigger)
+    return stream_rollup(stream, spec, target, checkpoint or "", trigger=trigger, watermark=watermark)

@@ -142,3 +142,23 @@ def test_audit_rollup_stream_from_json_files(spark, scratch):
     q.awaitTermination()
     rows = sorted((r["start_time"], r["aws.cloudtrail.event_count"]) for r in spark.read.parquet(local + "/out").collect())
     assert rows == [(dt.datetime(2026, 3, 2, 0, 0), 2), (dt.datetime(2026, 3, 2, 0, 5), 1)]
+
+
+def test_keep_view_in_batch_and_as_a_stream(spark, scratch):
+    from logrollup.streaming.streams import keep_view
+
+    local = scratch.replace("file:", "")
+    write_lines(local + "/in", "a.txt", [T0 + 10, T0 + 200, T0 + 400, T0 + 900])
+    keep_view(spark, "vpc", local + "/in", local + "/batch")
+    batch = spark.read.parquet(local + "/batch")
+    assert batch.agg(F.sum("`aws.vpc.total_count`")).first()[0] == 4
+    q = keep_view(spark, "vpc", local + "/in", local + "/stream", auto_refresh=True,
+                  checkpoint=local + "/ckpt", trigger=Trigger(available_now=True))
+    q.awaitTermination()
+    streamed = spark.read.parquet(local + "/stream")
+    # Only windows closed by the watermark (00:14:00) are written: 00:00, 00:05.
+    assert streamed.agg(F.sum("`aws.vpc.total_count`")).first()[0] == 3
+    q = keep_view(spark, "vpc", local + "/in", local + "/detail", kind="detail", auto_refresh=True,
+                  checkpoint=local + "/ckpt2", trigger=Trigger(available_now=True))
+    q.awaitTermination()
+    assert spark.read.parquet(local + "/detail").count() == 4
