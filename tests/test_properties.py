@@ -47,3 +47,29 @@ def test_scale_settings_size_partitions_from_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == 24000
     assert conf["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
     assert scale_settings(10, cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+ARRIVALS = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=900), st.integers(min_value=0, max_value=40)),
+    min_size=0, max_size=30)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ARRIVALS)
+def test_late_requests_match_the_watermark_rule(spark, rows):
+    import datetime as dt
+
+    from logrollup.plans.quality import late_requests
+
+    base = 1772409600
+    data = [(f"r{i}", dt.datetime.fromtimestamp(base + ev, dt.timezone.utc).replace(tzinfo=None), 1000 * ing)
+            for i, (ev, ing) in enumerate(rows)]
+    df = spark.createDataFrame(data, "requestId string, event_time timestamp, ingestion_ms bigint")
+    got = sorted((r["requestId"], r["lag_seconds"]) for r in late_requests(df, delay_seconds=60,
+                                                                           bucket_seconds=5).collect())
+    expected = []
+    for rid, ev, ing in [(f"r{i}", ev, ing) for i, (ev, ing) in enumerate(rows)]:
+        earlier = [e for e, i in rows if i < ing]
+        if earlier and ev < max(earlier) - 60:
+            expected.append((rid, max(earlier) - 60 - ev))
+    assert got == sorted(expected)
