@@ -102,16 +102,31 @@ def waf_export_unwrap(spark: SparkSession, base: str, message_field: str = "mess
                       quarantine_path: str | None = None) -> DataFrame:
     """Requests unwrapped from export envelopes; unreadable envelopes go to a quarantine table.
 
-    The quarantine is written (Parquet) below the shared folder unless a path
-    is given, and the parsed and quarantined counts are logged.
+    Messages are parsed in one pass into a table below the shared folder that
+    holds the request fields of readable envelopes and the untouched envelope
+    of the others; the quarantine (Parquet, below the shared folder unless a
+    path is given) and the returned requests are both read from it, and the
+    parsed and quarantined counts are logged.
     """
     env = read_table(spark, base, "waf_envelopes")
-    requests, quarantine = unwrap_requests(env, message_field)
+    msg = F.col(f"`{message_field}`")
+    ok = F.coalesce(F.ltrim(msg).startswith("{") & F.try_parse_json(msg).isNotNull(), F.lit(False))
+    request = F.from_json(msg, schemas.WAF_EXPORT_FIELDS)
+    fields = []
+    for name, src in EXPORT_FIELDS:
+        c = request
+        for part in src.split("."):
+            c = c.getField(part)
+        fields.append(F.when(ok, c).alias(name))
+    envelope = [F.when(~ok, F.col(f"`{c}`")).alias("_env_" + c) for c in env.columns]
+    split = Q.materialize(env.select(ok.alias("_ok"), "ingestionTime", "logStream", *fields, *envelope),
+                          "export_unwrap")
     target = quarantine_path or scratch_path(spark, "waf_export_quarantine")
-    quarantine.write.mode("overwrite").parquet(target)
-    counts = unwrap_counts(env, spark.read.parquet(target))
+    split.where(~F.col("_ok")).select(*[F.col("_env_" + c).alias(c) for c in env.columns]) \
+        .write.mode("overwrite").parquet(target)
+    counts = unwrap_counts(split.where("_ok"), spark.read.parquet(target))
     log.info("export unwrap: %(parsed)d parsed, %(quarantined)d quarantined envelopes", counts)
-    return requests
+    return split.where("_ok").select("ingestionTime", "logStream", *[n for n, _ in EXPORT_FIELDS])
 
 
 def waf_export_counts(spark: SparkSession, base: str, message_field: str = "message") -> DataFrame:
@@ -122,11 +137,9 @@ def waf_export_counts(spark: SparkSession, base: str, message_field: str = "mess
     return env.agg(F.count_if(ok).alias("parsed"), F.count_if(~ok).alias("quarantined"))
 
 
-def unwrap_counts(envelopes: DataFrame, quarantine: DataFrame) -> dict[str, int]:
-    """Parsed and quarantined envelope counts (Parquet inputs count from their footers)."""
-    total = envelopes.count()
-    quarantined = quarantine.count()
-    return {"parsed": total - quarantined, "quarantined": quarantined}
+def unwrap_counts(parsed: DataFrame, quarantine: DataFrame) -> dict[str, int]:
+    """Parsed and quarantined envelope counts."""
+    return {"parsed": parsed.count(), "quarantined": quarantine.count()}
 
 
 def late_requests(arrivals: DataFrame, *, delay_seconds: int = 60, bucket_seconds: int = 60) -> DataFrame:

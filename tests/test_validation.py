@@ -146,3 +146,15 @@ def test_export_counts_match_the_quarantine(spark, sf01):
     parsed, quarantine = unwrap_export(read_table(spark, sf01, "waf_envelopes"))
     assert (counts["parsed"], counts["quarantined"]) == (parsed.count(), quarantine.count())
     assert counts["quarantined"] > 0
+
+
+def test_export_unwrap_writes_the_unreadable_envelopes_unchanged(spark, sf01, odd, scratch):
+    for folder in (sf01, odd):
+        target = scratch + "/" + folder.rstrip("/").split("/")[-1]
+        requests = quality.waf_export_unwrap(spark, folder, quarantine_path=target)
+        env = read_table(spark, folder, "waf_envelopes")
+        quarantine = spark.read.parquet(target)
+        counts = quality.waf_export_counts(spark, folder).first()
+        assert (requests.count(), quarantine.count()) == (counts["parsed"], counts["quarantined"])
+        assert quarantine.columns == env.columns
+        assert quarantine.exceptAll(env).count() == 0
