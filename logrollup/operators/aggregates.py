@@ -187,9 +187,7 @@ def date_histogram(
     buckets over the data's time range (found with one small aggregate).
     """
     aggs = aggs or {"value": F.sum("w")}
-    if interval == "auto":
-        bounds = df.agg(F.min(F.unix_seconds(_c(time_col))), F.max(F.unix_seconds(_c(time_col)))).first()
-        interval = auto_interval(bounds[0] or 0, bounds[1] or 0)
+    interval = resolve_interval(df, time_col, interval)
     return (
         df.where(_c(time_col).isNotNull())
         .groupBy(bucket(time_col, interval).alias(bucket_name))
@@ -197,6 +195,14 @@ def date_histogram(
     )
 
 
+def resolve_interval(df: DataFrame, time_col: str | Column, interval: str) -> str:
+    """``interval`` itself, or for 'auto' the width chosen from the data's time range (one small aggregate)."""
+    if interval != "auto":
+        return interval
+    bounds = df.agg(F.min(F.unix_seconds(_c(time_col))), F.max(F.unix_seconds(_c(time_col)))).first()
+    return auto_interval(bounds[0] or 0, bounds[1] or 0)
+
+
 def auto_interval(first_seconds: int, last_seconds: int) -> str:
     """Smallest fixed width giving at most 100 buckets over the range."""
     span = max(0, last_seconds - first_seconds)

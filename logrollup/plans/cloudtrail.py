@@ -143,10 +143,12 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, account=None, region=None,
     levels' set keeps NULLs, so nested ranking still counts them toward
     their parents.
     """
-    filtered = apply_controls(time_range(view, "start_time", gte, lte), {
+    selected = apply_controls(time_range(view, "start_time", gte, lte), {
         "account": (F.col("account_id"), account), "region": (F.col("region"), region),
         "category": (F.col("category"), category), "service": (F.col("event_source"), service),
-    }).withColumn("bucket", Q.bucket("start_time", check_interval(interval, 300)))
+    })
+    interval = Q.resolve_interval(selected, "start_time", check_interval(interval, 300))
+    filtered = selected.withColumn("bucket", Q.bucket("start_time", interval))
     sets = Q.shared_grouping(filtered, {
         "bucket": ["bucket"], "users": ["issuer_name", "issuer_arn", "account_id", "issuer_type"],
         "category": ["category"], "region": ["region"], "api": ["event_name"],

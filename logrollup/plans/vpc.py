@@ -153,11 +153,13 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, source=None, destination=N
     The filtered flows are aggregated once with grouping sets (one scan, one
     shuffle); each panel then ranks its own small slice.
     """
-    filtered = apply_controls(
+    selected = apply_controls(
         time_range(view, "start_time", gte, lte),
         control_selections(view, source, destination, protocol, action),
-    ).withColumns({
-        "bucket": Q.bucket("start_time", check_interval(interval, 300)),
+    )
+    interval = Q.resolve_interval(selected, "start_time", check_interval(interval, 300))
+    filtered = selected.withColumns({
+        "bucket": Q.bucket("start_time", interval),
         "src": F.coalesce("srcaddr", F.lit("0.0.0.0")),
         "dst": F.coalesce("dstaddr", F.lit("0.0.0.0")),
     })

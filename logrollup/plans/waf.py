@@ -184,12 +184,14 @@ def dashboard(view: DataFrame, countries: DataFrame, *, gte=None, lte=None, acl=
     The filtered requests are aggregated once with grouping sets (one scan,
     one shuffle); each panel then ranks its own small slice.
     """
-    filtered = apply_controls(time_range(view, "start_time", gte, lte), {
+    selected = apply_controls(time_range(view, "start_time", gte, lte), {
         "acl": (F.col("webacl_id"), acl), "country": (F.col("country"), country),
         "source": (F.col("source_id"), source), "rule": (F.col("rule_id"), rule),
         "client_ip": (F.col("client_ip"), None if client_ip is None else [client_ip]),
         "rule_type": (F.col("rule_type"), None if rule_type is None else [rule_type]),
-    }).withColumn("bucket", Q.bucket("start_time", check_interval(interval, 300)))
+    })
+    interval = Q.resolve_interval(selected, "start_time", check_interval(interval, 300))
+    filtered = selected.withColumn("bucket", Q.bucket("start_time", interval))
     sets = Q.shared_grouping(filtered, {
         "history": ["bucket", "action"], "rules": ["action", "rule_id"], "acl": ["webacl_id"],
         "source": ["source_id"], "country": ["country"], "client": ["client_ip"],

@@ -129,3 +129,9 @@ def test_flow_and_audit_dashboard_filters(spark, sf01):
     got = {r["item"]: r["events"] for r in audit.where("panel = 'by_account'").collect()}
     assert set(got) == set(accounts)
     assert audit.where("panel = 'total'").first()["events"] == sum(got.values())
+
+
+def test_dashboard_with_automatic_bucket_width(spark, sf01):
+    auto = {(r["panel"], r["item"], r["events"]) for r in cloudtrail.ct_dashboard(spark, sf01, interval="auto").collect()}
+    hourly = {(r["panel"], r["item"], r["events"]) for r in cloudtrail.ct_dashboard(spark, sf01).collect()}
+    assert auto == hourly
