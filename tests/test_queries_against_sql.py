@@ -62,3 +62,11 @@ def test_approximate_unique_clients_within_tolerance(spark, cons):
         approx = waf.waf_unique_client_ips(spark, folder).first()["unique_client_ips"]
         exact = sql_rows(con, waf.WAF_UNIQUE_CLIENT_IPS_EXACT_SQL)[0][0]
         assert abs(approx - exact) <= 0.15 * exact
+
+
+@pytest.mark.parametrize("measure,order", [("flows", "count(*)"), ("packets", "coalesce(sum(packets), 0)")])
+def test_top_talkers_rank_by_any_measure(spark, cons, measure, order):
+    folder, con = cons["sf0.01"]
+    sql = vpc.VPC_TOP_TALKERS_SQL.replace("ORDER BY coalesce(sum(bytes), 0) DESC", f"ORDER BY {order} DESC")
+    assert sql != vpc.VPC_TOP_TALKERS_SQL
+    assert rows_of(vpc.vpc_top_talkers(spark, folder, measure=measure)) == sql_rows(con, sql)
