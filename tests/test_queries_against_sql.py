@@ -70,3 +70,11 @@ def test_top_talkers_rank_by_any_measure(spark, cons, measure, order):
     sql = vpc.VPC_TOP_TALKERS_SQL.replace("ORDER BY coalesce(sum(bytes), 0) DESC", f"ORDER BY {order} DESC")
     assert sql != vpc.VPC_TOP_TALKERS_SQL
     assert rows_of(vpc.vpc_top_talkers(spark, folder, measure=measure)) == sql_rows(con, sql)
+
+
+def test_controls_with_a_prefix(spark, cons):
+    folder, con = cons["sf0.01"]
+    sql = vpc.VPC_CONTROLS_SQL.replace("FROM p WHERE value IS NOT NULL", "FROM p WHERE value IS NOT NULL AND starts_with(value, '10.')")
+    assert sql != vpc.VPC_CONTROLS_SQL
+    got = rows_of(vpc.vpc_controls(spark, folder, prefix="10."))
+    assert got == sql_rows(con, sql) and len(got) > 0
