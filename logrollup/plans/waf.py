@@ -178,11 +178,14 @@ def controls(view: DataFrame, n: int = 5, prefix: str | None = None) -> DataFram
 
 
 def dashboard(view: DataFrame, countries: DataFrame, *, gte=None, lte=None, acl=None, country=None,
-              source=None, rule=None, client_ip=None, rule_type=None, interval: str = "1 hour") -> DataFrame:
+              source=None, rule=None, client_ip=None, rule_type=None, interval: str = "1 hour",
+              history_scope: str = "global") -> DataFrame:
     """Every web firewall panel under one time range and control selection, in long form.
 
     The filtered requests are aggregated once with grouping sets (one scan,
-    one shuffle); each panel then ranks its own small slice.
+    one shuffle); each panel then ranks its own small slice. The request
+    history picks its top actions over the whole range (``history_scope``
+    'global') or inside each bucket ('bucket').
     """
     selected = apply_controls(time_range(view, "start_time", gte, lte), {
         "acl": (F.col("webacl_id"), acl), "country": (F.col("country"), country),
@@ -203,7 +206,7 @@ def dashboard(view: DataFrame, countries: DataFrame, *, gte=None, lte=None, acl=
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).cast("bigint").alias("requests"))
 
     history = Q.series(sets["history"], "bucket", "action", 5, interval, key_name="action",
-                       value_name="requests")
+                       scope=history_scope, value_name="requests")
     parts = [
         long("total", total_requests(sets["history"]), F.lit(""), "total_requests"),
         long("by_action", requests_by_action(sets["history"]), F.col("action")),

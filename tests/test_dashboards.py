@@ -135,3 +135,11 @@ def test_dashboard_with_automatic_bucket_width(spark, sf01):
     auto = {(r["panel"], r["item"], r["events"]) for r in cloudtrail.ct_dashboard(spark, sf01, interval="auto").collect()}
     hourly = {(r["panel"], r["item"], r["events"]) for r in cloudtrail.ct_dashboard(spark, sf01).collect()}
     assert auto == hourly
+
+
+def test_request_history_scope_in_dashboard(spark, sf01):
+    dash = waf.waf_dashboard(spark, sf01, history_scope="bucket").where("panel = 'request_history'")
+    got = {(r["item"], r["requests"]) for r in dash.collect()}
+    per_bucket = waf.waf_request_history_by_bucket(spark, sf01)
+    expected = {(f"{r['bucket_start']:%Y-%m-%dT%H:%M:%S} / {r['action']}", r["requests"]) for r in per_bucket.collect()}
+    assert got == expected
