@@ -1,0 +1 @@
+"""Rollups, detail views, flattening, filters, ranking operators and data checks."""

@@ -1,0 +1 @@
+"""Jobs: each takes (spark, table folder) and returns a DataFrame."""

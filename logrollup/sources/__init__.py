@@ -1,0 +1 @@
+"""Readers, declared schemas, table registration and stored views."""

@@ -1,0 +1 @@
+"""Structured Streaming upkeep of detail views and rollups."""
