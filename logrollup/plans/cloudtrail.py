@@ -281,7 +281,10 @@ def cloudtrail_dotted_flatten(spark: SparkSession, base: str, array_slots: int |
     """The full audit table as dotted leaf columns with numbered list positions.
 
     Without ``array_slots`` the number of positions is the longest resources
-    list in the table, found with one aggregate.
+    list in the table, found with one aggregate, so every element gets a
+    column; the width grows with that longest list. Where lists can be long,
+    ``cloudtrail_compact_flatten``-style parallel lists (``flatten``) keep a
+    fixed width instead.
     """
     events = read_table(spark, base, EVENTS)
     if array_slots is None:
