@@ -211,3 +211,9 @@ def test_histogram_jobs_accept_an_automatic_width(spark, sf01):
     hourly = cloudtrail.ct_events_over_time(spark, sf01, interval="1 hour")
     # Three days of events need 1-hour buckets to stay within 100 buckets.
     assert sorted(tuple(r) for r in auto.collect()) == sorted(tuple(r) for r in hourly.collect())
+
+
+def test_selection_on_an_array_field_matches_any_element(spark):
+    df = spark.createDataFrame([(["g1", "g2"],), (["g3"],), ([],), (None,)], "groups array<string>")
+    picked = apply_controls(df, {"group": (F.col("groups"), ["g2", "g9"])})
+    assert [r[0] for r in picked.collect()] == [["g1", "g2"]]
