@@ -24,7 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logrollup.operators.detail import cloudtrail_detail, vpc_detail, waf_detail
 from logrollup.operators.rollup import SPECS, TIME, FamilySpec, aggregate, project, rollup
-from logrollup.sources.readers import read_cloudtrail, read_family, read_firewall, read_vpc, read_waf
+from logrollup.sources.readers import (
+    read_cloudtrail, read_family, read_firewall, read_vpc, read_waf, read_waf_envelopes, unwrap_export,
+)
 from logrollup.sources.views import refresh_view
 
 
@@ -102,23 +104,33 @@ def run_to_completion(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _read_export_requests(spark, source: str, streaming: bool = False, max_files: int | None = None) -> DataFrame:
+    """Requests of readable export envelopes, in the request schema (unreadable ones skipped)."""
+    envelopes = read_waf_envelopes(spark, source, streaming=streaming, max_files=max_files)
+    parsed, _ = unwrap_export(envelopes)
+    return parsed.select("request.*")
+
+
 def keep_view(spark, family: str, source: str, target: str, *, kind: str = "rollup",
               auto_refresh: bool = False, checkpoint: str | None = None, trigger: Trigger = Trigger(),
               max_files: int | None = None, watermark: str = "1 minute"):
     """Keep a detail view or the defaulted rollup of a raw log location current.
 
-    Without ``auto_refresh`` the view is recomputed once in batch and stored
+    ``family`` 'waf_export' reads log-export envelopes and keeps the request
+    rollup of their readable messages. Without ``auto_refresh`` the view is
+    recomputed once in batch and stored
     (overwriting); with it, a stream with the given trigger and checkpoint
     keeps appending (detail rows as files land, rollup windows as they
     close) and the running query is returned.
     """
     details = {"vpc": vpc_detail, "waf": waf_detail, "cloudtrail": cloudtrail_detail}
-    readers = {"vpc": read_vpc, "waf": read_waf, "cloudtrail": read_cloudtrail, "firewall": read_firewall}
+    readers = {"vpc": read_vpc, "waf": read_waf, "cloudtrail": read_cloudtrail, "firewall": read_firewall,
+               "waf_export": _read_export_requests}
     if kind not in ("rollup", "detail") or (kind == "detail" and family not in details):
         raise ValueError(f"no {kind} view for family {family!r}")
-    spec = SPECS.get(family)
+    spec = SPECS.get("waf" if family == "waf_export" else family)
     if not auto_refresh:
-        raw = read_family(spark, family, source)
+        raw = readers[family](spark, source) if family == "waf_export" else read_family(spark, family, source)
         if kind == "detail":
             details[family](raw).write.mode("overwrite").parquet(target)
         else:

@@ -162,3 +162,21 @@ def test_keep_view_in_batch_and_as_a_stream(spark, scratch):
                   checkpoint=local + "/ckpt2", trigger=Trigger(available_now=True))
     q.awaitTermination()
     assert spark.read.parquet(local + "/detail").count() == 4
+
+
+def test_keep_view_of_export_envelopes(spark, sf01, scratch):
+    from logrollup.plans import quality
+    from logrollup.session import read_table
+    from logrollup.streaming.streams import keep_view
+
+    local = scratch.replace("file:", "")
+    read_table(spark, sf01, "waf_envelopes").write.json(local + "/env")
+    keep_view(spark, "waf_export", local + "/env", local + "/batch")
+    total = spark.read.parquet(local + "/batch").agg(F.sum("`aws.waf.event_count`")).first()[0]
+    arrivals = quality.export_arrivals(read_table(spark, sf01, "waf_envelopes"))
+    assert total == arrivals.count()
+    q = keep_view(spark, "waf_export", local + "/env", local + "/stream", auto_refresh=True,
+                  checkpoint=local + "/ckpt", trigger=Trigger(available_now=True))
+    q.awaitTermination()
+    streamed = spark.read.parquet(local + "/stream").agg(F.sum("`aws.waf.event_count`")).first()[0]
+    assert 0 < streamed <= total
