@@ -90,8 +90,8 @@ def events_over_time(view: DataFrame, interval: str = "1 hour") -> DataFrame:
     return Q.date_histogram(view, "start_time", interval, {"events": F.sum("w")})
 
 
-def by_account(view: DataFrame, n: int = 10) -> DataFrame:
-    return _top(view, "account_id", n, "account_id")
+def by_account(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
+    return _top(view, "account_id", n, "account_id", per_key)
 
 
 def by_category(view: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
@@ -151,7 +151,7 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, account=None, region=None,
     filtered = selected.withColumn("bucket", Q.bucket("start_time", interval))
     sets = Q.shared_grouping(filtered, {
         "bucket": ["bucket"], "users": ["issuer_name", "issuer_arn", "account_id", "issuer_type"],
-        "category": ["category"], "region": ["region"], "api": ["event_name"],
+        "account": ["account_id"], "category": ["category"], "region": ["region"], "api": ["event_name"],
         "service": ["event_source"], "ip": ["source_ip"],
     }, {"w": F.sum("w")})
 
@@ -163,7 +163,7 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, account=None, region=None,
     parts = [
         long("total", total_events(sets["bucket"]), F.lit(""), "total_events"),
         long("over_time", hist, iso_seconds_text(F.col("bucket_start"))),
-        long("by_account", by_account(sets["users"]), F.col("account_id")),
+        long("by_account", by_account(sets["account"], per_key=True), F.col("account_id")),
         long("by_category", by_category(sets["category"], per_key=True), F.col("category")),
         long("by_region", by_region(sets["region"], per_key=True), F.col("region")),
         long("top_apis", top_apis(sets["api"], per_key=True), F.col("event_name")),
