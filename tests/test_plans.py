@@ -62,3 +62,10 @@ def test_broadcasts_are_bounded_by_requested_sizes(spark, sf01):
     # Both broadcast sides come from a top-10 (TakeOrderedAndProject), never from raw rows.
     assert len(re.findall(r"^\(\d+\) BroadcastExchange", text, flags=re.M)) == 2
     assert len(re.findall(r"^\(\d+\) TakeOrderedAndProject", text, flags=re.M)) == 2
+
+
+def test_dashboard_panels_read_the_written_aggregate_not_the_raw_table(spark, sf01):
+    text = plan(waf.waf_dashboard(spark, sf01))
+    locations = re.findall(r"Location: InMemoryFileIndex \[([^\]]*)\]", text)
+    assert locations and not any("waf_requests.parquet" in loc for loc in locations)
+    assert any("country_codes.parquet" in loc for loc in locations)
