@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,31 @@ def source_row(docs: DataFrame) -> Column:
 def fold(doc_id: Column, folds: int) -> Column:
     """CRC-32 of the id's text modulo ``folds``; a null id falls in fold 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, folds: int, held_out: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """At most ``rows`` labelled documents outside the held-out fold: ``text`` and ``label``, in a fixed order.
+
+    The ids are drawn by hash, so the sample is the same at every run. Only they travel; the
+    documents are not shuffled. Rows without id or label are left out.
+    """
+    drawn = (labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label}`").cast("int").alias("label"))
+             .dropna().filter(fold(F.col("_id"), folds) != held_out)
+             .groupBy("_id").agg(F.max("label").alias("label"))
+             .orderBy(F.xxhash64("_id"), "_id").limit(rows))
+    texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    return (texts.join(F.broadcast(drawn), "_id").repartition(1).sortWithinPartitions(F.xxhash64("_id"), "text")
+            .select("text", "label"))
+
+
+def score_rows(docs: DataFrame, score, result: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Apply ``score`` (a text array to a dict of arrays) to every row where it lies; returns the id and ``result``."""
+    source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"id": batch.column(0), **score(batch.column(1))})
+
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(run, f"id {kind}, {result}").withColumnRenamed("id", id_col)
