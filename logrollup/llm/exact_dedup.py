@@ -34,7 +34,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     parts = shuffle_partitions(docs.sparkSession)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     source = docs.select(F.col(f"`{id_col}`").alias("_id"), text.alias("_text"), F.xxhash64(text).alias("_hash"),
-                         *([source_row(docs.drop(text_col))] if rows else []))
+                         *([F.col(f"`{text_col}`").isNull().alias("_no_text"), source_row(docs.drop(text_col))] if rows else []))
 
     counts = source.groupBy("_hash").agg(F.count("*").alias("_n"))
     unit = max(1.0, LARGE_SHARE * docs.count() / parts)
@@ -57,21 +57,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .agg(F.max("_run_keep").alias("_keep"), F.sum("_run_size").alias("_size"),
                   F.max_by("_share", F.struct("_run_keep", "_share")).alias("_keeper")))
     spread = F.col("_size").isNotNull()
-    out = runs.join(F.broadcast(whole), "text_sha256", "left").select(
+    return runs.join(F.broadcast(whole), "text_sha256", "left").select(
         F.col("_id").alias(id_col),
         F.when(spread, F.col("_keep")).otherwise(F.col("_run_keep")).alias("keep_id"),
         F.coalesce("_size", "_run_size").alias("group_size"),
         (F.col("_first") & (~spread | (F.col("_share") == F.col("_keeper")))).alias("kept"),
         "text_sha256",
-        *([_with_text(docs, text_col)] if rows else []),
+        *([F.struct(*[F.when(~F.col("_no_text"), F.col("_text")).alias(c) if c == text_col else F.col(f"document.`{c}`").alias(c)
+                      for c in docs.columns]).alias("document")] if rows else []),
     )
-    return out
-
-
-def _with_text(docs: DataFrame, text_col: str):
-    """The input row again, with its text back in place (empty where it was null)."""
-    return F.struct(*[F.col("_text").alias(c) if c == text_col else F.col(f"document.`{c}`").alias(c)
-                      for c in docs.columns]).alias("document")
 
 
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logrollup.session import scratch_path
 
@@ -48,13 +49,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, f
             .select("text", "label"))
 
 
-def score_rows(docs: DataFrame, score, result: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Apply ``score`` (a text array to a dict of arrays) to every row where it lies; returns the id and ``result``."""
-    source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+def score_rows(docs: DataFrame, score, result: str, id_col: str = "doc_id", text_col: str = "text", rows: bool = False) -> DataFrame:
+    """Apply ``score`` (a text array to a dict of arrays) to every row where it lies.
+
+    Returns the id and ``result``, and with ``rows`` the input row as the struct ``document``.
+    """
+    source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *([source_row(docs)] if rows else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"id": batch.column(0), **score(batch.column(1))})
+            kept = {"id": batch.column(0)} | ({"document": batch.column(2)} if rows else {})
+            yield pa.RecordBatch.from_pydict(kept | score(batch.column(1)))
 
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, {result}").withColumnRenamed("id", id_col)
+    kept = source.drop("text").schema
+    return source.mapInArrow(run, StructType([*kept, *StructType.fromDDL(result)])).withColumnRenamed("id", id_col)

@@ -194,17 +194,17 @@ def scorer(lexicon: Lexicon):
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-                   training_documents: int = TRAINING_DOCUMENTS, threshold: float = THRESHOLD) -> DataFrame:
+                   training_documents: int = TRAINING_DOCUMENTS, threshold: float = THRESHOLD, rows: bool = False) -> DataFrame:
     """Score every row's whole text from 0 to 1 for toxicity.
 
     Learns from at most ``training_documents`` labelled documents outside the held-out fold.
     Returns one row per input row: ``id_col``, ``held_out``, ``score`` and ``predicted`` (1 from
-    ``threshold`` on). A null, empty or wordless text has no terms and gets the lowest score.
+    ``threshold`` on), and with ``rows`` the input row as the struct ``document``. A null, empty or wordless text has no terms and gets the lowest score.
     """
     lexicon = fit(labelled_sample(docs, labels, label, training_documents, FOLDS, HELD_OUT, id_col, text_col))
-    return score_rows(docs, scorer(lexicon), "score double", id_col, text_col).select(
+    return score_rows(docs, scorer(lexicon), "score double", id_col, text_col, rows).select(
         id_col, (fold(F.col(id_col), FOLDS) == HELD_OUT).alias("held_out"), "score",
-        (F.col("score") >= threshold).cast("int").alias("predicted"))
+        (F.col("score") >= threshold).cast("int").alias("predicted"), *(["document"] if rows else []))
 
 
 def score_document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
