@@ -97,7 +97,8 @@ def fit(sample: DataFrame) -> np.ndarray:
         weights = train((b.column(0), b.column(1).to_numpy(zero_copy_only=False)) for b in batches)
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
 
-    return np.frombuffer(sample.mapInArrow(run, "weights binary").first()[0], np.float32)
+    trained = sample.mapInArrow(run, "weights binary").first()  # an empty sample may have no task
+    return np.frombuffer(trained[0], np.float32) if trained else np.zeros(2**BITS + 1, np.float32)
 
 
 def score(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
