@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # space), optional fraction, optional 'Z' or numeric offset. The pattern keeps
 # Spark's special words such as 'yesterday' or 'now' from casting to a time.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+#: Epoch milliseconds of the first and the last moment of the years 1 to 9999.
+TIMESTAMP_MILLIS = (-62135596800000, 253402300799999)
 WHOLE_NUMBER = r"^[0-9]+$"
 BYTES_PER_MIB = 1048576
 
@@ -39,16 +41,24 @@ def epoch_seconds(c: Column) -> Column:
 def epoch_millis_text(c: Column) -> Column:
     """Epoch milliseconds held as text to a timestamp, dropping the fraction of a second.
 
-    Surrounding spaces are ignored; anything but a whole number gives NULL.
+    Surrounding spaces are ignored; anything but a whole number within the years 1 to 9999 gives NULL.
     """
-    t = F.trim(c)
-    ms = F.when(t.rlike(WHOLE_NUMBER), t.try_cast("long"))
-    return F.timestamp_seconds(F.floor(ms / F.lit(1000)))
+    return F.timestamp_seconds(F.floor(epoch_millis_text_to_ms(c) / F.lit(1000)))
 
 
 def epoch_millis_text_to_ms(c: Column) -> Column:
     t = F.trim(c)
-    return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("long"))
+    ms = t.try_cast("long")
+    return F.when(t.rlike(WHOLE_NUMBER) & ms.between(*TIMESTAMP_MILLIS), ms)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object, with nothing but white space around it; NULL is not.
+
+    Inside brackets, text after the object makes the list invalid or gives it a second element.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(elements) == 1), F.lit(False))
 
 
 def iso_text(c: Column) -> Column:

@@ -38,7 +38,13 @@ def _c(x: str | Column) -> Column:
 def rank_within(
     df: DataFrame, partition: Iterable[str], order: list[Column], n: int, rank_name: str = "rank"
 ) -> DataFrame:
-    """Keep the first n rows of each partition in the given order, numbered from 1."""
+    """Keep the first n rows of each partition in the given order, numbered from 1.
+
+    Without a partition the n rows are picked first, by a distributed top-k, and only they are numbered.
+    """
+    partition = list(partition)
+    if not partition:
+        df = df.orderBy(*order).limit(n)
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
@@ -204,10 +210,9 @@ def resolve_interval(df: DataFrame, time_col: str | Column, interval: str) -> st
 
 
 def auto_interval(first_seconds: int, last_seconds: int) -> str:
-    """Smallest fixed width giving at most 100 buckets over the range."""
-    span = max(0, last_seconds - first_seconds)
+    """Smallest fixed width giving at most 100 epoch-aligned buckets over the range."""
     for name, seconds in AUTO_INTERVALS:
-        if span // seconds + 1 <= MAX_AUTO_BUCKETS:
+        if last_seconds // seconds - first_seconds // seconds + 1 <= MAX_AUTO_BUCKETS:
             return name
     return AUTO_INTERVALS[-1][0]
 
@@ -221,8 +226,9 @@ def series(
 
     ``scope='global'`` picks the n keys over the whole range first (a bounded
     broadcast semi join) and then buckets them; ``scope='bucket'`` ranks keys
-    separately inside each bucket.
+    separately inside each bucket. ``interval='auto'`` works as in ``date_histogram``.
     """
+    interval = resolve_interval(df, time_col, interval)
     keyed = df.select(
         bucket(time_col, interval).alias(bucket_name), _c(field).alias(key_name), _c(weight).alias("_w")
     ).where(F.col(key_name).isNotNull() & F.col(bucket_name).isNotNull())

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from logrollup.functions.columns import is_json_object
+
 from logrollup.functions.json_paths import json_key_paths
 from logrollup.operators.flatten import leaf_paths
 
@@ -120,7 +122,7 @@ def path_coverage(messages: DataFrame, text_col: str, expected: list[str]) -> Da
     set of names attached with a full outer join.
     """
     text = F.col(text_col)
-    objects = messages.where(F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull())
+    objects = messages.where(is_json_object(text))
     found = (
         objects.select(F.explode(json_key_paths(text)).alias("path"))
         .groupBy("path").agg(F.count(F.lit(1)).alias("messages"))

@@ -251,7 +251,7 @@ def cloudtrail_rollup_refresh(spark: SparkSession, base: str, target: str | None
     With ``days`` (first and last UTC date, inclusive) only events of those
     days are aggregated and only those days' partitions are replaced.
     """
-    target = target or stable_path(spark, "views/cloudtrail_rollup")
+    target = target or stable_path(spark, "views/cloudtrail_rollup", base)
     events = read_table(spark, base, EVENTS)
     if days:
         start, end = day_bounds(*days)

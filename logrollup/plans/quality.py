@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logrollup.functions.columns import epoch_millis_text_to_ms
+from logrollup.functions.columns import epoch_millis_text_to_ms, is_json_object
 from logrollup.operators import aggregates as Q
 from logrollup.operators.rollup import VPC_SPEC, vpc_rollup
 from logrollup.operators.validation import path_coverage, profile_columns, profile_leaves, reconcile, rollup_reduction
@@ -110,7 +110,7 @@ def waf_export_unwrap(spark: SparkSession, base: str, message_field: str = "mess
     """
     env = read_table(spark, base, "waf_envelopes")
     msg = F.col(f"`{message_field}`")
-    ok = F.coalesce(F.ltrim(msg).startswith("{") & F.try_parse_json(msg).isNotNull(), F.lit(False))
+    ok = is_json_object(msg)
     request = F.from_json(msg, schemas.WAF_EXPORT_FIELDS)
     fields = []
     for name, src in EXPORT_FIELDS:
@@ -133,7 +133,7 @@ def waf_export_counts(spark: SparkSession, base: str, message_field: str = "mess
     """Parsed and quarantined envelope counts of an export, in one aggregate over the envelopes."""
     env = read_table(spark, base, "waf_envelopes")
     msg = F.col(f"`{message_field}`")
-    ok = F.coalesce(F.ltrim(msg).startswith("{") & F.try_parse_json(msg).isNotNull(), F.lit(False))
+    ok = is_json_object(msg)
     return env.agg(F.count_if(ok).alias("parsed"), F.count_if(~ok).alias("quarantined"))
 
 

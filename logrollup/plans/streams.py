@@ -18,13 +18,16 @@ from logrollup.functions.columns import path
 from logrollup.operators.detail import vpc_detail
 from logrollup.operators.rollup import WAF_SPEC
 from logrollup.plans import waf as waf_plans
-from logrollup.session import is_local_path, read_table, scratch_path, table_path, use_utc
+from logrollup.session import is_local_path, read_table, scratch_path, stable_path, table_path, use_utc
 from logrollup.streaming.streams import (
     Trigger, dedupe_stream, dropped_by_watermark, run_to_completion, stream_detail, stream_rollup,
 )
 
 log = logging.getLogger(__name__)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def table_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stored ``<table>.parquet`` dataset read as a stream, with the table's own schema.
@@ -45,18 +48,27 @@ def table_stream(spark: SparkSession, base: str, table: str, max_files: int | No
 
 def waf_stream_dedupe(spark: SparkSession, base: str, sink: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
-    """Each request id once in the stream; NULL ids pass through; rows without a valid time left out."""
+    """Each request id once in the stream; NULL ids pass through; rows without a valid time left out.
+
+    Unless told otherwise, a source always uses the same sink and checkpoint, so a later call reads
+    only new files and still knows the ids of earlier ones. They are kept in RocksDB, beyond memory.
+    """
     stream = waf_plans.counted(table_stream(spark, base, "waf_requests")).select(
         path("httpRequest.requestId").alias("requestId"),
         F.col("event_time"),
         F.col("webaclId"), F.col("action"), path("httpRequest.clientIp").alias("clientIp"),
     )
     out = dedupe_stream(stream, "requestId", ["requestId", "event_time", "webaclId", "action", "clientIp"])
-    run = scratch_path(spark, "waf_stream_dedupe")
+    run = stable_path(spark, "streams/waf_stream_dedupe", base)
     sink = sink or run + "/out"
     checkpoint = checkpoint or run + "/checkpoint"
     q = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    run_to_completion(q.trigger(availableNow=True).start(sink))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_to_completion(q.trigger(availableNow=True).start(sink))
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return spark.read.schema(out.schema).parquet(sink)
 
 

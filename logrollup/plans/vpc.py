@@ -263,7 +263,7 @@ def vpc_rollup_refresh(spark: SparkSession, base: str, target: str | None = None
     those days are read, through a filter on the raw epoch column that the
     Parquet scan applies, and only those days' partitions are replaced.
     """
-    target = target or stable_path(spark, "views/vpc_rollup")
+    target = target or stable_path(spark, "views/vpc_rollup", base)
     flows = read_table(spark, base, FLOWS)
     if days:
         start, end = day_bounds(*days)

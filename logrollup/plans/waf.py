@@ -272,7 +272,8 @@ def waf_by_source(spark: SparkSession, base: str, n: int = 5, weighted: bool = T
     """Top request sources by requests, or by rollup rows when ``weighted`` is false."""
     if weighted:
         return by_source(_base(spark, base), n)
-    rows = waf_rollup(_raw(spark, base)).select(
+    known = _raw(spark, base).where(path("httpSourceId").isNotNull())
+    rows = waf_rollup(known, defaults=True).select(
         F.col("`aws.waf.httpSourceId`").alias("source_id"), F.lit(1).cast("bigint").alias("w"))
     return by_source(rows, n)
 
@@ -392,7 +393,7 @@ def waf_rollup_refresh(spark: SparkSession, base: str, target: str | None = None
     With ``days`` (first and last UTC date, inclusive) only requests of those
     days are aggregated and only those days' partitions are replaced.
     """
-    target = target or stable_path(spark, "views/waf_rollup")
+    target = target or stable_path(spark, "views/waf_rollup", base)
     requests = _raw(spark, base)
     if days:
         start, end = day_bounds(*days)

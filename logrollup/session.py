@@ -8,6 +8,7 @@ tables and streaming checkpoints below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -15,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: log times are UTC and windows are epoch aligned."""
+    """Pin the session time zone: log times are UTC and windows are epoch aligned.
+
+    JSON messages may repeat a key, which Spark's variant type otherwise refuses.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def table_path(base: str, table: str) -> str:
@@ -55,9 +60,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/logrollup/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_path(spark: SparkSession, name: str) -> str:
-    """A fixed location below the shared folder, for views refreshed in place."""
-    return f"{shared_dir(spark)}/logrollup/{name}"
+def stable_path(spark: SparkSession, name: str, base: str) -> str:
+    """A fixed location below the shared folder for what is kept of the source folder ``base``."""
+    source = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/logrollup/{name}/{source}"
 
 
 def is_local_path(path: str) -> bool:

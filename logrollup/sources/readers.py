@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from logrollup.functions.columns import q
+from logrollup.functions.columns import is_json_object, q
 from logrollup.session import use_utc
 from logrollup.sources import schemas
 
@@ -67,11 +67,6 @@ def read_waf_envelopes(spark: SparkSession, path: str, *, message_field: str = "
     return _reader(spark, ddl, streaming, max_files).json(path)
 
 
-def _is_json_object(text: Column) -> Column:
-    parsed = F.try_parse_json(text)
-    return parsed.isNotNull() & F.ltrim(text).startswith("{")
-
-
 def unwrap_export(envelopes: DataFrame, message_field: str = "message",
                   schema: str = schemas.WAF) -> tuple[DataFrame, DataFrame]:
     """Split envelopes into (parsed, quarantine).
@@ -82,7 +77,7 @@ def unwrap_export(envelopes: DataFrame, message_field: str = "message",
     truncated or not a JSON object, unchanged.
     """
     msg = q(message_field)
-    ok = F.coalesce(_is_json_object(msg), F.lit(False))
+    ok = is_json_object(msg)
     parsed = envelopes.where(ok).withColumn("request", F.from_json(msg, schema))
     quarantine = envelopes.where(~ok)
     return parsed, quarantine
@@ -144,7 +139,8 @@ def from_flat(df: DataFrame, family: str) -> DataFrame:
 
     The family's nested layout is rebuilt from the dotted names; a field the
     source lacks becomes a typed NULL, so every downstream view works on
-    either shape.
+    either shape. Fields of a list's elements, such as ``ruleGroupList.ruleId``,
+    may hold one value or a list of them.
     """
     ddl, _ = schemas.FAMILIES[family]
     present = set(df.columns)
@@ -155,6 +151,15 @@ def from_flat(df: DataFrame, family: str) -> DataFrame:
         if isinstance(dtype, StructType):
             kids = [build(f"{prefix}.{f.name}", f.dataType).alias(f.name) for f in dtype.fields]
             return F.struct(*kids)
+        if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
+            named = {f.name: f"{prefix}.{f.name}" for f in dtype.elementType.fields if f"{prefix}.{f.name}" in present}
+            if named:
+                lists = [q(c) if isinstance(df.schema[c].dataType, ArrayType) else F.when(q(c).isNotNull(), F.array(q(c)))
+                         for c in named.values()]
+                zipped = F.arrays_zip(*[F.coalesce(x, F.array()).alias(n) for n, x in zip(named, lists, strict=True)])
+                return F.transform(zipped, lambda e: F.struct(*[
+                    (e.getField(f.name) if f.name in named else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in dtype.elementType.fields]))
         return F.lit(None).cast(dtype)
 
     cols = [build(f.name, f.dataType).alias(f.name) for f in StructType.fromDDL(ddl).fields]

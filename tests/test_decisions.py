@@ -25,7 +25,7 @@ def test_rule_panel_can_count_all_actions(spark, sf01):
 
 def test_unweighted_sources_count_rollup_rows(spark, sf01):
     got = {r["source_id"]: r["requests"] for r in waf.waf_by_source(spark, sf01, weighted=False).collect()}
-    rollup = waf_rollup(read_table(spark, sf01, "waf_requests"))
+    rollup = waf_rollup(read_table(spark, sf01, "waf_requests").where("httpSourceId is not null"), defaults=True)
     per_source = {r[0]: r[1] for r in rollup.groupBy("`aws.waf.httpSourceId`").count().collect() if r[0] is not None}
     top = sorted(per_source.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     assert got == dict(top)
