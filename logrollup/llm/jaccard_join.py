@@ -8,7 +8,7 @@ What passes is decided by intersecting the sorted n-grams themselves.
 
 No tile is expanded into all its pairs. First, every member is compared with the tile's least
 one. Only where the links found leave a tile in several components are members of
-different components compared, in blocks.
+different components compared, in blocks, the likeliest pairs first, until none is left open.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ TILES, MINIMA = 24, 3
 BITMAP_BITS = 2048
 #: Members of a tile that are compared at a time, and rows with two sets that a task holds at a time.
 BLOCK, PAIR_ROWS = 2048, 256
+#: Partners in other components that a member is compared with at first.
+FIRST_PAIRS = 2
 
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(1, 2**32, (TILES, MINIMA), dtype=np.uint32) | np.uint32(1)
@@ -165,26 +167,33 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return written(both.mapInArrow(_intersect(percent), "a long, b long"), "similar")
 
 
-def _across(percent: int):
-    """Candidate pairs between components of one block of a tile, by size and bitmap."""
+def _across(percent: int, most: int):
+    """The likeliest candidate pairs between components of one block of a tile, by size and bitmap.
+
+    Each member names ``most`` at a time; ``more`` tells whether it has others.
+    """
     def run(table: pa.Table) -> pa.Table:
         node, component, n = (table[c].to_numpy() for c in ("node", "component", "n"))
         left = table["left"].to_numpy()
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
         right = np.flatnonzero(~left)
-        a, b = [], []
+        a, b, more = [], [], []
         for i in np.flatnonzero(left):
             others = right[(component[right] != component[i]) & _enough(np.minimum(n[right], n[i]), n[right], n[i], percent)]
-            others = others[_enough(most_common(bits[i], n[i], bits[others], n[others]), n[i], n[others], percent)]
-            a.append(np.maximum(node[i], node[others]))
-            b.append(np.minimum(node[i], node[others]))
+            common = most_common(bits[i], n[i], bits[others], n[others])
+            chosen = np.flatnonzero(_enough(common, n[i], n[others], percent))
+            more.append(np.full(min(most, len(chosen)), len(chosen) > most))
+            if len(chosen) > most:
+                chosen = chosen[np.argpartition(-common[chosen] / (n[i] + n[others[chosen]]), most)[:most]]
+            a.append(np.maximum(node[i], node[others[chosen]]))
+            b.append(np.minimum(node[i], node[others[chosen]]))
         empty = [np.zeros(0, np.int64)]
-        return pa.table({"a": np.concatenate(a or empty), "b": np.concatenate(b or empty)})
+        return pa.table({"a": np.concatenate(a or empty), "b": np.concatenate(b or empty), "more": np.concatenate(more or [np.zeros(0, bool)])})
 
     return run
 
 
-def _open_pairs(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
     """Candidate pairs of tiles whose members aren't all in one component yet.
 
     Members outside a tile's largest component are compared with all others, in blocks of bounded size.
@@ -205,7 +214,7 @@ def _open_pairs(members: DataFrame, links: DataFrame, sets: DataFrame, percent:
             (F.col("_other") if left else of_own).alias("j"))
     dealt = blocks("lefts", "rights", True).unionByName(blocks("rights", "lefts", False))
     return (dealt.join(sets.select("node", "n", "bits"), "node").groupBy("tile", "i", "j")
-            .applyInArrow(_across(percent), "a long, b long").distinct())
+            .applyInArrow(_across(percent, most), "a long, b long, more boolean").groupBy("a", "b").agg(F.max("more").alias("more")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
@@ -239,7 +248,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     to_least = members.filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
     links = _similar(to_least, sets, percent)
-    links = links.unionByName(_similar(_open_pairs(members.select("tile", "node"), links, sets, percent), sets, percent))
+    # A few links for each member join most components; only pairs that are still open then are looked at further.
+    most, more = FIRST_PAIRS, True
+    while more:
+        pairs = written(_open_pairs(members.select("tile", "node"), links, sets, percent, most), "open-pairs")
+        links = links.unionByName(_similar(pairs.select("a", "b"), sets, percent))
+        most, more = 8 * most, not pairs.filter("more").isEmpty()
 
     placed = (nodes.select("node", F.struct("row.no_id", "row.id", "row.k1", "row.k2").alias("row"))
               .join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
