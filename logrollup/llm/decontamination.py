@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logrollup.llm.tables import source_row
+from logrollup.llm.tables import batch_rows, source_row
 from logrollup.llm.words import ALPHANUMERIC, Words, word_pieces
 from logrollup.session import read_table
 
@@ -163,6 +163,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     (at least one word in ``hit_share`` is hit); with ``rows`` also the input row as the
     struct ``document``. Repeated rows and items count once each.
     """
+    batch_rows(docs.sparkSession)
     items = benchmark.select(F.coalesce(F.col(f"`{item_col}`").cast("string"), F.lit("null")).alias("item"),
                              F.col(f"`{item_text_col}`").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrollup.llm.components import connected_components
-from logrollup.llm.tables import source_row, written
+from logrollup.llm.tables import batch_rows, source_row, written
 from logrollup.llm.words import Words, mix, word_pieces
 from logrollup.session import read_table
 
@@ -228,6 +228,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component; with ``rows`` also the input row as the struct ``document``. Repeated rows share
     their component and are kept or dropped together.
     """
+    batch_rows(docs.sparkSession)
     ident, text = F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     source = docs.select(F.xxhash64(ident, text).alias("k1"), F.xxhash64(text, F.lit(1), ident).alias("k2"),
                          ident.alias("id"), text.alias("text"))
@@ -253,7 +254,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while more:
         pairs = written(_open_pairs(members.select("tile", "node"), links, sets, percent, most), "open-pairs")
         links = links.unionByName(_similar(pairs.select("a", "b"), sets, percent))
-        most, more = 8 * most, not pairs.filter("more").isEmpty()
+        most, more = 64 * most, not pairs.filter("more").isEmpty()
 
     placed = (nodes.select("node", F.struct("row.no_id", "row.id", "row.k1", "row.k2").alias("row"))
               .join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))

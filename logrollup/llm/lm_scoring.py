@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrollup.llm.tables import fold, written
+from logrollup.llm.tables import batch_rows, fold, written
 from logrollup.llm.words import Words, mix, word_pieces
 from logrollup.session import read_table
 
@@ -243,6 +243,7 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``n_tokens``, ``n_known`` (tokens that occur in training texts), ``train_tokens``, ``base_score`` (log10 of the
     text's probability by smoothed word counts) and ``score`` (the same by the model).
     """
+    batch_rows(docs.sparkSession, 10_000)  # words are counted within each batch first, so larger ones send less
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     training = source.filter(fold(F.col("id"), FOLDS) != HELD_OUT)
     counts, vocabulary = count_words(training)

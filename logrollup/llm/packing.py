@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logrollup.llm.tables import batch_rows
 from logrollup.session import read_table
 
 MAX_TOKENS = 2048
@@ -79,6 +80,7 @@ def decompose(docs: DataFrame, tokenizer_dir: str, tokenizer: str = "byte_bpe_50
     """
     if max_tokens < 1 or max_tokens & (max_tokens - 1):
         raise ValueError("max_tokens must be a power of two")
+    batch_rows(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     end = np.asarray([end_id], "<u4").tobytes()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrollup.llm.tables import written
+from logrollup.llm.tables import batch_rows, written
 from logrollup.llm.words import Words, mix, range_hashes, word_pieces
 from logrollup.session import read_table
 
@@ -144,6 +144,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if anchor > window:
         raise ValueError("an anchor must fit in a window")
+    batch_rows(docs.sparkSession)
     ident, text = F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     # Rows are told apart by 128 bits of hash; rows with the same id and text get the same result.
     source = docs.select(F.xxhash64(ident, text).alias("k1"), F.xxhash64(text, F.lit(1), ident).alias("k2"),

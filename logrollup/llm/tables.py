@@ -19,6 +19,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def batch_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python tasks of this session so many rows at a time: documents are large, and a task holds a whole batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -54,6 +59,7 @@ def score_rows(docs: DataFrame, score, result: str, id_col: str = "doc_id", text
 
     Returns the id and ``result``, and with ``rows`` the input row as the struct ``document``.
     """
+    batch_rows(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *([source_row(docs)] if rows else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
