@@ -31,7 +31,7 @@ WINDOW = 13
 HIT_SHARE = 20
 #: Bytes of benchmark text that are looked up at a time, and of document text in one suffix array.
 BLOCK_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 
 @dataclass
@@ -49,9 +49,11 @@ class Windows:
 
 def _keys(ranks: np.ndarray, at: np.ndarray, length: np.ndarray, width: int, fill: int) -> np.ndarray:
     """``length`` ranks from each position, filled up to ``width``, as byte strings that sort like the ranks."""
-    steps = np.arange(width)
-    rows = np.where(steps < length[:, None], ranks[np.minimum(at[:, None] + steps, len(ranks) - 1)], fill)
-    return rows.astype(">u4").view(f"S{4 * width}").ravel()
+    rows = np.full((len(at), width), fill, ">u4")
+    for k in range(width):
+        inside = np.flatnonzero(length > k)
+        rows[inside, k] = ranks[at[inside] + k]
+    return rows.view(f"S{4 * width}").ravel()
 
 
 def index_items(names: list[str], texts: list[str | None], width: int) -> Windows | None:
