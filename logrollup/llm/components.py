@@ -16,15 +16,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered; each step is an aggregation and a join.
     """
     edges = written(_ordered(links), "links")
-    before = None
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = written(_ordered(_hang(both, F.col("b") > F.col("a"))), "large-star")
         edges = written(_ordered(_hang(edges, F.lit(True))), "small-star")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def join_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after some more links; only the components that these connect are worked on.
+
+    A component's least node has no row of its own in ``components``, so what the links
+    connect, least nodes and nodes without a component, is added to the rows there.
+    """
+    for end in "ab":
+        of_end = components.select(F.col("node").alias(end), F.col("component").alias("_of"))
+        links = links.join(of_end, end, "left").withColumn(end, F.coalesce("_of", end)).drop("_of")
+    merged = connected_components(links)
+    moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_now"))
+    known = components.join(moved, "component", "left").select("node", F.coalesce("_now", "component").alias("component"))
+    return written(known.unionByName(merged), "components")
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether each component is a star: what hangs on a node hangs on no other, and nothing hangs on it."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    nodes = ends.groupBy("node").agg((F.sum("hangs") + F.max("holds")).alias("roles"), F.max("hangs").alias("hangs"))
+    return nodes.filter("hangs = 1").agg(F.coalesce(F.max("roles"), F.lit(0))).first()[0] < 2
 
 
 def _ordered(links: DataFrame) -> DataFrame:

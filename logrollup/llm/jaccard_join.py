@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrollup.llm.components import connected_components
+from logrollup.llm.components import connected_components, join_components
 from logrollup.llm.tables import batch_rows, source_row, written
 from logrollup.llm.words import Words, mix, word_pieces
 from logrollup.session import read_table
@@ -193,12 +193,11 @@ def _across(percent: int, most: int):
     return run
 
 
-def _open_pairs(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
+def _open_pairs(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
     """Candidate pairs of tiles whose members aren't all in one component yet.
 
     Members outside a tile's largest component are compared with all others, in blocks of bounded size.
     """
-    components = connected_components(links)
     known = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = written(known.groupBy("tile", "component").agg(F.count("*").alias("size")), "tile-components")
     open_tiles = (sizes.groupBy("tile").agg(F.count("*").alias("parts"), F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"))
@@ -248,16 +247,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = written(texts.mapInArrow(_collect_sets(shingle), "node long, n long, bits binary, grams binary"), "sets")
 
     to_least = members.filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-    links = _similar(to_least, sets, percent)
+    components = connected_components(_similar(to_least, sets, percent))
     # A few links for each member join most components; only pairs that are still open then are looked at further.
     most, more = FIRST_PAIRS, True
     while more:
-        pairs = written(_open_pairs(members.select("tile", "node"), links, sets, percent, most), "open-pairs")
-        links = links.unionByName(_similar(pairs.select("a", "b"), sets, percent))
+        pairs = written(_open_pairs(members.select("tile", "node"), components, sets, percent, most), "open-pairs")
+        components = join_components(components, _similar(pairs.select("a", "b"), sets, percent))
         most, more = 64 * most, not pairs.filter("more").isEmpty()
 
     placed = (nodes.select("node", F.struct("row.no_id", "row.id", "row.k1", "row.k2").alias("row"))
-              .join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     groups = placed.groupBy("component").agg(F.min("row").alias("first"))
     of_node = placed.join(groups, "component").select("node", "first")
     found = described.drop("tiles").join(of_node, "node", "left").select(

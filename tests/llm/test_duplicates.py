@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from logrollup.llm.components import connected_components
+from logrollup.llm.components import connected_components, join_components
 from logrollup.llm.decontamination import benchmark_matches, match_digests
 from logrollup.llm.exact_dedup import exact_duplicates
 from logrollup.llm.jaccard_join import near_duplicates
@@ -61,6 +61,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert all(got.get(k, 0) == 0 for k in range(31)) and all(got.get(100 + k, 100) == 100 for k in range(50))
 
 
+def test_components_take_in_more_links(spark):
+    first = connected_components(spark.createDataFrame([(2, 1), (3, 2), (6, 5), (9, 8)], "a long, b long"))
+    later = spark.createDataFrame([(3, 6), (5, 0), (11, 12), (2, 3)], "a long, b long")
+    got = sorted(map(tuple, join_components(first, later).collect()))
+    assert got == [(1, 0), (2, 0), (3, 0), (5, 0), (6, 0), (9, 8), (12, 11)]
+
+
 @pytest.mark.parametrize("window, anchor", [(35, 12), (6, 3)])
 def test_repeated_passages_go_wherever_they_occur(table, texts, window, anchor):
     words = [space_words(text) for _, text in texts]
