@@ -120,6 +120,8 @@ def top_n(
         grouped = present.select(key_name, *[a.alias(name) for name, a in aggs.items()])
     else:
         grouped = present.groupBy(key_name).agg(*[a.alias(name) for name, a in aggs.items()])
+    if other is not None and not per_key:
+        grouped = materialize(grouped, "top_keys")  # read by the top list and the rest
     order = [F.col(rank_by).desc(), F.col(key_name).asc()]
     top = rank_within(grouped, [], order, n)
     if other is None:
@@ -220,24 +222,25 @@ def auto_interval(first_seconds: int, last_seconds: int) -> str:
 def series(
     df: DataFrame, time_col: str | Column, field: str | Column, n: int, interval: str, *,
     key_name: str, scope: str = "global", weight: str | Column = "w", bucket_name: str = "bucket_start",
-    value_name: str = "value",
+    value_name: str = "value", materialized: bool = True,
 ) -> DataFrame:
     """Histogram split by the top n keys.
 
     ``scope='global'`` picks the n keys over the whole range first (a bounded
     broadcast semi join) and then buckets them; ``scope='bucket'`` ranks keys
-    separately inside each bucket. ``interval='auto'`` works as in ``date_histogram``.
+    separately inside each bucket. The counts per bucket and key are written once for both steps of
+    'global', unless the input is such a small table already. ``interval='auto'`` works as in ``date_histogram``.
     """
     interval = resolve_interval(df, time_col, interval)
     keyed = df.select(
         bucket(time_col, interval).alias(bucket_name), _c(field).alias(key_name), _c(weight).alias("_w")
     ).where(F.col(key_name).isNotNull() & F.col(bucket_name).isNotNull())
+    per = keyed.groupBy(bucket_name, key_name).agg(F.sum("_w").cast("bigint").alias(value_name))
     if scope == "global":
-        top = top_n(keyed, key_name, n, key_name=key_name, aggs={"_t": F.sum("_w")})
-        picked = keyed.join(F.broadcast(top.select(key_name)), key_name, "left_semi")
-        return picked.groupBy(bucket_name, key_name).agg(F.sum("_w").cast("bigint").alias(value_name))
+        per = materialize(per, "series") if materialized else per
+        top = top_n(per, key_name, n, key_name=key_name, aggs={"_t": F.sum(value_name)})
+        return per.join(F.broadcast(top.select(key_name)), key_name, "left_semi").select(bucket_name, key_name, value_name)
     if scope == "bucket":
-        per = keyed.groupBy(bucket_name, key_name).agg(F.sum("_w").cast("bigint").alias(value_name))
         return rank_within(per, [bucket_name], [F.col(value_name).desc(), F.col(key_name).asc()], n)
     raise ValueError(f"unknown scope {scope!r}")
 
@@ -295,14 +298,15 @@ def heat_map(
     weight: str | Column = "w", value_name: str = "value",
 ) -> DataFrame:
     """Cells for the top n of ``a`` by the top n of ``b``, in long form; empty cells omitted."""
-    base = df.select(_c(a).alias(names[0]), _c(b).alias(names[1]), _c(weight).alias("_w"))
+    base = df.groupBy(_c(a).alias(names[0]), _c(b).alias(names[1])).agg(F.sum(_c(weight)).alias("_w"))
+    base = materialize(base, "heat_map")  # read by both top lists and the cells
     top_a = top_n(base, names[0], n, key_name=names[0], aggs={"_t": F.sum("_w")}).select(names[0])
     top_b = top_n(base, names[1], n, key_name=names[1], aggs={"_t": F.sum("_w")}).select(names[1])
     cells = (
         base.join(F.broadcast(top_a), names[0], "left_semi")
         .join(F.broadcast(top_b), names[1], "left_semi")
     )
-    return cells.groupBy(*names).agg(F.sum("_w").cast("bigint").alias(value_name))
+    return cells.select(*names, F.col("_w").cast("bigint").alias(value_name))
 
 
 def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None,
@@ -314,7 +318,7 @@ def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None,
     return ranked.select(position, *cols)
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute an intermediate result once and cut its lineage.
 
     The rows are written as a Parquet table below the cluster's shared
@@ -324,8 +328,8 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """
     spark = df.sparkSession
     target = scratch_path(spark, f"tables/{name}")
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def shared_grouping(df: DataFrame, sets: dict[str, list[str]], aggs: dict[str, Column],
@@ -351,5 +355,5 @@ def shared_grouping(df: DataFrame, sets: dict[str, list[str]], aggs: dict[str, C
     grouped = df.groupingSets([[F.col(c) for c in keys] for keys in sets.values()], *names).agg(
         *[a.alias(n) for n, a in aggs.items()], F.grouping_id().alias("_gid"))
     if materialized:
-        grouped = materialize(grouped, "grouping_sets")
+        grouped = materialize(grouped, "grouping_sets", ("_gid",))
     return {name: grouped.where(F.col("_gid") == F.lit(i)).drop("_gid") for name, i in ids.items()}

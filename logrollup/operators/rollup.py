@@ -283,6 +283,21 @@ def rollup(
     return aggregate(projected, spec, grain=grain, unit=unit)
 
 
+#: Outer struct levels that short column names leave out.
+OUTER_LEVELS = ("httpRequest.", "userIdentity.sessionContext.")
+
+
+def short_names(rolled: DataFrame, spec: FamilySpec) -> DataFrame:
+    """A rollup under plain column names, such as ``clientIp`` for ``aws.waf.httpRequest.clientIp``."""
+    def short(name: str) -> str:
+        name = name.removeprefix(spec.prefix)
+        for level in OUTER_LEVELS:
+            name = name.removeprefix(level)
+        return name.replace(".", "_")
+
+    return rolled.toDF(*[short(c) for c in rolled.columns])
+
+
 def vpc_rollup(
     df: DataFrame,
     *,

@@ -20,9 +20,9 @@ from logrollup.operators import aggregates as Q
 from logrollup.operators.detail import cloudtrail_detail
 from logrollup.operators.filters import apply_controls, time_range
 from logrollup.operators.flatten import flatten, flatten_dotted
-from logrollup.operators.rollup import cloudtrail_rollup
+from logrollup.operators.rollup import CLOUDTRAIL_SPEC, cloudtrail_rollup, short_names
 from logrollup.session import read_table, stable_path
-from logrollup.sources.views import day_bounds, refresh_view
+from logrollup.sources.views import day_bounds, refresh_view, stored_view
 
 EVENTS = "trail_events"
 COMPACT = "trail_compact"
@@ -259,7 +259,12 @@ def cloudtrail_rollup_refresh(spark: SparkSession, base: str, target: str | None
         events = events.where((t >= F.lit(start)) & (t < F.lit(end)))
     view = cloudtrail_rollup(events, defaults=True)
     refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
-    return spark.read.parquet(target).drop("dt")
+    return stored_view(spark, target, view.schema).drop("dt")
+
+
+def cloudtrail_null_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute audit rollup by identity and API that keeps NULL keys."""
+    return short_names(cloudtrail_rollup(read_table(spark, base, EVENTS)), CLOUDTRAIL_SPEC)
 
 
 def cloudtrail_wide_detail(spark: SparkSession, base: str) -> DataFrame:

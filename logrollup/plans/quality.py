@@ -199,7 +199,9 @@ def waf_late_rows(spark: SparkSession, base: str, delay_seconds: int = 60) -> Da
     running-maximum computation read that instead of parsing JSON twice.
     """
     arrivals = Q.materialize(export_arrivals(read_table(spark, base, "waf_envelopes")), "export_arrivals")
-    return late_requests(arrivals, delay_seconds=delay_seconds)
+    late = Q.materialize(late_requests(arrivals, delay_seconds=delay_seconds), "late_requests")
+    log.info("request export: %d requests dropped as late", late.count())
+    return late
 
 
 # DuckDB statements over the raw tables that state what the jobs return.

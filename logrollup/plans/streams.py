@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import logging
 import os
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrollup.functions.columns import path
 from logrollup.operators.detail import vpc_detail
-from logrollup.operators.rollup import WAF_SPEC
+from logrollup.operators.rollup import CLOUDTRAIL_SPEC, VPC_SPEC, WAF_SPEC, FamilySpec, rollup, short_names
 from logrollup.plans import waf as waf_plans
 from logrollup.session import is_local_path, read_table, scratch_path, stable_path, table_path, use_utc
 from logrollup.streaming.streams import (
-    Trigger, dedupe_stream, dropped_by_watermark, run_to_completion, stream_detail, stream_rollup,
+    Trigger, dedupe_stream, late_rows, run_to_completion, stream_detail, stream_rollup,
 )
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,20 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+LATE = "run_at timestamp, late_rows bigint"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, which isn't bound by an executor's memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def table_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stored ``<table>.parquet`` dataset read as a stream, with the table's own schema.
 
@@ -63,26 +79,47 @@ def waf_stream_dedupe(spark: SparkSession, base: str, sink: str | None = None,
     sink = sink or run + "/out"
     checkpoint = checkpoint or run + "/checkpoint"
     q = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with rocksdb_state(spark):
         run_to_completion(q.trigger(availableNow=True).start(sink))
-    finally:
-        spark.conf.set(STATE_STORE, before)
     return spark.read.schema(out.schema).parquet(sink)
 
 
-def waf_stream_rollup(spark: SparkSession, base: str, sink: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
+def closed_windows(spark: SparkSession, base: str, table: str, spec: FamilySpec, name: str, *,
+                   defaults: bool = False, unit: str = "bytes") -> DataFrame:
+    """Bring the streamed rollup of a table up to date and read it: closed windows only, each written once.
+
+    A source always uses the same sink and checkpoint, so a later call reads only new files. Each run adds
+    the number of rows that it dropped as late to the table ``late`` beside the sink, and logs it.
+    """
+    run = stable_path(spark, f"streams/{name}", base)
+    sink, late = run + "/out", run + "/late"
+    with rocksdb_state(spark):
+        run_to_completion(stream_rollup(
+            table_stream(spark, base, table), spec, sink, run + "/checkpoint", trigger=Trigger(available_now=True),
+            defaults=defaults, unit=unit))
+    rows = read_table(spark, base, table)
+    stored = spark.read.schema(rollup(rows, spec, defaults=defaults, unit=unit).schema).parquet(sink)
+    spark.createDataFrame([], LATE).write.mode("append").parquet(late)
+    before = spark.read.schema(LATE).parquet(late).agg(F.sum("late_rows")).first()[0] or 0
+    dropped = late_rows(rows, stored, spec) - before
+    spark.createDataFrame([(datetime.now(timezone.utc), dropped)], LATE).write.mode("append").parquet(late)
+    log.info("%s: %d rows dropped as late this run", name, dropped)
+    return stored
+
+
+def waf_stream_rollup(spark: SparkSession, base: str) -> DataFrame:
     """The defaulted request rollup kept by a stream: closed windows only, late rows dropped."""
-    stream = table_stream(spark, base, "waf_requests")
-    run = scratch_path(spark, "waf_stream_rollup")
-    sink = sink or run + "/out"
-    checkpoint = checkpoint or run + "/checkpoint"
-    q = stream_rollup(stream, WAF_SPEC, sink, checkpoint, trigger=Trigger(available_now=True))
-    run_to_completion(q)
-    log.info("request stream rollup: %d rows dropped as late this run", dropped_by_watermark(q))
-    return spark.read.parquet(sink)
+    return closed_windows(spark, base, "waf_requests", WAF_SPEC, "waf_stream_rollup", defaults=True)
+
+
+def vpc_stream_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """The flow rollup in MiB kept by a stream, with NULL keys kept: closed windows only, late rows dropped."""
+    return short_names(closed_windows(spark, base, "flow_logs", VPC_SPEC, "vpc_stream_rollup", unit="mib"), VPC_SPEC)
+
+
+def cloudtrail_stream_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """The audit rollup kept by a stream, with NULL keys kept: closed windows only, late rows dropped."""
+    return short_names(closed_windows(spark, base, "trail_events", CLOUDTRAIL_SPEC, "cloudtrail_stream_rollup"), CLOUDTRAIL_SPEC)
 
 
 def vpc_stream_detail(spark: SparkSession, base: str, sink: str | None = None,

@@ -26,7 +26,7 @@ from logrollup.operators.filters import apply_controls, since, time_range
 from logrollup.operators.rollup import TIME, VPC_SPEC, project, vpc_rollup
 from logrollup.session import read_table, stable_path
 from logrollup.sources.readers import EXTENDED_RENAMES
-from logrollup.sources.views import day_bounds, refresh_view
+from logrollup.sources.views import day_bounds, refresh_view, stored_view
 
 FLOWS = "flow_logs"
 MEASURES = {"bytes": "total_bytes", "flows": "flows", "packets": "total_packets"}
@@ -46,8 +46,14 @@ def base_view(flows: DataFrame) -> DataFrame:
     )
 
 
-def _view(spark: SparkSession, base: str) -> DataFrame:
-    return base_view(read_table(spark, base, FLOWS))
+def _view(spark: SparkSession, base: str, gte=None, lte=None) -> DataFrame:
+    """The panel view; of a time range on window starts, the scan reads only rows that can lie in it."""
+    flows = read_table(spark, base, FLOWS)
+    if gte is not None:
+        flows = flows.where(F.col("start") >= F.unix_seconds(F.lit(gte).cast("timestamp")))
+    if lte is not None:
+        flows = flows.where(F.col("start") < F.unix_seconds(F.lit(lte).cast("timestamp")) + 300)
+    return base_view(flows)
 
 
 def rollup_as_view(stored: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def rollup_as_view(stored: DataFrame) -> DataFrame:
             "w": p + "total_count", "bytes": p + "total_bytes", "packets": p + "total_packets"}
     present = set(stored.columns)
     return stored.select(*[
-        (F.col(f"`{src}`") if src in present else F.lit(None)).alias(name) for name, src in cols.items()
+        (F.col(f"`{src}`") if src in present else F.lit(None).cast("int")).alias(name) for name, src in cols.items()
     ])
 
 
@@ -197,7 +203,7 @@ def dashboard(view: DataFrame, *, gte=None, lte=None, source=None, destination=N
 
 def vpc_total_flows(spark: SparkSession, base: str, gte=None, lte=None) -> DataFrame:
     """Headline figure: flow records with a start time."""
-    return total_flows(time_range(_view(spark, base), "start_time", gte, lte))
+    return total_flows(time_range(_view(spark, base, gte, lte), "start_time", gte, lte))
 
 
 def vpc_flows_by_action(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
@@ -245,9 +251,9 @@ def vpc_controls(spark: SparkSession, base: str, n: int = 5, prefix: str | None
     return controls(_view(spark, base), n, prefix)
 
 
-def vpc_dashboard(spark: SparkSession, base: str, **params) -> DataFrame:
+def vpc_dashboard(spark: SparkSession, base: str, gte=None, lte=None, **params) -> DataFrame:
     """All flow panels under one filter, in long form (panel, item, value)."""
-    return dashboard(_view(spark, base), **params)
+    return dashboard(_view(spark, base, gte, lte), gte=gte, lte=lte, **params)
 
 
 def vpc_rollup_view(spark: SparkSession, base: str) -> DataFrame:
@@ -270,7 +276,7 @@ def vpc_rollup_refresh(spark: SparkSession, base: str, target: str | None = None
         flows = since(flows, "start", start, end - 1)
     view = vpc_rollup(flows, defaults=True, unit="bytes")
     refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
-    return spark.read.parquet(target).drop("dt")
+    return stored_view(spark, target, view.schema).drop("dt")
 
 
 def vpc_minute_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -20,9 +20,10 @@ from logrollup.functions.columns import check_interval, epoch_millis_text, heade
 from logrollup.operators import aggregates as Q
 from logrollup.operators.detail import waf_detail
 from logrollup.operators.filters import apply_controls, dedupe, time_range
-from logrollup.operators.rollup import waf_rollup
+from logrollup.operators.rollup import WAF_SPEC, short_names, waf_rollup
 from logrollup.session import read_table, stable_path
-from logrollup.sources.views import day_bounds, refresh_view
+from logrollup.sources.readers import from_flat
+from logrollup.sources.views import day_bounds, refresh_view, stored_view
 
 REQUESTS = "waf_requests"
 COUNTRIES = "country_codes"
@@ -206,7 +207,7 @@ def dashboard(view: DataFrame, countries: DataFrame, *, gte=None, lte=None, acl=
         return df.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).cast("bigint").alias("requests"))
 
     history = Q.series(sets["history"], "bucket", "action", 5, interval, key_name="action",
-                       scope=history_scope, value_name="requests")
+                       scope=history_scope, value_name="requests", materialized=False)
     parts = [
         long("total", total_requests(sets["history"]), F.lit(""), "total_requests"),
         long("by_action", requests_by_action(sets["history"]), F.col("action")),
@@ -401,7 +402,17 @@ def waf_rollup_refresh(spark: SparkSession, base: str, target: str | None = None
         requests = requests.where((t >= F.lit(start)) & (t < F.lit(end)))
     view = waf_rollup(requests, defaults=True)
     refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
-    return spark.read.parquet(target).drop("dt")
+    return stored_view(spark, target, view.schema).drop("dt")
+
+
+def waf_null_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute request rollup that keeps NULL keys and the list of rule ids."""
+    return short_names(waf_rollup(_raw(spark, base)), WAF_SPEC)
+
+
+def dotted_rollup(flat: DataFrame) -> DataFrame:
+    """The defaulted request rollup of a source whose columns are named ``httpRequest.uri`` and so on."""
+    return short_names(waf_rollup(from_flat(flat, "waf"), defaults=True), WAF_SPEC)
 
 
 def waf_distinct_rollup(spark: SparkSession, base: str) -> DataFrame:

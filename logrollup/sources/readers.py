@@ -7,6 +7,9 @@ picks up new files as they arrive. No reader infers a schema.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -140,7 +143,7 @@ def from_flat(df: DataFrame, family: str) -> DataFrame:
     The family's nested layout is rebuilt from the dotted names; a field the
     source lacks becomes a typed NULL, so every downstream view works on
     either shape. Fields of a list's elements, such as ``ruleGroupList.ruleId``,
-    may hold one value or a list of them.
+    may hold one value or a list of them; where all of them are NULL, so is the list.
     """
     ddl, _ = schemas.FAMILIES[family]
     present = set(df.columns)
@@ -157,9 +160,10 @@ def from_flat(df: DataFrame, family: str) -> DataFrame:
                 lists = [q(c) if isinstance(df.schema[c].dataType, ArrayType) else F.when(q(c).isNotNull(), F.array(q(c)))
                          for c in named.values()]
                 zipped = F.arrays_zip(*[F.coalesce(x, F.array()).alias(n) for n, x in zip(named, lists, strict=True)])
-                return F.transform(zipped, lambda e: F.struct(*[
+                elements = F.transform(zipped, lambda e: F.struct(*[
                     (e.getField(f.name) if f.name in named else F.lit(None)).cast(f.dataType).alias(f.name)
                     for f in dtype.elementType.fields]))
+                return F.when(reduce(or_, [x.isNotNull() for x in lists]), elements)
         return F.lit(None).cast(dtype)
 
     cols = [build(f.name, f.dataType).alias(f.name) for f in StructType.fromDDL(ddl).fields]

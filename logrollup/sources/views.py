@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from logrollup.functions.columns import q
 
@@ -46,6 +47,11 @@ def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "over
     writer.parquet(target)
 
 
+def stored_view(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """A stored view with its date ``dt``; a view without rows has no files, but still these columns."""
+    return spark.read.schema(StructType([*schema.fields, StructField("dt", DateType())])).parquet(target)
+
+
 def day_bounds(first_day: str, last_day: str) -> tuple[int, int]:
     """Epoch seconds of the start of ``first_day`` and of the day after ``last_day`` (UTC)."""
     start = datetime.datetime.fromisoformat(first_day).replace(tzinfo=datetime.timezone.utc)

@@ -4,7 +4,7 @@
 * ``stream_rollup`` is the stateful tumbling rollup: each window is written
   once, in append mode, when event time passes its end plus the watermark
   delay. Rows for a window that has already closed are dropped by the
-  watermark; the query's progress reports how many.
+  watermark; ``late_rows`` tells how many.
 * ``stream_dedupe`` processes each keyed event once, holding the keys seen
   in state so a copy arriving in a later micro-batch is dropped as well.
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logrollup.functions.columns import q
 from logrollup.operators.detail import cloudtrail_detail, vpc_detail, waf_detail
 from logrollup.operators.rollup import SPECS, TIME, FamilySpec, aggregate, project, rollup
 from logrollup.sources.readers import (
@@ -76,13 +77,17 @@ def stream_rollup(stream: DataFrame, spec: FamilySpec, sink: str, checkpoint: st
     return _start(df, sink, checkpoint, trigger, "append", name)
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's watermark dropped as late, summed over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.stateOperators or []:
-            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
-    return total
+def late_rows(raw: DataFrame, stored: DataFrame, spec: FamilySpec, *, grain: str = "5 minutes",
+              watermark: str = "1 minute") -> int:
+    """Raw rows of closed windows that the stream's stored rollup lacks, because they came too late.
+
+    The stream's own progress counts rows after they were partly aggregated, and keeps recent batches only.
+    """
+    times = raw.select(spec.event_time().alias(TIME)).where(F.col(TIME).isNotNull())
+    mark = times.agg(F.max(TIME) - F.expr(f"interval {watermark}")).first()[0]
+    closed = times.where(F.window(TIME, grain).end <= F.lit(mark)).count()
+    count = next(m.name for m in spec.measures if m.kind == "count")
+    return closed - (stored.agg(F.sum(q(spec.prefix + count))).first()[0] or 0)
 
 
 def dedupe_stream(stream: DataFrame, key: str, columns: list[str]) -> DataFrame:

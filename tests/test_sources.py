@@ -99,6 +99,24 @@ def test_from_flat_rebuilds_nested_layout(spark):
     assert nested.schema["httpRequest"].dataType.simpleString().startswith("struct<clientIp:string")
 
 
+def test_dotted_rollup_equals_the_nested_one(spark, odd):
+    from logrollup.functions.columns import path
+    from logrollup.operators.rollup import WAF_SPEC, short_names, waf_rollup
+    from logrollup.plans.waf import dotted_rollup
+
+    requests = read_table(spark, odd, "waf_requests")
+    fields = ["timestamp", "webaclId", "action", "httpRequest.clientIp", "httpRequest.country", "httpRequest.uri",
+              "httpRequest.httpMethod", "httpSourceId", "terminatingRuleId", "terminatingRuleType", "ruleGroupList.ruleId"]
+    flat = requests.select(*[path(f).alias(f) for f in fields])
+    assert multiset(dotted_rollup(flat)) == multiset(short_names(waf_rollup(requests, defaults=True), WAF_SPEC))
+
+
+def test_dotted_list_fields_tell_missing_from_empty_lists(spark):
+    flat = spark.createDataFrame([(0, ["a", None]), (1, []), (2, None)], "formatVersion int, `ruleGroupList.ruleId` array<string>")
+    lists = {r.formatVersion: r.ruleGroupList for r in from_flat(flat, "waf").collect()}
+    assert [e.ruleId for e in lists[0]] == ["a", None] and lists[1] == [] and lists[2] is None
+
+
 def test_dotted_flatten_numbers_list_positions(spark):
     df = spark.createDataFrame([([("arn:1", "111", "T"), ("arn:2", "222", "T")],), ([],)],
                                "resources array<struct<ARN:string,accountId:string,type:string>>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logrollup.operators.rollup import VPC_SPEC, vpc_rollup
 from logrollup.sources import schemas
 from logrollup.sources.readers import read_vpc
-from logrollup.streaming.streams import Trigger, dedupe_stream, dropped_by_watermark, stream_rollup
+from logrollup.streaming.streams import Trigger, dedupe_stream, late_rows, stream_rollup
 
 T0 = 1772409600  # 2026-03-02 00:00:00 UTC
 
@@ -36,16 +36,36 @@ def test_stream_writes_closed_windows_once_and_drops_late_rows(spark, scratch):
     # First batch: events up to 00:10:30, so the watermark reaches 00:09:30.
     write_lines(src, "a.txt", [T0 + 10, T0 + 200, T0 + 310, T0 + 630])
     run(spark, src, sink, ckpt)
-    # Second run on the same checkpoint: a late row for 00:00, and a row that closes 00:05.
-    write_lines(src, "b.txt", [T0 + 20, T0 + 1000])
-    q = run(spark, src, sink, ckpt)
+    assert late_rows(read_vpc(spark, src), spark.read.parquet(sink), VPC_SPEC) == 0
+    # Second run on the same checkpoint: five late rows for 00:00, and a row that closes 00:05.
+    write_lines(src, "b.txt", [T0 + 20 + i for i in range(5)] + [T0 + 1000])
+    run(spark, src, sink, ckpt)
     out = spark.read.parquet(sink)
     windows = sorted((r["start_time"], r["n"]) for r in out.groupBy("start_time").agg(
         F.sum("`aws.vpc.total_count`").alias("n")).collect())
     assert windows[0] == (dt.datetime(2026, 3, 2, 0, 0), 2)
     assert windows[1] == (dt.datetime(2026, 3, 2, 0, 5), 1)
     assert all(w < dt.datetime(2026, 3, 2, 0, 15) for w, _ in windows)
-    assert dropped_by_watermark(q) >= 1
+    assert late_rows(read_vpc(spark, src), out, VPC_SPEC) == 5
+
+
+def test_streamed_table_rollup_keeps_null_keys_and_counts_late_rows_of_each_run(spark, sf01, scratch):
+    from logrollup.plans.streams import vpc_stream_rollup
+    from logrollup.session import read_table, stable_path
+
+    flows = read_table(spark, sf01, "flow_logs").where(f"start >= {T0}")
+    base = scratch + "/tables"
+    flows.write.parquet(base + "/flow_logs.parquet")
+    first = sorted(map(repr, vpc_stream_rollup(spark, base).collect()))
+    latest = flows.agg(F.max("start")).first()[0]
+    batch = vpc_rollup(flows).where(F.unix_seconds("start_time") + 300 <= latest - 60)
+    assert [r.split("(", 1)[1].split("=", 1)[1] for r in first] == sorted(
+        repr(r).split("(", 1)[1].split("=", 1)[1] for r in batch.toDF(*vpc_stream_rollup(spark, base).columns).collect())
+    # Late copies of an early window change nothing but the count of the run that drops them.
+    flows.where(f"start < {T0 + 300}").limit(7).write.mode("append").parquet(base + "/flow_logs.parquet")
+    assert sorted(map(repr, vpc_stream_rollup(spark, base).collect())) == first
+    late = spark.read.parquet(stable_path(spark, "streams/vpc_stream_rollup", base) + "/late").orderBy("run_at")
+    assert [r.late_rows for r in late.collect()] == [0, 0, 7]
 
 
 def test_stream_equals_batch_on_closed_windows(spark, scratch):
