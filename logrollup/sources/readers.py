@@ -143,7 +143,7 @@ def from_flat(df: DataFrame, family: str) -> DataFrame:
     The family's nested layout is rebuilt from the dotted names; a field the
     source lacks becomes a typed NULL, so every downstream view works on
     either shape. Fields of a list's elements, such as ``ruleGroupList.ruleId``,
-    may hold one value or a list of them; where all of them are NULL, so is the list.
+    may hold one value or a list of them. A NULL list stays NULL; a single value that is NULL gives an empty list.
     """
     ddl, _ = schemas.FAMILIES[family]
     present = set(df.columns)
@@ -157,7 +157,7 @@ def from_flat(df: DataFrame, family: str) -> DataFrame:
         if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
             named = {f.name: f"{prefix}.{f.name}" for f in dtype.elementType.fields if f"{prefix}.{f.name}" in present}
             if named:
-                lists = [q(c) if isinstance(df.schema[c].dataType, ArrayType) else F.when(q(c).isNotNull(), F.array(q(c)))
+                lists = [q(c) if isinstance(df.schema[c].dataType, ArrayType) else F.array_compact(F.array(q(c)))
                          for c in named.values()]
                 zipped = F.arrays_zip(*[F.coalesce(x, F.array()).alias(n) for n, x in zip(named, lists, strict=True)])
                 elements = F.transform(zipped, lambda e: F.struct(*[
