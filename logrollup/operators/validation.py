@@ -91,22 +91,25 @@ def reconcile(raw_times: DataFrame, view: DataFrame, *, raw_time: str, view_time
     return joined.withColumn("status", status)
 
 
-def rollup_reduction(rollup: DataFrame, dims: list[str], weight: str) -> DataFrame:
+def rollup_reduction(rollup: DataFrame, dims: dict[str, object], weight: str, time_col: str = "start_time") -> DataFrame:
     """Raw rows, rollup rows and distinct values per key, from the rollup alone.
 
     Every raw row falls in exactly one rollup row, so the raw count is the
     summed weight and each key's distinct values can be counted on the much
-    smaller rollup. NULL counts as one value.
+    smaller rollup. NULL counts as one value. ``dims`` maps each key to the default that replaces NULL in
+    the stored rollup, whose rows are counted: there a missing key and its default share a row.
     """
     def distinct_with_null(c: Column) -> Column:
         return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
 
-    aggs = [F.sum(F.col(f"`{weight}`")).cast("bigint").alias("raw_rows"), F.count(F.lit(1)).alias("rollup_rows")]
+    stored_key = [F.coalesce(F.col(f"`{d}`").cast("string"), F.lit(default)) for d, default in dims.items()]
+    aggs = [F.sum(F.col(f"`{weight}`")).cast("bigint").alias("raw_rows"),
+            F.count_distinct(time_col, *stored_key).alias("rollup_rows"),
+            F.count(F.lit(1)).alias(f"c{len(dims)}__distinct_values")]
     aggs += [distinct_with_null(F.col(f"`{d}`")).cast("bigint").alias(f"c{i}__distinct_values")
              for i, d in enumerate(dims)]
     one = rollup.agg(*aggs)
-    one = one.withColumn(f"c{len(dims)}__distinct_values", F.col("rollup_rows"))
-    out = _unpivot(one, dims + ["*"], ["distinct_values"], "dimension", ("raw_rows", "rollup_rows"))
+    out = _unpivot(one, [*dims, "*"], ["distinct_values"], "dimension", ("raw_rows", "rollup_rows"))
     return out.select(
         "dimension", "distinct_values", "raw_rows", F.col("rollup_rows").cast("bigint").alias("rollup_rows"),
         F.try_divide(F.col("raw_rows").cast("double"), F.col("rollup_rows")).alias("reduction"),

@@ -56,12 +56,11 @@ def trail_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vpc_rollup_reduction(spark: SparkSession, base: str) -> DataFrame:
-    """Raw rows, rollup rows and key cardinalities of the five-minute flow rollup (NULL is one value)."""
+    """Raw rows, stored rollup rows and key cardinalities of the five-minute flow rollup (NULL is one value)."""
     rollup = vpc_rollup(read_table(spark, base, "flow_logs"), unit="bytes")
-    dims = ["action", "srcaddr", "dstaddr", "protocol"]
-    out = rollup_reduction(rollup, [VPC_SPEC.prefix + d for d in dims], VPC_SPEC.prefix + "total_count")
-    names = F.create_map(*[x for d in dims for x in (F.lit(VPC_SPEC.prefix + d), F.lit(d))])
-    return out.withColumn("dimension", F.coalesce(names[F.col("dimension")], F.col("dimension")))
+    dims = {VPC_SPEC.prefix + k.name: k.default for k in VPC_SPEC.keys}
+    out = rollup_reduction(rollup, dims, VPC_SPEC.prefix + "total_count")
+    return out.withColumn("dimension", F.replace("dimension", F.lit(VPC_SPEC.prefix), F.lit("")))
 
 
 def waf_field_coverage(spark: SparkSession, base: str, message_field: str = "message") -> DataFrame:
@@ -222,13 +221,15 @@ VPC_ROLLUP_REDUCTION_SQL = """
 WITH r AS (
   SELECT start // 300 AS w, action, srcAddr, dstAddr, protocol, count(*) AS n
   FROM flow_logs WHERE start IS NOT NULL GROUP BY ALL),
-t AS (SELECT sum(n)::BIGINT AS raw_rows, count(*)::BIGINT AS rollup_rows FROM r),
+s AS (SELECT DISTINCT w, coalesce(action, 'UNKNOWN_ACTION'), coalesce(srcAddr, '0.0.0.0'), coalesce(dstAddr, '0.0.0.0'),
+      coalesce(protocol::VARCHAR, 'UNKNOWN_PROTOCOL') FROM r),
+t AS (SELECT sum(n)::BIGINT AS raw_rows, (SELECT count(*) FROM s)::BIGINT AS rollup_rows FROM r),
 d AS (
   SELECT 'action' AS dimension, count(DISTINCT action) + max(CASE WHEN action IS NULL THEN 1 ELSE 0 END) AS v FROM r
   UNION ALL SELECT 'srcaddr', count(DISTINCT srcAddr) + max(CASE WHEN srcAddr IS NULL THEN 1 ELSE 0 END) FROM r
   UNION ALL SELECT 'dstaddr', count(DISTINCT dstAddr) + max(CASE WHEN dstAddr IS NULL THEN 1 ELSE 0 END) FROM r
   UNION ALL SELECT 'protocol', count(DISTINCT protocol) + max(CASE WHEN protocol IS NULL THEN 1 ELSE 0 END) FROM r
-  UNION ALL SELECT '*', (SELECT rollup_rows FROM t))
+  UNION ALL SELECT '*', count(*) FROM r)
 SELECT dimension, v::BIGINT AS distinct_values, raw_rows, rollup_rows, raw_rows::DOUBLE / rollup_rows AS reduction
 FROM d, t
 """

@@ -131,6 +131,15 @@ def test_trail_profile_counts_leaves_under_null_structs(spark, sf01):
     assert "userIdentity.sessionContext.webIdFederationData" in got
 
 
+def test_rollup_reduction_counts_the_stored_rows(spark, scratch):
+    flows = "start bigint, action string, srcAddr string, dstAddr string, protocol bigint, bytes bigint, packets bigint"
+    rows = [(60, "ACCEPT", source, "10.0.0.2", 6, 1, 1) for source in (None, "0.0.0.0", "10.0.0.1")]
+    spark.createDataFrame(rows, flows).write.parquet(scratch + "/flow_logs.parquet")
+    got = {r.dimension: r for r in quality.vpc_rollup_reduction(spark, scratch).collect()}
+    assert {r.rollup_rows for r in got.values()} == {2}
+    assert got["srcaddr"].distinct_values == got["*"].distinct_values == 3
+
+
 def test_rollup_reduction_is_consistent(spark, sf01):
     got = {r["dimension"]: r for r in quality.vpc_rollup_reduction(spark, sf01).collect()}
     flows = read_table(spark, sf01, "flow_logs").where(F.col("start").isNotNull())
