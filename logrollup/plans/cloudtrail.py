@@ -418,5 +418,6 @@ FROM counted GROUP BY ALL"""
 
 
 CLOUDTRAIL_ROLLUP_REFRESH_SQL = _rollup_sql(_ROLLUP_KEYS, True)
+CLOUDTRAIL_NULL_ROLLUP_SQL = _rollup_sql(_ROLLUP_KEYS, False)  # under prefixed names
 CLOUDTRAIL_COMPACT_ROLLUP_SQL = _rollup_sql(
     [k for k in _ROLLUP_KEYS if k[0] in ("userIdentity.type", "eventSource", "eventName", "eventCategory")], False)

@@ -577,4 +577,5 @@ FROM r GROUP BY ALL"""
 
 
 WAF_ROLLUP_REFRESH_SQL = _rollup_sql(defaults=True, distinct=False)
+WAF_NULL_ROLLUP_SQL = _rollup_sql(defaults=False, distinct=False)  # under prefixed names
 WAF_DISTINCT_ROLLUP_SQL = _rollup_sql(defaults=False, distinct=True)

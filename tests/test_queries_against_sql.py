@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from logrollup.plans import cloudtrail, firewall, quality, vpc, waf
+from logrollup.plans import addresses, cloudtrail, firewall, quality, vpc, waf
 
 CASES = [
     (vpc, "vpc_top_talkers"), (vpc, "vpc_top_destinations"), (vpc, "vpc_total_flows"),
@@ -33,6 +33,8 @@ CASES = [
     (vpc, "vpc_port_rollup"), (vpc, "vpc_mib_rollup"), (cloudtrail, "cloudtrail_rollup_refresh"),
     (cloudtrail, "cloudtrail_compact_rollup"), (waf, "waf_rollup_refresh"), (waf, "waf_distinct_rollup"),
     (vpc, "vpc_flow_detail"), (vpc, "vpc_extended_detail"), (quality, "waf_export_counts"),
+    (waf, "waf_null_rollup"), (cloudtrail, "cloudtrail_null_rollup"), (addresses, "address_activity"),
+    (firewall, "firewall_alert_traffic"),
 ]
 
 
