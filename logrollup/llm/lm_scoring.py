@@ -2,8 +2,8 @@
 
 The model predicts each word's class from the classes of the words before it: position weights
 and class vectors give a context vector, whose products with all output vectors are normalised.
-It is trained in numpy with noise-contrastive estimation, on every partition of a share of
-the documents at once, and the partitions' parameters are averaged between passes. The most frequent
+It is trained in numpy with noise-contrastive estimation, on every partition of the
+documents at once, and the partitions' parameters are averaged between passes. The most frequent
 words and the end of text are classes of their own; the others fall into classes by their ending, within
 which their counts over all training documents decide.
 
@@ -34,8 +34,8 @@ END = 0
 CONTEXT, WIDTH = 4, 24
 #: Words whose counts each task holds.
 FREQUENT = 200_000
-#: One in how many training documents trains the network, passes over them, and documents' words in one step.
-TRAINING_SHARE, PASSES, STEP = 10, 2, 256
+#: Passes over the training documents, and documents' words in one step.
+PASSES, STEP = 2, 256
 NOISE, RATE = 32, 0.15
 
 
@@ -151,24 +151,32 @@ class Network:
         return out
 
 
+def class_sums(classes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each class."""
+    cells = (classes[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+    return np.bincount(cells, vectors.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH).astype(np.float32)
+
+
 def train(network: Network, share: np.ndarray, context: np.ndarray, targets: np.ndarray, sums: list[np.ndarray],
           rng: np.random.Generator) -> None:
     """Improve the network in place by telling each target from random classes; ``sums`` are squared gradients so far."""
-    one_hot, noise_log = np.eye(CLASSES, dtype=np.float32), np.log(NOISE * share).astype(np.float32)
+    noise_log, steps = np.log(NOISE * share).astype(np.float32), np.cumsum(share)
     for at in range(0, len(targets), STEP):
         before, target = context[at : at + STEP], targets[at : at + STEP]
-        noise = rng.choice(CLASSES, NOISE, p=share)
-        known = network.inputs[before]
-        vectors = (known * network.positions).sum(axis=1)
-        real = (vectors * network.outputs[target]).sum(axis=1) + network.biases[target] - noise_log[target]
-        false = vectors @ network.outputs[noise].T + network.biases[noise] - noise_log[noise]
+        noise = (steps / steps[-1]).searchsorted(rng.random(NOISE), "right")
+        known, wanted, other = network.inputs.take(before, 0), network.outputs.take(target, 0), network.outputs.take(noise, 0)
+        offsets = network.biases - noise_log
+        vectors = np.einsum("nkw,kw->nw", known, network.positions)
+        real = np.einsum("nw,nw->n", vectors, wanted) + offsets[target]
+        false = vectors @ other.T + offsets[noise]
         pull = 1 / (1 + np.exp(np.clip(real, -30, 30)))
         push = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        back = pull[:, None] * network.outputs[target] + push @ network.outputs[noise]
-        hot, hot_noise = one_hot[target], one_hot[noise]
+        back = pull[:, None] * wanted + push @ other
         gradients = [
-            one_hot[before.ravel()].T @ (back[:, None] * network.positions).reshape(-1, WIDTH), (back[:, None] * known).sum(axis=0),
-            hot.T @ (pull[:, None] * vectors) + hot_noise.T @ (push.T @ vectors), hot.T @ pull + hot_noise.T @ push.sum(axis=0),
+            class_sums(before.ravel(), np.einsum("nw,kw->nkw", back, network.positions).reshape(-1, WIDTH)),
+            np.einsum("nw,nkw->kw", back, known),
+            class_sums(np.concatenate([target, noise]), np.concatenate([pull[:, None] * vectors, push.T @ vectors])),
+            np.bincount(target, pull, CLASSES) + np.bincount(noise, push.sum(axis=0), CLASSES),
         ]
         for values, total, gradient in zip(network.parts(), sums, gradients, strict=True):
             gradient /= len(target)
@@ -188,8 +196,8 @@ def sequences(classes: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def fit(training: DataFrame, vocabulary: Vocabulary) -> Network:
-    """Train on a fixed share of the training documents, wherever they lie."""
-    chosen = training.filter(F.pmod(F.xxhash64("id", "text"), F.lit(TRAINING_SHARE)) == 0).select("text")
+    """Train on all training documents, wherever they lie."""
+    texts = training.select("text")
     network = Network.fresh(vocabulary.share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +213,7 @@ def fit(training: DataFrame, vocabulary: Vocabulary) -> Network:
             yield pa.RecordBatch.from_pydict({"at": np.arange(len(values)), "value": values * seen, "seen": np.full(len(values), float(seen))})
 
     for _ in range(PASSES):
-        means = (chosen.mapInArrow(run, "at long, value double, seen double").groupBy("at")
+        means = (texts.mapInArrow(run, "at long, value double, seen double").groupBy("at")
                  .agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow())
         if not len(means):
             break

@@ -12,7 +12,7 @@ import pytest
 
 from logrollup.llm import toxicity
 from logrollup.llm.language_id import identify_languages
-from logrollup.llm.lm_scoring import CLASSES, Network, score_likelihood
+from logrollup.llm.lm_scoring import CLASSES, Network, count_words, fit, score_likelihood
 from logrollup.llm.quality_classifier import classify_quality
 from logrollup.llm.toxicity import score_toxicity
 from tests.llm.conftest import SCHEMA, lower, space_words
@@ -87,11 +87,19 @@ def test_word_counts_behind_the_base_score(corpus):
 
 
 def test_context_predicts_unseen_prose_better_than_counts(spark, sf01):
-    """Needs more running text than the made-up documents have: the network learns from a tenth of it."""
+    """Needs more running text than the made-up documents have."""
     rows = score_likelihood(spark.read.parquet(f"{sf01}/documents.parquet")).filter("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_network_learns_from_every_document(corpus):
+    docs = corpus[0].filter("doc_id between 1 and 5").selectExpr("doc_id as id", "text").coalesce(1)
+    vocabulary = count_words(docs)[1]
+    whole = fit(docs, vocabulary)
+    for i in range(1, 6):
+        assert not np.allclose(fit(docs.filter(f"id <> {i}"), vocabulary).outputs, whole.outputs, atol=1e-3)
+
+
 def test_network_probabilities_are_normalised():
     network = Network.fresh(np.full(CLASSES, 1 / CLASSES))
     context = np.repeat(np.arange(8).reshape(2, 4), CLASSES, axis=0)
