@@ -32,9 +32,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 class WordIds(dict):
     """Token ids of text, as little-endian 32-bit integers, with the ids of recent words kept.
 
-    No token reaches over a space that follows another character, so a text can
-    be cut there and its parts looked up. A text with runs of spaces or with a special
-    token's name is encoded by the tokenizer in one go.
+    A text is cut at its spaces and its parts are looked up, unless a token could reach over
+    a cut: a text with runs of spaces, with a token that has a space after its first character
+    (as runs of spaces and no-break spaces are), or with a special token's name is encoded in one go.
     """
 
     def __init__(self, folder: str, name: str) -> None:
@@ -44,6 +44,8 @@ class WordIds(dict):
         with open(os.path.join(folder, f"{name}.tiktoken")) as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
         self.words = tiktoken.Encoding(name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # A token may begin or end within a character; what is left of it then occurs wherever the token does.
+        self.joined = {token.decode(errors="ignore") for token in ranks if b" " in token[1:]}
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -58,7 +60,7 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if any(t in text for t in self.special):
             return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if "  " in text or text[:1].isspace():
+        if "  " in text or text[:1].isspace() or any(t in text for t in self.joined):
             return np.asarray(self.words.encode_ordinary(text), "<u4").tobytes()
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in rest])

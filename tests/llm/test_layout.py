@@ -18,7 +18,8 @@ def test_pieces_give_the_tokens_back(spark, table, texts, scratch):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    rows = [*dict(texts).items(), (900, "a <|endoftext|> b"), (901, "two  spaces\n\n and  more "), (902, " it's 12 o'clock　ok")]
+    rows = [*dict(texts).items(), (900, "a <|endoftext|> b"), (901, "two  spaces\n\n and  more "), (902, " it's 12 o'clock　ok"),
+             (903, "word \u00a0 \u00a0 word"), (904, "a\u00a0b \u00a0 \u00a0 \u00a0 \u00a0 \u00a0c\n \u00a0 \u00a0")]
     pieces = decompose(table(rows), folder, max_tokens=256)
     found = defaultdict(list)
     for r in pieces.collect():
