@@ -6,8 +6,9 @@ up by binary search, which gives all places where it occurs word for word.
 Positions that can't begin a match, because a word within a window's length occurs nowhere
 in the benchmark, are left out of the array.
 
-The benchmark travels to the tasks, in blocks of bounded size, and the documents stay
-where they are: nothing is shuffled.
+The benchmark travels to the tasks in blocks of bounded size. A single block leaves the
+documents where they are. With more, the matches of each block are written before the next one is
+read, so that memory follows a block, and are joined to the documents by their text at the end.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logrollup.llm.tables import batch_rows, source_row
+from logrollup.llm.tables import batch_rows, source_row, written
 from logrollup.llm.words import ALPHANUMERIC, Words, word_pieces
 from logrollup.session import read_table
 
@@ -128,6 +130,8 @@ def _search(windows: Windows | None, width: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x or {"n_words": 0, "spans": [], "items": [], "longest": 0} for x in batch.column(1).to_pylist()]
+            for x in found:
+                x["spans"] = [{"start": s, "end": e} for s, e in union([(y["start"], y["end"]) for y in x["spans"]])]
             for first, _, words in word_pieces(batch.column(0), ALPHANUMERIC, lower=True, size=SHARD_BYTES):
                 for i, n in enumerate(words.counts.tolist()):
                     found[first + i]["n_words"] = n
@@ -170,12 +174,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                              F.col(f"`{item_text_col}`").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    found = docs.select(F.col(f"`{text_col}`").alias("_text"), F.lit(None).cast(FOUND).alias("_found"),
-                        F.col(f"`{id_col}`").alias(id_col), *([source_row(docs)] if rows else []))
-    for block in range(blocks):
+    text = F.col(f"`{text_col}`").alias("_text")
+    found = docs.select(text, F.lit(None).cast(FOUND).alias("_found"), F.col(f"`{id_col}`").alias(id_col),
+                        *([source_row(docs)] if rows else []))
+
+    def index(block: int) -> Windows | None:
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        windows = index_items([r.item for r in part], [r.text for r in part], width)
-        found = found.mapInArrow(_search(windows, width), found.schema)
+        return index_items([r.item for r in part], [r.text for r in part], width)
+
+    if blocks > 1:
+        bare, digest = found.select("_text", "_found"), F.sha2(F.col("_text").cast("binary"), 256)
+        earlier = [written(bare.mapInArrow(_search(index(block), width), bare.schema).filter(F.size("_found.spans") > 0)
+                           .groupBy(digest.alias("_digest")).agg(F.first("_found").alias("_found")), "benchmark-matches")
+                   for block in range(blocks - 1)]
+        merged = reduce(DataFrame.unionAll, earlier).groupBy("_digest").agg(F.struct(
+            F.max("_found.n_words").alias("n_words"), F.flatten(F.collect_list("_found.spans")).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("_found.items")))).alias("items"),
+            F.max("_found.longest").alias("longest")).cast(FOUND).alias("_found"))
+        found = found.drop("_found").withColumn("_digest", digest).join(merged, "_digest", "left").select(*found.columns)
+    found = found.mapInArrow(_search(index(blocks - 1), width), found.schema)
     n_hit = F.aggregate("_found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.withColumn("n_hit", n_hit).select(
         id_col, "_found.n_words", "n_hit", "_found.spans", "_found.items", "_found.longest",

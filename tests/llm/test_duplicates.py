@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from logrollup.llm.components import connected_components, join_components
+from logrollup.llm import decontamination
 from logrollup.llm.decontamination import benchmark_matches, match_digests
 from logrollup.llm.exact_dedup import exact_duplicates
 from logrollup.llm.jaccard_join import near_duplicates
@@ -103,6 +104,16 @@ def test_benchmark_windows_are_found_word_for_word(spark, table, texts):
     assert order(tuple(r)[:6] for r in match_digests(matches).collect()) == order(expected)
 
 
+def test_benchmark_blocks_are_held_one_at_a_time(spark, table, texts, monkeypatch):
+    items = [(k, " ".join((t or "").split()[k : k + 40])) for k, (_, t) in enumerate(texts[:60])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = benchmark_matches(table(texts), benchmark, rows=True).collect()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2000)
+    blocks = benchmark_matches(table(texts), benchmark, rows=True)
+    assert order(map(tuple, blocks.collect())) == order(map(tuple, whole))
+    assert blocks._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_empty_tables(spark, table):
     empty = table([])
     for found in (exact_duplicates(empty), near_duplicates(empty), remove_repeats(empty),
