@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import datetime
 import os
 import sys
 import tempfile
@@ -11,11 +10,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = [
-    "flow_logs", "flow_logs_ext", "waf_requests", "waf_envelopes", "trail_events",
-    "trail_compact", "firewall_events", "country_codes",
-]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -62,34 +56,3 @@ def scratch(spark) -> str:
     from logrollup.session import scratch_path
 
     return scratch_path(spark, "test")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return norm(tuple(v))
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)

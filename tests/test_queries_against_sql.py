@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, sql_rows
 from logrollup.plans import addresses, cloudtrail, firewall, quality, vpc, waf
+from tests.helpers import duck, rows_of, sql_rows
 
 CASES = [
     (vpc, "vpc_top_talkers"), (vpc, "vpc_top_destinations"), (vpc, "vpc_total_flows"),

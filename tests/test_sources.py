@@ -6,13 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import norm
 from logrollup.operators.flatten import flatten, flatten_dotted
 from logrollup.plans import ingest
 from logrollup.session import read_table
 from logrollup.sources import schemas
 from logrollup.sources.catalog import register_table, register_tables
 from logrollup.sources.readers import from_flat, read_firewall, read_waf_export, unwrap_export
+from tests.helpers import norm
 
 
 def multiset(df):

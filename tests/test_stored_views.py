@@ -7,10 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of, sql_rows
 from logrollup.operators.rollup import VPC_SPEC
 from logrollup.plans import cloudtrail, firewall, stored, vpc, waf
 from logrollup.session import read_table, shared_dir
+from tests.helpers import duck, rows_of, sql_rows
 
 RANGE = {"gte": dt.datetime(2026, 3, 3, 4, 0), "lte": dt.datetime(2026, 3, 3, 9, 55)}
 
