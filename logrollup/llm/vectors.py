@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(vectors: DataFrame, vector_col: str, largest: float = float("inf")) -> DataFrame:
-    """Rows whose vector can be computed with, as the column ``vector`` of doubles beside the row's own columns.
+def with_usable_vectors(vectors: DataFrame, vector_col: str, largest: float = float("inf")) -> DataFrame:
+    """Add the column ``_vector``: the vector as doubles, or null if it can't be computed with.
 
-    Left out are vectors that are null or empty, hold null or non-finite entries or entries of ``largest``
+    That is so for vectors that are null or empty, hold null or non-finite entries or entries of ``largest``
     and more, or have another length than most (of equally frequent lengths the greatest counts).
     """
-    vector = F.col(f"`{vector_col}`").cast("array<double>")
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < largest))
-    found = vectors.select("*", vector.alias("_vector")).filter(F.coalesce(finite, F.lit(False)) & (F.size("_vector") > 0))
-    lengths = found.groupBy(F.size("_vector").alias("length")).agg(F.count("*").alias("n"))
+    vector = F.transform(F.col(f"`{vector_col}`").cast("array<double>"), lambda x: x + 0.0)  # turns -0.0 into 0.0
+    finite = F.forall("_vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < largest)) & (F.size("_vector") > 0)
+    checked = vectors.withColumn("_vector", vector).withColumn("_vector", F.when(finite, F.col("_vector")))
+    lengths = checked.filter("_vector is not null").groupBy(F.size("_vector").alias("length")).agg(F.count("*").alias("n"))
     usual = lengths.orderBy(F.desc("n"), F.desc("length")).first()
-    return found.filter(F.size("_vector") == (usual.length if usual else 0))
+    return checked.withColumn("_vector", F.when(F.size("_vector") == (usual.length if usual else 0), F.col("_vector")))
 
 
 def hash_pair(column: str) -> list[Column]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrollup.llm.tables import batch_rows, written
-from logrollup.llm.vectors import hash_pair, lists, matrix, usable_vectors
+from logrollup.llm.vectors import hash_pair, lists, matrix, with_usable_vectors
 from logrollup.session import read_table
 
 #: An entry c becomes floor(GRID * c) + SHIFT.
@@ -91,7 +91,7 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     """Project vectors on the principal components of them all, each scaled to variance 1.
 
     With ``fit="rows"`` every row counts in the covariance, with ``fit="distinct"`` every distinct vector.
-    Returns one row per usable vector (see ``usable_vectors``; entries of 2^30 and more count as non-finite): ``id_col``, ``n`` (fitted vectors),
+    Returns one row per usable vector (see ``with_usable_vectors``; entries may not reach 2^30): ``id_col``, ``n`` (fitted vectors),
     ``deviation`` (squared distance from the mean, times n^2, of the whole numbers; null beyond 64 bits), ``whitened`` and ``explained``
     (arrays with one entry per component, by falling variance; ``explained`` is its share of the variance)
     and ``identity_error`` (how far the covariance of all ``whitened`` is from the identity).
@@ -102,7 +102,7 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
         raise ValueError("fit must be 'rows' or 'distinct'")
     spark = vectors.sparkSession
     batch_rows(spark, 4096)
-    rows = usable_vectors(vectors, vector_col, LARGEST).select(
+    rows = with_usable_vectors(vectors, vector_col, LARGEST).filter("_vector is not null").select(
         F.col(f"`{id_col}`").alias("id"), F.transform("_vector", lambda c: F.floor(c * GRID) + SHIFT).alias("vector"))
     copies = F.count("*") if fit == "rows" else F.lit(1).cast("long")
     distinct = written(rows.groupBy("vector").agg(copies.alias("weight")), "distinct-vectors")

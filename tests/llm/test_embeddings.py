@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from logrollup.llm.embedding_dedup import least_reached, near_duplicate_vectors
 from logrollup.llm.whitening import whiten
 
 SCHEMA = "vec_id long, embedding array<float>, label int, whitened string, n string"
@@ -60,3 +61,45 @@ def test_whitening_without_variance_or_rows(spark):
 def test_deviation_beyond_64_bits_is_null(spark):
     rows = [(i, [float(i % 2) * 2.0**29, 0.0], 0) for i in range(100)]
     assert {r.deviation for r in whiten(frame(spark, rows)).collect()} == {None}
+
+
+def brute_force(rows, cosine=0.93):
+    """Links, then components by repeated passes over all rows."""
+    usable = [v is not None and len(v) == 8 and None not in v and bool(np.isfinite(v).all()) and any(v) and label is not None
+              for _, v, label in rows]
+    unit = [np.array(v) / np.linalg.norm(v) if ok else None for (_, v, _), ok in zip(rows, usable)]
+    linked = [[j for j in range(len(rows)) if j != i and usable[i] and usable[j] and rows[i][2] == rows[j][2] and unit[i] @ unit[j] >= cosine]
+              for i in range(len(rows))]
+    least = [(i is None, i or 0) for i, _, _ in rows]
+    while (new := [min([least[i], *(least[j] for j in linked[i])]) for i in range(len(rows))]) != least:
+        least = new
+    return Counter((row[0], len(near), None if c[0] else c[1], row[0] == (None if c[0] else c[1]))
+                   for row, near, c in zip(rows, linked, least))
+
+
+@pytest.mark.parametrize("spread", [0.01, 0.15, 0.3], ids=["tight", "wide", "at the border"])
+def test_near_duplicate_vectors_equal_brute_force(spark, spread):
+    """A third of all rows in one group, chains of groups, copies, scaled copies and unusable vectors."""
+    rng = np.random.default_rng(int(spread * 100))
+    base = rng.normal(size=(12, 8))
+    rows = []
+    for i in range(600):
+        near = base[0 if i % 3 == 0 else rng.integers(12)] + spread * rng.normal(size=8)
+        rows.append((1000 - i, near.astype(np.float32).astype(float).tolist(), int(rng.integers(3)) if i % 3 else 1))
+    rows += [(2000 + i, rows[5][1], rows[5][2]) for i in range(40)] + [(3000, [4 * x for x in rows[5][1]], rows[5][2])]
+    rows += [(None, rows[7][1], rows[7][2]), (7, rows[8][1], None), (8, [0.0] * 8, 1), (9, [-0.0] + [1.0] * 7, 1), (10, [0.0] + [1.0] * 7, 1)]
+    rows += [rows[0], rows[0]] + [(4000 + i, v, 1) for i, v in enumerate(ODD)]
+    got = near_duplicate_vectors(frame(spark, rows)).collect()
+    assert Counter(map(tuple, got)) == brute_force(rows)
+
+
+def test_near_duplicate_vectors_of_few_rows(spark):
+    assert near_duplicate_vectors(frame(spark, [])).collect() == []
+    assert list(map(tuple, near_duplicate_vectors(frame(spark, [(3, None, 1)])).collect())) == [(3, 0, 3, True)]
+
+
+def test_least_reached_follows_chains():
+    linked = np.eye(6, dtype=bool) | np.eye(6, k=1, dtype=bool)
+    linked[3] = False
+    left, right = least_reached(linked, np.arange(10, 16), np.arange(0, 6))
+    assert left.tolist() == [0, 0, 0, 13, 4, 4] and right.tolist() == [0, 0, 0, 0, 4, 4]
