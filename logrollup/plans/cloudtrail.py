@@ -22,7 +22,7 @@ from logrollup.operators.filters import apply_controls, time_range
 from logrollup.operators.flatten import flatten, flatten_dotted
 from logrollup.operators.rollup import CLOUDTRAIL_SPEC, cloudtrail_rollup, short_names
 from logrollup.session import read_table, stable_path
-from logrollup.sources.views import day_bounds, refresh_view, stored_view
+from logrollup.sources.views import day_bounds, refresh_days
 
 EVENTS = "trail_events"
 COMPACT = "trail_compact"
@@ -258,8 +258,7 @@ def cloudtrail_rollup_refresh(spark: SparkSession, base: str, target: str | None
         t = F.unix_seconds(iso_text(F.col("eventTime")))
         events = events.where((t >= F.lit(start)) & (t < F.lit(end)))
     view = cloudtrail_rollup(events, defaults=True)
-    refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
-    return stored_view(spark, target, view.schema).drop("dt")
+    return refresh_days(view, target, time_col="start_time", days=days)
 
 
 def cloudtrail_null_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ from logrollup.operators import aggregates as Q
 from logrollup.operators.filters import apply_controls, time_range
 from logrollup.operators.rollup import FIREWALL_SPEC, firewall_rollup
 from logrollup.session import read_table, stable_path
-from logrollup.sources.views import day_bounds, refresh_view, stored_view
+from logrollup.sources.views import day_bounds, refresh_days
 
 EVENTS = "firewall_events"
 
@@ -41,8 +41,7 @@ def firewall_rollup_refresh(spark: SparkSession, base: str, target: str | None =
         t = F.unix_seconds(FIREWALL_SPEC.event_time())
         events = events.where((t >= F.lit(start)) & (t < F.lit(end)))
     view = firewall_rollup(events)
-    refresh_view(view, target, time_col=FIREWALL_SPEC.time_name, only_present_days=days is not None)
-    return stored_view(spark, target, view.schema).drop("dt")
+    return refresh_days(view, target, time_col=FIREWALL_SPEC.time_name, days=days)
 
 
 def panel_view(events: DataFrame) -> DataFrame:

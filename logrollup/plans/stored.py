@@ -1,7 +1,8 @@
 """Dashboards and volumes over stored rollups instead of raw logs.
 
 Each log family has one stored five-minute rollup that keeps NULL keys, so panels treat a missing key as
-they do on raw logs. A refresh replaces the rollup, and a time range reads only its days.
+they do on raw logs. Refreshing and reading are separate: ``refresh_views`` brings in the rows of new log files and registers the views in
+a catalog; the other functions find them there and read nothing else, and of a time range only its days.
 """
 
 from __future__ import annotations
@@ -14,25 +15,50 @@ from pyspark.sql import functions as F
 from logrollup.functions.columns import q
 from logrollup.operators.rollup import CLOUDTRAIL_SPEC, FIREWALL_SPEC, VPC_SPEC, WAF_SPEC, rollup
 from logrollup.plans import cloudtrail, firewall, vpc, waf
-from logrollup.session import read_table, stable_path
-from logrollup.sources.views import refresh_view, stored_view
+from logrollup.plans.current import bytes_column, count_column, refresh_from_files
+from logrollup.session import read_table, stable_path, table_path, use_utc
+from logrollup.sources.store import Store
+from logrollup.sources.views import StoredView, find_views, register_view
 
-#: The stored views: raw table, rollup, and the names of its count and its bytes.
+#: The stored views: raw table and rollup.
 VIEWS = {
-    "vpc": (vpc.FLOWS, VPC_SPEC, "total_count", "total_bytes"),
-    "waf": (waf.REQUESTS, WAF_SPEC, "event_count", None),
-    "cloudtrail": (cloudtrail.EVENTS, CLOUDTRAIL_SPEC, "event_count", None),
-    "firewall": (firewall.EVENTS, FIREWALL_SPEC, "total_count", "event.netflow.bytes"),
+    "vpc": (vpc.FLOWS, VPC_SPEC),
+    "waf": (waf.REQUESTS, WAF_SPEC),
+    "cloudtrail": (cloudtrail.EVENTS, CLOUDTRAIL_SPEC),
+    "firewall": (firewall.EVENTS, FIREWALL_SPEC),
 }
 
 
+def views_root(spark: SparkSession, base: str) -> str:
+    """Where the stored views of a table folder and their catalog are."""
+    return stable_path(spark, "views/rollups", base)
+
+
+def refresh_views(spark: SparkSession, base: str, names: tuple[str, ...] = tuple(VIEWS)) -> None:
+    """Bring the stored rollups up to date with a folder's tables, reading only files that are new since the last time."""
+    use_utc(spark)
+    for name in names:
+        table, spec = VIEWS[name]
+        schema = read_table(spark, base, table).schema
+        read = lambda files: spark.read.schema(schema).parquet(*files)
+        path = f"{views_root(spark, base)}/{name}"
+        refresh_from_files(Store(spark, path), spec, table_path(base, table), read, whole_table=True)
+        columns = rollup(read_table(spark, base, table), spec).schema
+        register_view(spark, views_root(spark, base), StoredView(name, path, columns, spec.time_name, count_column(spec), bytes_column(spec)))
+
+
+def stored_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A registered rollup with its date ``dt``."""
+    found = [v for v in find_views(spark, root, name) if v.name == name]
+    if not found:
+        raise ValueError(f"no stored view {name!r} below {root}")
+    return found[0].read(spark)
+
+
 def store_rollup(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Recompute the stored rollup of one family and read it back, with its date ``dt``."""
-    table, spec, _, _ = VIEWS[name]
-    rolled = rollup(read_table(spark, base, table), spec)
-    target = stable_path(spark, f"views/{name}_null_rollup", base)
-    refresh_view(rolled, target, time_col=spec.time_name)
-    return stored_view(spark, target, rolled.schema)
+    """Bring the stored rollup of one family up to date and read it back, with its date ``dt``."""
+    refresh_views(spark, base, (name,))
+    return stored_rollup(spark, views_root(spark, base), name)
 
 
 def in_days(view: DataFrame, gte=None, lte=None) -> DataFrame:
@@ -44,15 +70,15 @@ def in_days(view: DataFrame, gte=None, lte=None) -> DataFrame:
     return view
 
 
-def stored_view_dashboards(spark: SparkSession, base: str, gte=None, lte=None) -> DataFrame:
-    """Store the flow, request and audit rollups, then answer their dashboards from them alone.
+def dashboards(spark: SparkSession, root: str, countries: DataFrame, gte=None, lte=None) -> DataFrame:
+    """The flow, request and audit dashboards, answered from the registered views below ``root`` alone.
 
     The port is no key of the flow rollup, so its dashboard has no port panel here.
     """
-    views = {name: in_days(store_rollup(spark, base, name), gte, lte) for name in ("vpc", "waf", "cloudtrail")}
+    views = {name: in_days(stored_rollup(spark, root, name), gte, lte) for name in ("vpc", "waf", "cloudtrail")}
     panels = {
         "vpc": vpc.dashboard(vpc.rollup_as_view(views["vpc"]), gte=gte, lte=lte).where("panel != 'top_ports'"),
-        "waf": waf.dashboard(waf.rollup_as_view(views["waf"]), read_table(spark, base, waf.COUNTRIES), gte=gte, lte=lte),
+        "waf": waf.dashboard(waf.rollup_as_view(views["waf"]), countries, gte=gte, lte=lte),
         "cloudtrail": cloudtrail.dashboard(cloudtrail.rollup_as_view(views["cloudtrail"]), gte=gte, lte=lte),
     }
     return reduce(DataFrame.unionByName, [
@@ -60,15 +86,24 @@ def stored_view_dashboards(spark: SparkSession, base: str, gte=None, lte=None) -
         for family, df in panels.items()])
 
 
-def stored_views_over_time(spark: SparkSession, base: str, pattern: str = "*") -> DataFrame:
-    """Records and bytes an hour of the stored rollups whose name matches; '*' stands for any text."""
-    like = pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_").replace("*", "%")
-    names = [r.name for r in spark.createDataFrame([(n,) for n in VIEWS], "name string").where(F.col("name").like(like)).collect()]
+def volumes_over_time(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Records and bytes an hour of the registered views whose name matches; '*' stands for any text."""
     volumes = [spark.createDataFrame([], "view string, start_time timestamp, records bigint, bytes bigint")]
-    for name in names:
-        _, spec, count, size = VIEWS[name]
-        volumes.append(store_rollup(spark, base, name).select(
-            F.lit(name).alias("view"), q(spec.time_name).alias("start_time"), q(spec.prefix + count).alias("records"),
-            (F.coalesce(q(spec.prefix + size), F.lit(0)) if size else F.lit(None)).cast("bigint").alias("bytes")))
+    for view in find_views(spark, root, pattern):
+        size = F.coalesce(q(view.bytes_col), F.lit(0)) if view.bytes_col else F.lit(None)
+        volumes.append(view.read(spark).select(F.lit(view.name).alias("view"), q(view.time_col).alias("start_time"),
+                                               q(view.count_col).alias("records"), size.cast("bigint").alias("bytes")))
     hours = reduce(DataFrame.unionByName, volumes).groupBy("view", F.window("start_time", "1 hour").start.alias("bucket_start"))
     return hours.agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"))
+
+
+def stored_view_dashboards(spark: SparkSession, base: str, gte=None, lte=None) -> DataFrame:
+    """Every dashboard panel from stored rollups, which are brought up to date first."""
+    refresh_views(spark, base, ("vpc", "waf", "cloudtrail"))
+    return dashboards(spark, views_root(spark, base), read_table(spark, base, waf.COUNTRIES), gte, lte)
+
+
+def stored_views_over_time(spark: SparkSession, base: str, pattern: str = "*") -> DataFrame:
+    """Records and bytes an hour of the stored rollups whose name matches, which are brought up to date first."""
+    refresh_views(spark, base)
+    return volumes_over_time(spark, views_root(spark, base), pattern)

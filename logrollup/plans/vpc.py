@@ -26,7 +26,7 @@ from logrollup.operators.filters import apply_controls, since, time_range
 from logrollup.operators.rollup import TIME, VPC_SPEC, project, vpc_rollup
 from logrollup.session import read_table, stable_path
 from logrollup.sources.readers import EXTENDED_RENAMES
-from logrollup.sources.views import day_bounds, refresh_view, stored_view
+from logrollup.sources.views import day_bounds, refresh_days
 
 FLOWS = "flow_logs"
 MEASURES = {"bytes": "total_bytes", "flows": "flows", "packets": "total_packets"}
@@ -275,8 +275,7 @@ def vpc_rollup_refresh(spark: SparkSession, base: str, target: str | None = None
         start, end = day_bounds(*days)
         flows = since(flows, "start", start, end - 1)
     view = vpc_rollup(flows, defaults=True, unit="bytes")
-    refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
-    return stored_view(spark, target, view.schema).drop("dt")
+    return refresh_days(view, target, time_col="start_time", days=days)
 
 
 def vpc_minute_rollup(spark: SparkSession, base: str) -> DataFrame:

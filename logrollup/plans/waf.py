@@ -23,7 +23,7 @@ from logrollup.operators.filters import apply_controls, dedupe, time_range
 from logrollup.operators.rollup import WAF_SPEC, short_names, waf_rollup
 from logrollup.session import read_table, stable_path
 from logrollup.sources.readers import from_flat
-from logrollup.sources.views import day_bounds, refresh_view, stored_view
+from logrollup.sources.views import day_bounds, refresh_days
 
 REQUESTS = "waf_requests"
 COUNTRIES = "country_codes"
@@ -401,8 +401,7 @@ def waf_rollup_refresh(spark: SparkSession, base: str, target: str | None = None
         t = F.unix_seconds(event_time())
         requests = requests.where((t >= F.lit(start)) & (t < F.lit(end)))
     view = waf_rollup(requests, defaults=True)
-    refresh_view(view, target, time_col="start_time", only_present_days=days is not None)
-    return stored_view(spark, target, view.schema).drop("dt")
+    return refresh_days(view, target, time_col="start_time", days=days)
 
 
 def waf_null_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -1,26 +1,33 @@
-"""Stored views: full recompute into Parquet, and reading views back.
+"""Stored views: keeping them, finding them and reading them back.
 
-A refresh overwrites by default, so refreshing twice leaves the same totals.
-``mode='append'`` keeps the old rows as well and doubles every total, which
-the reconcile job detects. Views are partitioned by ``dt``, the UTC date of
-their time column, so a time-range query prunes whole days, and a refresh
-limited to some days rewrites only those days' partitions.
+``refresh_days`` replaces a view, or some of its days, in one step (see ``store``). A catalog
+beside the views tells readers where each one is and what its columns mean, so dashboards find
+them by name and don't touch the raw logs.
+
+``refresh_view`` writes a plain Parquet folder that other tools can read. It overwrites by default, so
+refreshing twice leaves the same totals; ``mode='append'`` keeps the old rows as well and doubles
+every total, which the reconcile job detects.
 """
 
 from __future__ import annotations
 
 import datetime
+import fnmatch
+import json
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from logrollup.functions.columns import q
+from logrollup.sources.store import Store
 
 
 def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "overwrite",
-                 files_per_day: int | None = None, only_present_days: bool = False) -> None:
+                 files_per_day: int | None = None) -> None:
     """Recompute a view into ``target`` as Parquet partitioned by date.
 
     Rows are clustered by (date, salt) before the write: each day is spread
@@ -28,10 +35,6 @@ def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "over
     several tasks in parallel instead of one, while each task still writes
     few files. By default the slice count follows the session's shuffle
     parallelism (an eighth of ``spark.sql.shuffle.partitions``).
-
-    With ``only_present_days`` an overwrite replaces just the date partitions
-    that ``df`` holds (dynamic partition overwrite) and keeps the others:
-    recompute the days that received data, not the whole history.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
@@ -41,15 +44,59 @@ def refresh_view(df: DataFrame, target: str, *, time_col: str, mode: str = "over
     out = df.withColumn("dt", F.to_date(q(time_col)))
     salt = F.pmod(F.xxhash64(*[q(c) for c in df.columns]), F.lit(files_per_day))
     out = out.repartition(F.col("dt"), salt)
-    writer = out.write.mode(mode).partitionBy("dt")
-    if only_present_days:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target)
+    out.write.mode(mode).partitionBy("dt").parquet(target)
 
 
-def stored_view(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """A stored view with its date ``dt``; a view without rows has no files, but still these columns."""
-    return spark.read.schema(StructType([*schema.fields, StructField("dt", DateType())])).parquet(target)
+def refresh_days(rows: DataFrame, target: str, *, time_col: str, days: tuple[str, str] | None = None) -> DataFrame:
+    """Recompute a stored view, or its days from the first to the last one given, in one step and read it back.
+
+    Days without rows disappear from the view. A result that was read before the refresh stays as it was.
+    """
+    store = Store(rows.sparkSession, target)
+    replaces = None
+    if days:
+        first, last = (datetime.date.fromisoformat(d) for d in days)
+        replaces = {first + datetime.timedelta(days=i) for i in range((last - first).days + 1)}
+    store.commit(store.write("view", rows, F.to_date(q(time_col)), replaces=replaces))
+    return store.read("view", rows.schema).drop("dt")
+
+
+#: What readers need to know of a stored view: where it is, its columns, and which of them hold time, count and bytes.
+CATALOG = "name string, path string, columns string, time_col string, count_col string, bytes_col string, registered timestamp"
+
+
+@dataclass(frozen=True)
+class StoredView:
+    name: str
+    path: str
+    columns: StructType
+    time_col: str
+    count_col: str
+    bytes_col: str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return Store(spark, self.path).read("view", self.columns)
+
+
+def find_views(spark: SparkSession, root: str, pattern: str = "*") -> list[StoredView]:
+    """Registered views below ``root`` whose name matches; '*' stands for any text."""
+    try:
+        entries = spark.read.schema(CATALOG).parquet(f"{root}/catalog")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    last = entries.groupBy("name").agg(F.max_by(F.struct("*"), "registered").alias("view")).select("view.*").orderBy("name").collect()
+    plain = pattern.replace("[", "[[]").replace("?", "[?]")
+    return [StoredView(r.name, r.path, StructType.fromJson(json.loads(r.columns)), r.time_col, r.count_col, r.bytes_col)
+            for r in last if fnmatch.fnmatchcase(r.name, plain)]
+
+
+def register_view(spark: SparkSession, root: str, view: StoredView) -> None:
+    """Make a stored view known to readers, unless it is."""
+    if view not in find_views(spark, root):
+        row = (view.name, view.path, view.columns.json(), view.time_col, view.count_col, view.bytes_col, datetime.datetime.now(datetime.timezone.utc))
+        spark.createDataFrame([row], CATALOG).coalesce(1).write.mode("append").parquet(f"{root}/catalog")
 
 
 def day_bounds(first_day: str, last_day: str) -> tuple[int, int]:
