@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
 #: Epoch milliseconds of the first and the last moment of the years 1 to 9999.
 TIMESTAMP_MILLIS = (-62135596800000, 253402300799999)
+#: Epoch seconds of the first and the last moment of the years 1970 to 9999.
+TIMESTAMP_SECONDS = (0, 253402300799)
 WHOLE_NUMBER = r"^[0-9]+$"
 BYTES_PER_MIB = 1048576
 
@@ -34,8 +36,8 @@ def path(dotted: str) -> Column:
 
 
 def epoch_seconds(c: Column) -> Column:
-    """Epoch seconds to a timestamp."""
-    return F.timestamp_seconds(c)
+    """Epoch seconds to a timestamp; anything outside the years 1970 to 9999, such as milliseconds, gives NULL."""
+    return F.timestamp_seconds(F.when(c.between(*TIMESTAMP_SECONDS), c))
 
 
 def epoch_millis_text(c: Column) -> Column:

@@ -35,6 +35,7 @@ class Change:
     days: frozenset[datetime.date]
     replaces: frozenset[datetime.date] | None
     adds: bool
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -62,17 +63,14 @@ class Store:
         return entries.where(F.col("version") >= start).select("source").distinct()
 
     def folders(self, part: str, version: int | None = None) -> dict[datetime.date, list[str]]:
-        """The folders that hold each day of a table, as of a version or now."""
-        entries = self.log().where((F.col("part") == part) & F.col("dt").isNotNull())
-        if version is not None:
-            entries = entries.where(F.col("version") <= version)
-        replaced = F.max(F.when(~F.col("adds"), F.col("version")))
-        last = entries.groupBy("dt").agg(F.coalesce(replaced, F.lit(0)).alias("since"))
-        rows = entries.join(last, "dt").where("version >= since and folder is not null").select("dt", "folder").collect()
+        """The folders that hold each day of a table, as of a version or now. There are as many entries as commits changed days."""
         days: dict[datetime.date, list[str]] = {}
-        for r in rows:
-            days.setdefault(r.dt, []).append(r.folder)
-        return days
+        entries = self.log().where((F.col("part") == part) & F.col("dt").isNotNull()).select("version", "dt", "folder", "adds").collect()
+        for r in sorted(entries, key=lambda r: r.version):
+            if version is None or r.version <= version:
+                held = days.get(r.dt, []) if r.adds else []
+                days[r.dt] = held + ([r.folder] if r.folder else [])
+        return {day: held for day, held in days.items() if held}
 
     def read(self, part: str, schema: StructType, version: int | None = None, days: set[datetime.date] | None = None) -> DataFrame:
         """A table with its date ``dt``, as of a version or now; with ``days``, only those."""
@@ -96,8 +94,8 @@ class Store:
         target = f"{self.path}/rows/write={folder}"
         rows.withColumn("dt", day).repartition("dt", slot).write.partitionBy("dt").parquet(target)
         written = self.spark.read.schema(StructType([*rows.schema.fields, StructField("dt", DateType())])).parquet(target)
-        days = frozenset(r.dt for r in written.select("dt").distinct().collect())
-        return Change(part, folder, days, None if replaces is None else frozenset(replaces), adds)
+        days = {r.dt: r.n for r in written.groupBy("dt").agg(F.count("*").alias("n")).collect()}
+        return Change(part, folder, frozenset(days), None if replaces is None else frozenset(replaces), adds, sum(days.values()))
 
     def commit(self, *changes: Change, sources: list[str] = (), rebuilt: bool = False) -> int:
         """Show all changes to readers in one step and note the source files they came from.
