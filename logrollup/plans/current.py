@@ -1,12 +1,13 @@
 """Keeping stored rollups current as log files arrive.
 
-A rollup's measures are sums, so rows of new files are rolled up alone and added to the stored rows of the
+Rows of a rollup can be merged, so rows of new files are rolled up alone and merged with the stored rows of the
 days they touch. Neither old files nor other days are read. The store's ledger tells which files are new.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,30 +20,43 @@ from logrollup.sources.store import Change, Store, source_files
 CHANGES = "day date, new_records bigint, day_records bigint, day_bytes bigint"
 
 
-def count_column(spec: FamilySpec) -> str:
-    return spec.prefix + next(m.name for m in spec.measures if m.kind == "count")
+@dataclass(frozen=True)
+class StoredRollup:
+    """How raw rows become rows of a view, how rows of a view are merged, and what its columns mean."""
 
+    roll: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    time_col: str
+    count_col: str
+    bytes_col: str | None = None
 
-def bytes_column(spec: FamilySpec) -> str | None:
-    return next((spec.prefix + m.name for m in spec.measures if "bytes" in m.name), None)
 
+def family_rollup(spec: FamilySpec) -> StoredRollup:
+    """The five-minute rollup of a log family that keeps NULL keys. Its measures are sums."""
+    measures = [spec.prefix + m.name for m in spec.measures]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        keys = [q(c) for c in rows.columns if c not in measures]
+        return rows.groupBy(*keys).agg(*[F.sum(q(c)).alias(c) for c in measures]).select(*[q(c) for c in rows.columns])
+
+    count = next(spec.prefix + m.name for m in spec.measures if m.kind == "count")
+    return StoredRollup(lambda raw: rollup(raw, spec), merge, spec.time_name, count, next((m for m in measures if "bytes" in m), None))
 
-def add_to_days(store: Store, part: str, added: DataFrame, spec: FamilySpec) -> Change:
-    """Write the days that some rollup rows touch anew, with these rows added to their stored ones; not committed yet.
+
+def add_to_days(store: Store, part: str, added: DataFrame, kept: StoredRollup) -> Change:
+    """Write the days that some rollup rows touch anew, merged with their stored rows; not committed yet.
 
     Counts may be negative, to take records out again. Groups that are left without records disappear.
     """
-    day = F.to_date(q(spec.time_name))
+    day = F.to_date(q(kept.time_col))
     days = {r.day for r in added.select(day.alias("day")).distinct().collect()}
-    measures = [spec.prefix + m.name for m in spec.measures]
-    whole = store.read(part, added.schema, days=days).drop("dt").unionByName(added)
-    summed = whole.groupBy(*[q(c) for c in whole.columns if c not in measures]).agg(*[F.sum(q(c)).alias(c) for c in measures])
-    return store.write(part, summed.where(q(count_column(spec)) > 0).select(*[q(c) for c in added.columns]), day, replaces=days)
+    merged = kept.merge(store.read(part, added.schema, days=days).drop("dt").unionByName(added))
+    return store.write(part, merged.where(q(kept.count_col) > 0), day, replaces=days)
 
 
-def refresh_from_files(store: Store, spec: FamilySpec, path: str, read: Callable[[list[str]], DataFrame], *,
+def refresh_from_files(store: Store, kept: StoredRollup, path: str, read: Callable[[list[str]], DataFrame], *,
                        part: str = "view", whole_table: bool = False) -> DataFrame:
-    """Bring the rows of new files below ``path`` into a stored rollup that keeps NULL keys.
+    """Bring the rows of new files below ``path`` into a stored rollup.
 
     Returns one row for each day that was written anew: ``day``, ``new_records``, and ``day_records`` and ``day_bytes`` of the
     view afterwards. A file that has been read is known by its path, size and time of change. Files may be
@@ -55,9 +69,9 @@ def refresh_from_files(store: Store, spec: FamilySpec, path: str, read: Callable
     if not new and not rebuilt:
         return spark.createDataFrame([], CHANGES)
     raw = read([r.file for r in new])
-    added = materialize(rollup(raw, spec), "new-records")
-    day, count, size = F.to_date(q(spec.time_name)), q(count_column(spec)), bytes_column(spec)
-    change = store.write(part, added, day) if rebuilt or not store.folders(part) else add_to_days(store, part, added, spec)
+    added = materialize(kept.roll(raw), "new-records")
+    day, count, size = F.to_date(q(kept.time_col)), q(kept.count_col), kept.bytes_col
+    change = store.write(part, added, day) if rebuilt or not store.folders(part) else add_to_days(store, part, added, kept)
     store.commit(change, sources=[r.source for r in new], rebuilt=rebuilt)
 
     news = added.groupBy(day.alias("day")).agg(F.sum(count).alias("new_records"))

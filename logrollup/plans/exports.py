@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logrollup.functions.columns import epoch_millis_text_to_ms, is_json_object, q
 from logrollup.operators.aggregates import materialize
 from logrollup.operators.rollup import WAF_SPEC, rollup, short_names
-from logrollup.plans.current import add_to_days
+from logrollup.plans.current import add_to_days, family_rollup
 from logrollup.session import read_table, stable_path, use_utc
 from logrollup.sources import schemas
 from logrollup.sources.store import Store
@@ -78,7 +78,7 @@ def apply_delivery(store: Store, envelopes: DataFrame, name: str, message_field:
     added = sums.select("dims.*", "n").toDF(*schema.names)
     turn = F.lit(store.version() + 1).cast("long").alias("turn")
     day = F.to_date("dims.start_time")
-    changes = [add_to_days(store, "view", materialize(added, "export-rollup"), WAF_SPEC),
+    changes = [add_to_days(store, "view", materialize(added, "export-rollup"), family_rollup(WAF_SPEC)),
                store.write("requests", counts.select(*arrived.columns, turn), day, adds=True)]
 
     broken = envelopes.where(~is_json_object(q(message_field)))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrollup.functions.columns import q
-from logrollup.operators.rollup import CLOUDTRAIL_SPEC, FIREWALL_SPEC, VPC_SPEC, WAF_SPEC, rollup
+from logrollup.operators.rollup import CLOUDTRAIL_SPEC, FIREWALL_SPEC, VPC_SPEC, WAF_SPEC
 from logrollup.plans import cloudtrail, firewall, vpc, waf
-from logrollup.plans.current import bytes_column, count_column, refresh_from_files
+from logrollup.plans.current import family_rollup, refresh_from_files
 from logrollup.session import read_table, stable_path, table_path, use_utc
 from logrollup.sources.store import Store
 from logrollup.sources.views import StoredView, find_views, register_view
@@ -38,13 +38,13 @@ def refresh_views(spark: SparkSession, base: str, names: tuple[str, ...] = tuple
     """Bring the stored rollups up to date with a folder's tables, reading only files that are new since the last time."""
     use_utc(spark)
     for name in names:
-        table, spec = VIEWS[name]
+        table, kept = VIEWS[name][0], family_rollup(VIEWS[name][1])
         schema = read_table(spark, base, table).schema
         read = lambda files: spark.read.schema(schema).parquet(*files)
         path = f"{views_root(spark, base)}/{name}"
-        refresh_from_files(Store(spark, path), spec, table_path(base, table), read, whole_table=True)
-        columns = rollup(read_table(spark, base, table), spec).schema
-        register_view(spark, views_root(spark, base), StoredView(name, path, columns, spec.time_name, count_column(spec), bytes_column(spec)))
+        refresh_from_files(Store(spark, path), kept, table_path(base, table), read, whole_table=True)
+        columns = kept.roll(spark.createDataFrame([], schema)).schema
+        register_view(spark, views_root(spark, base), StoredView(name, path, columns, kept.time_col, kept.count_col, kept.bytes_col))
 
 
 def stored_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from logrollup.functions.columns import q
+
 #: ``folder`` is null where a day lost all its rows; ``adds`` keeps the day's earlier folders.
 #: Rows with a ``source`` are the ledger; one that doesn't ``add`` starts the ledger anew.
 LOG = "version long, committed timestamp, part string, dt date, folder string, adds boolean, source string"
@@ -89,7 +91,8 @@ class Store:
         None; with ``adds`` they replace nothing. A heavy day is spread over several tasks and files.
         """
         spread = files_per_day or max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
-        slot = F.pmod(F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns]), F.lit(spread))
+        hashed = [q(f.name) for f in rows.schema.fields if "map<" not in f.dataType.simpleString()]  # Spark hashes no maps
+        slot = F.pmod(F.xxhash64(*hashed), F.lit(spread))
         folder = uuid.uuid4().hex
         target = f"{self.path}/rows/write={folder}"
         rows.withColumn("dt", day).repartition("dt", slot).write.partitionBy("dt").parquet(target)

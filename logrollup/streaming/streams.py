@@ -5,8 +5,10 @@
   once, in append mode, when event time passes its end plus the watermark
   delay. Rows for a window that has already closed are dropped by the
   watermark; ``late_rows`` tells how many.
-* ``stream_dedupe`` processes each keyed event once, holding the keys seen
+* ``dedupe_stream`` processes each keyed event once, holding the keys seen
   in state so a copy arriving in a later micro-batch is dropped as well.
+* ``plausible`` and ``misdated`` split a stream by clock: a row dated far ahead
+  of its arrival would close all windows up to its own.
 
 Every query requires a checkpoint location, so a restart resumes without
 counting a file twice. Keys and the shuffle partition count are fixed for
@@ -18,7 +20,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,47 +63,69 @@ def stream_detail(stream: DataFrame, view, sink: str, checkpoint: str,
     return _start(view(stream), sink, checkpoint, trigger)
 
 
-def rollup_stream(stream: DataFrame, spec: FamilySpec, *, grain: str = "5 minutes",
-                  watermark: str = "1 minute", defaults: bool = True,
-                  keys: tuple[str, ...] | None = None, extra: tuple[str, ...] = (),
-                  unit: str = "bytes") -> DataFrame:
-    """The streaming form of the family rollup: same projection and aggregate, plus a watermark."""
-    projected = project(stream, spec, defaults=defaults, keys=keys, extra=extra)
-    return aggregate(projected.withWatermark(TIME, watermark), spec, grain=grain, unit=unit)
-
-
 def stream_rollup(stream: DataFrame, spec: FamilySpec, sink: str, checkpoint: str, *,
                   trigger: Trigger = Trigger(), grain: str = "5 minutes", watermark: str = "1 minute",
-                  defaults: bool = True, name: str | None = None, **kw) -> StreamingQuery:
-    """Start the stateful rollup, writing each closed window once to ``sink``."""
-    df = rollup_stream(stream, spec, grain=grain, watermark=watermark, defaults=defaults, **kw)
-    return _start(df, sink, checkpoint, trigger, "append", name)
+                  defaults: bool = True, name: str | None = None, keys: tuple[str, ...] | None = None,
+                  extra: tuple[str, ...] = (), unit: str = "bytes") -> StreamingQuery:
+    """Start the stateful rollup, writing each closed window once to ``sink``.
+
+    Each batch reports its rows with a valid time as ``arrived`` and the rows of the windows that it wrote as ``written``.
+    """
+    arrived = project(stream, spec, defaults=defaults, keys=keys, extra=extra).observe("arrived", F.count("*").alias("n"))
+    df = aggregate(arrived.withWatermark(TIME, watermark), spec, grain=grain, unit=unit)
+    count = next(m.name for m in spec.measures if m.kind == "count")
+    return _start(df.observe("written", F.sum(q(spec.prefix + count)).alias("n")), sink, checkpoint, trigger, "append", name)
+
+
+def held_rows(spark: SparkSession, checkpoint: str) -> int:
+    """Rows in the windows that a streaming rollup still holds open, from its own state; 0 before its first run."""
+    try:
+        return spark.read.format("statestore").load(checkpoint).agg(F.sum("value.count")).first()[0] or 0
+    except PySparkException as e:
+        if e.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return 0
+
 
+def observed(query: StreamingQuery, name: str) -> int:
+    """Sum of a number that every batch of a query reported."""
+    return sum(p["observedMetrics"][name]["n"] or 0 for p in query.recentProgress if name in p["observedMetrics"])
 
-def late_rows(raw: DataFrame, stored: DataFrame, spec: FamilySpec, *, grain: str = "5 minutes",
-              watermark: str = "1 minute") -> int:
-    """Raw rows of closed windows that the stream's stored rollup lacks, because they came too late.
 
-    The stream's own progress counts rows after they were partly aggregated, and keeps recent batches only.
+def late_rows(query: StreamingQuery, held_before: int, held_after: int) -> int:
+    """Rows that a run of ``stream_rollup`` dropped because they came too late.
+
+    What arrived was either written, or is held in open windows, or was late. Spark's own progress counts
+    late rows after they were partly aggregated. Raise ``spark.sql.streaming.numRecentProgressUpdates`` for runs of over 100 batches.
     """
-    times = raw.select(spec.event_time().alias(TIME)).where(F.col(TIME).isNotNull())
-    mark = times.agg(F.max(TIME) - F.expr(f"interval {watermark}")).first()[0]
-    closed = times.where(F.window(TIME, grain).end <= F.lit(mark)).count()
-    count = next(m.name for m in spec.measures if m.kind == "count")
-    return closed - (stored.agg(F.sum(q(spec.prefix + count))).first()[0] or 0)
+    return observed(query, "arrived") - observed(query, "written") - (held_after - held_before)
+
+
+def _ahead(time: Column, arrival: Column, most: str) -> Column:
+    return F.coalesce(time > arrival + F.expr(f"interval {most}"), F.lit(False))
+
+
+def plausible(stream: DataFrame, time: Column, arrival: Column, most: str = "5 minutes") -> DataFrame:
+    """Rows that aren't dated more than ``most`` after their arrival."""
+    return stream.where(~_ahead(time, arrival, most))
+
+
+def misdated(stream: DataFrame, time: Column, arrival: Column, most: str = "5 minutes") -> DataFrame:
+    """Rows that are dated more than ``most`` after their arrival: their sender's clock is wrong."""
+    return stream.where(_ahead(time, arrival, most))
 
 
-def dedupe_stream(stream: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def dedupe_stream(stream: DataFrame, key: str, columns: list[str], time: str = "event_time", within: str | None = None) -> DataFrame:
     """Each non-NULL key once (its first copy in stream order); NULL keys pass through.
 
     State holds every key seen, so a redelivery in a later micro-batch is
     dropped too. For unbounded key sets use the RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``); with a known bound
-    on redelivery delay, ``dropDuplicatesWithinWatermark`` expires old keys.
+    (``spark.sql.streaming.stateStore.providerClass``). Where redeliveries have a known
+    bound, ``within`` drops copies whose ``time`` is at most so much later, and forgets keys after it.
     """
-    keyed = stream.where(F.col(key).isNotNull()).dropDuplicates([key]).select(*columns)
-    unkeyed = stream.where(F.col(key).isNull()).select(*columns)
-    return keyed.unionByName(unkeyed)
+    keyed = stream.where(F.col(key).isNotNull())
+    once = keyed.withWatermark(time, within).dropDuplicatesWithinWatermark([key]) if within else keyed.dropDuplicates([key])
+    return once.select(*columns).unionByName(stream.where(F.col(key).isNull()).select(*columns))
 
 
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:

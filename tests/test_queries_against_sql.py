@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from logrollup.plans import addresses, cloudtrail, firewall, quality, vpc, waf
+from logrollup.plans import addresses, cloudtrail, firewall, gaps, quality, trails, unique, vpc, waf
 from tests.helpers import duck, rows_of, sql_rows
 
 CASES = [
@@ -34,7 +34,7 @@ CASES = [
     (cloudtrail, "cloudtrail_compact_rollup"), (waf, "waf_rollup_refresh"), (waf, "waf_distinct_rollup"),
     (vpc, "vpc_flow_detail"), (vpc, "vpc_extended_detail"), (quality, "waf_export_counts"),
     (waf, "waf_null_rollup"), (cloudtrail, "cloudtrail_null_rollup"), (addresses, "address_activity"),
-    (firewall, "firewall_alert_traffic"),
+    (firewall, "firewall_alert_traffic"), (trails, "blocked_client_trail"), (trails, "role_api_use"), (gaps, "flow_log_gaps"),
 ]
 
 
@@ -66,6 +66,15 @@ def test_approximate_unique_clients_within_tolerance(spark, cons):
         assert abs(approx - exact) <= 0.15 * exact
 
 
+def test_stored_unique_addresses_within_tolerance(spark, cons):
+    for folder, con in cons.values():
+        got = {r[:3]: r[3:] for r in rows_of(unique.stored_unique_addresses(spark, folder))}
+        exact = {r[:3]: r[3:] for r in sql_rows(con, unique.EXACT_UNIQUE_ADDRESSES_SQL)}
+        assert got.keys() == exact.keys()
+        for key, (records, addresses) in exact.items():
+            assert got[key][0] == records and abs(got[key][1] - addresses) <= 0.15 * addresses
+
+
 @pytest.mark.parametrize("measure,order", [("flows", "count(*)"), ("packets", "coalesce(sum(packets), 0)")])
 def test_top_talkers_rank_by_any_measure(spark, cons, measure, order):
     folder, con = cons["sf0.01"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logrollup.operators.rollup import VPC_SPEC, rollup
 from logrollup.plans import stored, vpc
-from logrollup.plans.current import refresh_from_files
+from logrollup.plans.current import family_rollup, refresh_from_files
 from logrollup.session import read_table
 from logrollup.sources.store import Store
 from logrollup.sources.views import refresh_days
@@ -56,7 +56,7 @@ def test_new_files_rewrite_only_the_days_they_touch(spark, odd, scratch):
     flows = read_table(spark, odd, "flow_logs")
     source, store = scratch + "/in", Store(spark, scratch + "/view")
     read = lambda files: spark.read.schema(flows.schema).parquet(*files)
-    refresh = lambda: {r.day: r for r in refresh_from_files(store, VPC_SPEC, source, read).collect()}
+    refresh = lambda: {r.day: r for r in refresh_from_files(store, family_rollup(VPC_SPEC), source, read).collect()}
     by_start = flows.withColumn("_day", F.to_date(F.timestamp_seconds("start")))
     by_start.where("_day <= '2026-03-03' or _day is null").drop("_day").write.parquet(source + "/first")
     assert refresh().keys() >= {DAY[1], DAY[2]}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logrollup.operators.rollup import VPC_SPEC, vpc_rollup
 from logrollup.sources import schemas
 from logrollup.sources.readers import read_vpc
-from logrollup.streaming.streams import Trigger, dedupe_stream, late_rows, stream_rollup
+from logrollup.streaming.streams import Trigger, dedupe_stream, held_rows, late_rows, stream_rollup
 
 T0 = 1772409600  # 2026-03-02 00:00:00 UTC
 
@@ -35,18 +35,21 @@ def test_stream_writes_closed_windows_once_and_drops_late_rows(spark, scratch):
     src, sink, ckpt = local + "/in", local + "/out", local + "/ckpt"
     # First batch: events up to 00:10:30, so the watermark reaches 00:09:30.
     write_lines(src, "a.txt", [T0 + 10, T0 + 200, T0 + 310, T0 + 630])
-    run(spark, src, sink, ckpt)
-    assert late_rows(read_vpc(spark, src), spark.read.parquet(sink), VPC_SPEC) == 0
+    assert held_rows(spark, ckpt) == 0
+    first = run(spark, src, sink, ckpt)
+    held = held_rows(spark, ckpt)
+    assert held == 2 and late_rows(first, 0, held) == 0
     # Second run on the same checkpoint: five late rows for 00:00, and a row that closes 00:05.
     write_lines(src, "b.txt", [T0 + 20 + i for i in range(5)] + [T0 + 1000])
-    run(spark, src, sink, ckpt)
+    second = run(spark, src, sink, ckpt)
     out = spark.read.parquet(sink)
     windows = sorted((r["start_time"], r["n"]) for r in out.groupBy("start_time").agg(
         F.sum("`aws.vpc.total_count`").alias("n")).collect())
     assert windows[0] == (dt.datetime(2026, 3, 2, 0, 0), 2)
     assert windows[1] == (dt.datetime(2026, 3, 2, 0, 5), 1)
     assert all(w < dt.datetime(2026, 3, 2, 0, 15) for w, _ in windows)
-    assert late_rows(read_vpc(spark, src), out, VPC_SPEC) == 5
+    assert late_rows(second, held, held_rows(spark, ckpt)) == 5
+    assert held_rows(spark, ckpt) == 1
 
 
 def test_streamed_table_rollup_keeps_null_keys_and_counts_late_rows_of_each_run(spark, sf01, scratch):
@@ -106,6 +109,44 @@ def test_stream_dedupe_drops_copies_across_batches(spark, scratch):
     assert got == [("", "c"), ("", "c"), ("r1", "a"), ("r2", "b"), ("r3", "d")]
 
 
+def test_stream_dedupe_forgets_ids_after_the_delay(spark, scratch):
+    src, schema = scratch + "/in", "rid string, event_time timestamp"
+    at = lambda minute: dt.datetime(2026, 3, 2, 0, minute)
+
+    def once(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        out = dedupe_stream(spark.readStream.schema(schema).parquet(src), "rid", ["rid", "event_time"], within="10 minutes")
+        q = out.writeStream.format("parquet").option("checkpointLocation", scratch + "/ckpt").trigger(availableNow=True).start(scratch + "/out")
+        q.awaitTermination()
+        kept = sorted((r.rid or "", r.event_time.minute) for r in spark.read.parquet(scratch + "/out").collect())
+        return kept, q.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
+
+    assert once(("a", at(0)), ("b", at(1)), ("a", at(2)), (None, at(1))) == ([("", 1), ("a", 0), ("b", 1)], 2)
+    assert once(("a", at(8)))[0] == [("", 1), ("a", 0), ("b", 1)]
+    assert once(("c", at(50))) == ([("", 1), ("a", 0), ("b", 1), ("c", 50)], 1)
+
+
+def test_requests_with_a_wrong_clock_close_no_windows(spark, scratch):
+    """Made-up requests, minutes after the start; the second and third runs add files."""
+    import json
+
+    from logrollup.plans.streams import waf_guarded_windows
+    from logrollup.session import stable_path
+
+    def deliver(*minutes):
+        rows = [(str((T0 + 60 * came) * 1000), json.dumps({"timestamp": (T0 + 60 * sent) * 1000})) for came, sent in minutes]
+        spark.createDataFrame([*rows, (None, "{}"), ("1", '{"timest')], "ingestionTime string, message string").coalesce(1).write.mode(
+            "append").parquet(scratch + "/waf_envelopes.parquet")
+        return sorted((r.start_time.minute, r.requests) for r in waf_guarded_windows(spark, scratch).collect())
+
+    assert deliver((1, 0), (2, 1), (3, 8), (4, 500_000)) == [(0, 2)]
+    assert deliver((8, 7), (12, 17)) == [(0, 2), (5, 2)]
+    assert waf_guarded_windows(spark, scratch).count() == 2
+    folder = stable_path(spark, "streams/waf_guarded_windows", scratch)
+    assert spark.read.parquet(folder + "/misdated").count() == 1
+    assert [r.misdated for r in spark.read.parquet(folder + "/misdated_runs").orderBy("run_at").collect()] == [1, 0, 0]
+
+
 def test_declared_schema_is_kept_for_streams(spark, scratch):
     local = scratch.replace("file:", "")
     write_lines(local + "/in", "a.txt", [T0])
