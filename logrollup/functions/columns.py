@@ -63,6 +63,11 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(elements) == 1), F.lit(False))
 
 
+def parsed_json(text: Column, schema: str, alias: str) -> Column:
+    """JSON text as a row, to be selected once: however many of its fields are used after, each text is parsed once."""
+    return F.explode(F.array(F.from_json(text, schema))).alias(alias)
+
+
 def iso_text(c: Column) -> Column:
     """ISO-8601 text to a timestamp, keeping fractions; anything else gives NULL."""
     return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp"))

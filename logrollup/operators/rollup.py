@@ -21,7 +21,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrollup.functions.columns import epoch_millis_text, epoch_seconds, iso_text, path
+from logrollup.functions.columns import TIMESTAMP_SECONDS, epoch_millis_text, epoch_seconds, iso_text, path
 
 TIME = "_event_time"
 
@@ -56,6 +56,8 @@ class FamilySpec:
     keys: tuple[Key, ...]
     measures: tuple[Measure, ...]
     extra_keys: dict[str, Key] = field(default_factory=dict)
+    #: What a raw row with a valid time fulfils, in a form that a Parquet scan can apply.
+    scan_filter: Callable[[], Column] | None = None
 
 
 def _vpc_time() -> Column:
@@ -97,6 +99,7 @@ VPC_SPEC = FamilySpec(
         Measure("total_packets", "sum", _col("packets")),
     ),
     extra_keys={"dstport": Key("dstport", _col("dstPort"), 0, "int")},
+    scan_filter=lambda: F.col("start").between(*TIMESTAMP_SECONDS),
 )
 
 WAF_SPEC = FamilySpec(
@@ -213,6 +216,8 @@ def project(
     The projection names only the fields the rollup needs, so the Parquet scan
     reads only those columns (nested fields included).
     """
+    if spec.scan_filter:
+        df = df.where(spec.scan_filter())
     chosen = [k for k in spec.keys if keys is None or k.name in keys]
     chosen += [spec.extra_keys[e] for e in extra]
     cols = [spec.event_time().alias(TIME)]

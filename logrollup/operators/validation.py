@@ -121,14 +121,17 @@ def path_coverage(messages: DataFrame, text_col: str, expected: list[str]) -> Da
 
     Every message that is a complete JSON object contributes each of its
     distinct key paths once (dotted for nested objects, '[]' for list
-    elements). Counting is a Spark aggregate; the expected list is a fixed
-    set of names attached with a full outer join.
+    elements). Messages of one structure are counted together in Spark and have the same paths, so
+    only one of them is walked. A list that mixes objects with other values hides their keys from the
+    structure; messages with one are only counted with equal texts.
     """
     text = F.col(text_col)
-    objects = messages.where(is_json_object(text))
+    objects = messages.where(is_json_object(text)).select(text.alias("text"), F.schema_of_variant(F.parse_json(text)).alias("structure"))
+    alike = F.when(F.contains("structure", F.lit("VARIANT")), F.col("text")).otherwise(F.col("structure"))
+    structures = objects.groupBy(alike.alias("structure")).agg(F.min("text").alias("text"), F.count("*").alias("n"))
     found = (
-        objects.select(F.explode(json_key_paths(text)).alias("path"))
-        .groupBy("path").agg(F.count(F.lit(1)).alias("messages"))
+        structures.select(F.explode(json_key_paths(F.col("text"))).alias("path"), "n")
+        .groupBy("path").agg(F.sum("n").alias("messages"))
     )
     wanted = messages.sparkSession.createDataFrame([(p,) for p in expected], "path string")
     return (

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrollup.functions.columns import epoch_millis_text_to_ms, is_json_object, q
+from logrollup.functions.columns import epoch_millis_text_to_ms, is_json_object, parsed_json, q
 from logrollup.operators.aggregates import materialize
 from logrollup.operators.rollup import WAF_SPEC, rollup, short_names
 from logrollup.plans.current import add_to_days, family_rollup
@@ -33,10 +33,9 @@ def export_requests(envelopes: DataFrame, message_field: str = "message") -> Dat
     copies, and ``dims`` holds its window and keys. Unreadable messages and requests without a valid time are left out.
     """
     message = q(message_field)
-    # A list of one element is parsed once, however many of its fields are used.
     parsed = envelopes.where(is_json_object(message)).select(
         message.alias("message"), epoch_millis_text_to_ms(F.col("ingestionTime")).alias("ingested"),
-        F.explode(F.array(F.from_json(message, schemas.WAF))).alias("request"))
+        parsed_json(message, schemas.WAF, "request"))
     keys = [k.value().alias(k.name) for k in WAF_SPEC.keys]
     request_id = F.col("httpRequest.requestId")
     named = parsed.select("message", "ingested", "request.*").select(

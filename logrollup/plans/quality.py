@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logrollup.functions.columns import epoch_millis_text_to_ms, is_json_object
+from logrollup.functions.columns import epoch_millis_text_to_ms, is_json_object, parsed_json, path
 from logrollup.operators import aggregates as Q
 from logrollup.operators.rollup import VPC_SPEC, vpc_rollup
 from logrollup.operators.validation import path_coverage, profile_columns, profile_leaves, reconcile, rollup_reduction
@@ -88,13 +88,8 @@ EXPORT_FIELDS = [
 def unwrap_requests(envelopes: DataFrame, message_field: str = "message") -> tuple[DataFrame, DataFrame]:
     """(requests, quarantine): readable messages as request rows, the rest set aside unchanged."""
     parsed, quarantine = unwrap_export(envelopes, message_field, schemas.WAF_EXPORT_FIELDS)
-    cols = [F.col("ingestionTime"), F.col("logStream")]
-    for name, src in EXPORT_FIELDS:
-        c = F.col("request")
-        for part in src.split("."):
-            c = c.getField(part)
-        cols.append(c.alias(name))
-    return parsed.select(*cols), quarantine
+    fields = [path("request." + src).alias(name) for name, src in EXPORT_FIELDS]
+    return parsed.select("ingestionTime", "logStream", *fields), quarantine
 
 
 def waf_export_unwrap(spark: SparkSession, base: str, message_field: str = "message",
@@ -110,16 +105,10 @@ def waf_export_unwrap(spark: SparkSession, base: str, message_field: str = "mess
     env = read_table(spark, base, "waf_envelopes")
     msg = F.col(f"`{message_field}`")
     ok = is_json_object(msg)
-    request = F.from_json(msg, schemas.WAF_EXPORT_FIELDS)
-    fields = []
-    for name, src in EXPORT_FIELDS:
-        c = request
-        for part in src.split("."):
-            c = c.getField(part)
-        fields.append(F.when(ok, c).alias(name))
-    envelope = [F.when(~ok, F.col(f"`{c}`")).alias("_env_" + c) for c in env.columns]
-    split = Q.materialize(env.select(ok.alias("_ok"), "ingestionTime", "logStream", *fields, *envelope),
-                          "export_unwrap")
+    fields = [F.when(F.col("_ok"), path("_request." + src)).alias(name) for name, src in EXPORT_FIELDS]
+    envelope = [F.when(~F.col("_ok"), F.col(f"`{c}`")).alias("_env_" + c) for c in env.columns]
+    parsed = env.select("*", ok.alias("_ok"), parsed_json(msg, schemas.WAF_EXPORT_FIELDS, "_request"))
+    split = Q.materialize(parsed.select("_ok", "ingestionTime", "logStream", *fields, *envelope), "export_unwrap")
     target = quarantine_path or scratch_path(spark, "waf_export_quarantine")
     split.where(~F.col("_ok")).select(*[F.col("_env_" + c).alias(c) for c in env.columns]) \
         .write.mode("overwrite").parquet(target)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logrollup.functions.columns import check_interval, epoch_millis_text, header, iso_seconds_text, path
 from logrollup.operators import aggregates as Q
 from logrollup.operators.detail import waf_detail
-from logrollup.operators.filters import apply_controls, dedupe, time_range
+from logrollup.operators.filters import apply_controls, dedupe, match, time_range
 from logrollup.operators.rollup import WAF_SPEC, short_names, waf_rollup
 from logrollup.session import read_table, stable_path
 from logrollup.sources.readers import from_flat
@@ -99,7 +99,7 @@ def requests_by_action(view: DataFrame, n: int = 5) -> DataFrame:
 
 
 def total_blocked(view: DataFrame) -> DataFrame:
-    blocked = view.where(F.col("action") == F.lit("BLOCK"))
+    blocked = match(view, "action", "BLOCK")
     return blocked.groupBy("action").agg(F.sum("w").alias("requests"))
 
 
@@ -118,7 +118,7 @@ def by_acl(view: DataFrame, n: int = 10, per_key: bool = False) -> DataFrame:
 
 
 def by_rule(view: DataFrame, n: int = 5, blocked_only: bool = True, per_key: bool = False) -> DataFrame:
-    v = view.where(F.col("action") == F.lit("BLOCK")) if blocked_only else view
+    v = match(view, "action", "BLOCK") if blocked_only else view
     return _top(v, "rule_id", n, "rule_id", per_key, other="Other")
 
 
@@ -127,7 +127,7 @@ def by_source(view: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
 
 
 def country_map(view: DataFrame, countries: DataFrame, n: int = 5, per_key: bool = False) -> DataFrame:
-    """Top countries matched to the country table on the two-letter code.
+    """Top countries matched to the country table on the two-letter code; of several names for a code the first counts.
 
     Only the kept codes (at most n, broadcast) select rows of the country
     table; the small result is then attached to the top rows.
@@ -135,7 +135,7 @@ def country_map(view: DataFrame, countries: DataFrame, n: int = 5, per_key: bool
     top = _top(view, "country", n, "country_code", per_key)
     names = (
         countries.join(F.broadcast(top.select("country_code")), F.col("iso2") == F.col("country_code"), "left_semi")
-        .select(F.col("iso2").alias("country_code"), F.col("name").alias("country_name"))
+        .groupBy(F.col("iso2").alias("country_code")).agg(F.min("name").alias("country_name"))
     )
     return top.join(names, "country_code", "left").select("country_code", "country_name", "requests", "rank")
 
@@ -492,7 +492,7 @@ t AS (SELECT * FROM (
          (row_number() OVER (ORDER BY count(*) DESC, httpRequest.country))::INTEGER AS rank
   FROM counted WHERE httpRequest.country IS NOT NULL GROUP BY 1) WHERE rank <= 5)
 SELECT t.country_code, c.name AS country_name, t.requests, t.rank
-FROM t LEFT JOIN country_codes c ON c.iso2 = t.country_code"""
+FROM t LEFT JOIN (SELECT iso2, min(name) AS name FROM country_codes GROUP BY iso2) c ON c.iso2 = t.country_code"""
 
 WAF_BY_MATCHING_RULE_SQL = f"""WITH {_COUNTED},
 e AS (SELECT DISTINCT rowid AS rid, unnest(list_distinct(list_transform(nonTerminatingMatchingRules, lambda r: r.ruleId))) AS rule_id

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from logrollup.functions.columns import is_json_object, q
+from logrollup.functions.columns import is_json_object, parsed_json, q
 from logrollup.session import use_utc
 from logrollup.sources import schemas
 
@@ -81,7 +81,7 @@ def unwrap_export(envelopes: DataFrame, message_field: str = "message",
     """
     msg = q(message_field)
     ok = is_json_object(msg)
-    parsed = envelopes.where(ok).withColumn("request", F.from_json(msg, schema))
+    parsed = envelopes.where(ok).select("*", parsed_json(msg, schema, "request"))
     quarantine = envelopes.where(~ok)
     return parsed, quarantine
 

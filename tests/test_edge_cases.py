@@ -60,3 +60,21 @@ def test_stream_dedupe_resumes(spark, data_root, scratch):
     requests.limit(200).write.mode("append").parquet(source)  # a redelivery of everything
     again = streams.waf_stream_dedupe(spark, scratch).filter("requestId is not null")
     assert again.count() == first == again.select("requestId").distinct().count()
+
+
+def test_repeated_countries_and_flow_times_in_microseconds_harm_no_query(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from logrollup.plans import vpc, waf
+    from logrollup.session import read_table
+
+    countries = read_table(spark, odd, "country_codes")
+    countries.unionByName(countries.withColumn("name", F.concat("name", F.lit(" (again)")))).write.parquet(scratch + "/country_codes.parquet")
+    read_table(spark, odd, "waf_requests").write.parquet(scratch + "/waf_requests.parquet")
+    assert sorted(map(repr, waf.waf_country_map(spark, scratch).collect())) == sorted(map(repr, waf.waf_country_map(spark, odd).collect()))
+
+    flows = read_table(spark, odd, "flow_logs")
+    wrong = flows.limit(5).withColumn("start", F.lit(1772409600000000))  # made-up rows with a start in microseconds
+    flows.unionByName(wrong).write.parquet(scratch + "/flow_logs.parquet")
+    assert vpc.vpc_total_flows(spark, scratch).first() == vpc.vpc_total_flows(spark, odd).first()
+    assert vpc.vpc_minute_rollup(spark, scratch).count() == vpc.vpc_minute_rollup(spark, odd).count()

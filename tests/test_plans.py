@@ -26,7 +26,7 @@ def test_rollup_is_one_shuffle_with_partial_aggregate(spark, sf01):
     text = plan(vpc_rollup(read_table(spark, sf01, "flow_logs"), defaults=True, unit="bytes"))
     assert shuffles(text) == 1
     assert "partial_count" in text and "partial_sum" in text
-    assert "PushedFilters: [IsNotNull(start)]" in text
+    assert "PushedFilters: [IsNotNull(start), GreaterThanOrEqual(start,0), LessThanOrEqual(start,253402300799)]" in text
 
 
 def test_scan_reads_only_the_needed_columns(spark, sf01):
@@ -68,4 +68,5 @@ def test_dashboard_panels_read_the_written_aggregate_not_the_raw_table(spark, sf
     text = plan(waf.waf_dashboard(spark, sf01))
     locations = re.findall(r"Location: InMemoryFileIndex \[([^\]]*)\]", text)
     assert locations and not any("waf_requests.parquet" in loc for loc in locations)
-    assert any("country_codes.parquet" in loc for loc in locations)
+    # The map's names are looked up where they are returned; the long form has none.
+    assert "country_codes.parquet" in plan(waf.waf_country_map(spark, sf01))

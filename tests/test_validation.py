@@ -167,3 +167,12 @@ def test_export_unwrap_writes_the_unreadable_envelopes_unchanged(spark, sf01, od
         assert (requests.count(), quarantine.count()) == (counts["parsed"], counts["quarantined"])
         assert quarantine.columns == env.columns
         assert quarantine.exceptAll(env).count() == 0
+
+
+def test_coverage_counts_keys_that_lists_of_mixed_values_hide(spark):
+    from logrollup.operators.validation import path_coverage
+
+    texts = ['{"a": [1, {"b": 2}]}', '{"a": [1, {"c": 2}]}', '{"a": [{"b": 1}, {"c": null}]}', '{"a": [{"c": 7}, {"b": 1}]}', '{"x": {"y z": 1}}']
+    found = path_coverage(spark.createDataFrame([(t,) for t in texts], "m string"), "m", ["a", "q"])
+    assert {r.path: (r.messages, r.expected) for r in found.collect()} == {
+        "a": (4, True), "a[].b": (3, False), "a[].c": (3, False), "x": (1, False), "x.y z": (1, False), "q": (0, True)}
