@@ -34,6 +34,8 @@ HIT_SHARE = 20
 #: Bytes of benchmark text that are looked up at a time, and of document text in one suffix array.
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 2 << 20
+#: Occurrences that are looked at together.
+PART = 1 << 19
 
 
 @dataclass
@@ -72,8 +74,11 @@ def index_items(names: list[str], texts: list[str | None], width: int) -> Window
     return Windows(vocabulary, *keys, at, length, item, names)
 
 
-def find(words: Words, windows: Windows, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a window in some documents: its first word there, and the window's number."""
+def find(words: Words, windows: Windows, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every occurrence of a window in some documents: its first word there, and the window's number.
+
+    They come in parts of whole items. Where many items share text, all their occurrences would not fit in memory.
+    """
     here = np.arange(len(words.hashes))
     ranks = np.minimum(np.searchsorted(windows.vocabulary, words.hashes), len(windows.vocabulary) - 1)
     ranks = np.where(windows.vocabulary[ranks] == words.hashes, ranks + 1, 0)
@@ -82,14 +87,23 @@ def find(words: Words, windows: Windows, width: int) -> tuple[np.ndarray, np.nda
     known = np.minimum(unknown[np.searchsorted(unknown, here)], np.repeat(words.splits[1:], words.counts)) - here
     at = np.flatnonzero(known >= windows.length.min())
     if not len(at):
-        return at, at
+        return
     suffixes = _keys(ranks, at, known[at], width, 0)
     order = np.argsort(suffixes, kind="stable")
     suffixes, at = suffixes[order], at[order]
     low, high = np.searchsorted(suffixes, windows.first, "left"), np.searchsorted(suffixes, windows.last, "right")
     n = high - low
-    window = np.repeat(np.arange(len(n)), n)
-    return at[np.arange(len(window)) - np.repeat(np.cumsum(n) - n, n) + low[window]], window
+    ends = np.append(np.flatnonzero(np.diff(windows.item)) + 1, len(n))  # of the items' windows
+    found = np.append(0, np.cumsum(n))
+    start = 0
+    while start < len(n):
+        later = ends[ends > start]
+        end = int(later[max(0, int(np.searchsorted(found[later], found[start] + PART, side="right")) - 1)])
+        part = n[start:end]
+        window = np.repeat(np.arange(start, end), part)
+        if len(window):
+            yield at[np.arange(len(window)) - np.repeat(np.cumsum(part) - part, part) + low[window]], window
+        start = end
 
 
 def match_lengths(at: np.ndarray, window: np.ndarray, windows: Windows) -> np.ndarray:
@@ -137,18 +151,18 @@ def _search(windows: Windows | None, width: int):
                     found[first + i]["n_words"] = n
                 if windows is None or not len(words.hashes):
                     continue
-                at, window = find(words, windows, width)
-                longest = match_lengths(at, window, windows)
-                document = np.searchsorted(words.splits, at, side="right") - 1
-                order = np.argsort(document, kind="stable")
-                cuts = np.flatnonzero(np.diff(document[order])) + 1
-                for group in np.split(order, cuts) if len(order) else ():
-                    i = int(document[group[0]])
-                    x, start = found[first + i], np.unique(at[group] - words.splits[i] + (windows.length[window[group]] << 40))
-                    spans = [(int(s & (1 << 40) - 1), int((s & (1 << 40) - 1) + (s >> 40))) for s in start]
-                    x["spans"] = [{"start": s, "end": e} for s, e in union(spans + [(y["start"], y["end"]) for y in x["spans"]])]
-                    x["items"] = sorted({*x["items"], *(windows.names[j] for j in np.unique(windows.item[window[group]]))})
-                    x["longest"] = max(x["longest"], int(longest[group].max()))
+                for at, window in find(words, windows, width):
+                    longest = match_lengths(at, window, windows)
+                    document = np.searchsorted(words.splits, at, side="right") - 1
+                    order = np.argsort(document, kind="stable")
+                    cuts = np.flatnonzero(np.diff(document[order])) + 1
+                    for group in np.split(order, cuts) if len(order) else ():
+                        i = int(document[group[0]])
+                        x, start = found[first + i], np.unique(at[group] - words.splits[i] + (windows.length[window[group]] << 40))
+                        spans = [(int(s & (1 << 40) - 1), int((s & (1 << 40) - 1) + (s >> 40))) for s in start]
+                        x["spans"] = [{"start": s, "end": e} for s, e in union(spans + [(y["start"], y["end"]) for y in x["spans"]])]
+                        x["items"] = sorted({*x["items"], *(windows.names[j] for j in np.unique(windows.item[window[group]]))})
+                        x["longest"] = max(x["longest"], int(longest[group].max()))
             columns = [pa.array(found, _FOUND) if k == 1 else batch.column(k) for k in range(batch.num_columns)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 

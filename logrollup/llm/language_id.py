@@ -22,6 +22,7 @@ from logrollup.session import read_table
 
 #: Labelled documents a language that its model learns from, and one in how many of them calibrates the rejection.
 TRAINING_DOCUMENTS = 1_000
+TRAINING_BYTES = 16 << 20
 CALIBRATION = 5
 FOLDS, HELD_OUT = 4, 2
 ORDER = 4
@@ -156,13 +157,15 @@ def train(samples: dict[str, pa.Array]) -> Models:
 
 def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
         training_documents: int = TRAINING_DOCUMENTS) -> Models | None:
-    """Train on at most ``training_documents`` documents of each language outside the held-out fold; None without any."""
+    """Train on about ``training_documents`` rows and TRAINING_BYTES of each language at most, outside the held-out fold; None without any."""
     known = docs.select(F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{id_col}`").alias("_id"),
                         F.col(f"`{text_col}`").alias("text")).filter(fold(F.col("_id"), FOLDS) != HELD_OUT).dropna()
-    # Only hashes of ids compete for the sample, in the aggregate's buffers; texts of the chosen follow.
-    number = F.xxhash64("_id", F.lit("language"))
-    share = known.groupBy("lang").agg(F.count("*").alias("_n"))
-    rate = F.least(F.lit(1.0), F.lit(float(training_documents)) / F.col("_n"))
+    # Rows are drawn, not ids or texts, so that copies don't come along; long texts lower the rate.
+    number = F.xxhash64(F.monotonically_increasing_id(), F.lit("language"))
+    known = known.withColumn("_number", number)
+    number = F.col("_number")
+    share = known.groupBy("lang").agg(F.count("*").alias("_n"), F.sum(F.octet_length("text")).alias("_bytes"))
+    rate = F.least(F.lit(1.0), F.lit(float(training_documents)) / F.col("_n"), F.lit(float(TRAINING_BYTES)) / F.greatest(F.col("_bytes"), F.lit(1)))
     drawn = known.join(F.broadcast(share), "lang").filter(F.pmod(number, F.lit(1_000_003)) < rate * 1_000_003)
     rows = drawn.select("lang", "text").toArrow()
     if not len(rows):
@@ -203,7 +206,7 @@ def identify_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "d
     Returns one row per input row: ``id_col``, ``held_out``, ``lang_pred`` (a language seen in
     ``lang_col``, or "und" for a text that is null or has no letter), ``score`` from 0 to 1, and
     ``sure``, which is false where the text resembles no known language. ``lang_col`` is
-    only read to train, never for the row that is judged.
+    only read to train, never for the row that is judged. Of languages that fit equally well the first by name is taken.
     """
     models = fit(docs, lang_col, id_col, text_col, training_documents)
     result = "lang_pred string, score double, sure boolean"

@@ -116,9 +116,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                      training_documents: int = TRAINING_DOCUMENTS, threshold: float = THRESHOLD) -> DataFrame:
     """Score every row's whole text from 0 to 1 for quality.
 
-    Learns from at most ``training_documents`` labelled documents outside the held-out fold.
+    Learns from at most ``training_documents`` labelled rows outside the held-out fold (see ``labelled_sample``).
     Returns one row per input row: ``id_col``, ``held_out``, ``score`` and ``predicted`` (1
-    from ``threshold`` on). Without any label every score is one half.
+    from ``threshold`` on). Without any label every score is one half. Null, empty and wordless texts all get
+    the same score, that of the model's constant term; repeated rows get the same score each.
     """
     weights = fit(labelled_sample(docs, labels, label, training_documents, FOLDS, HELD_OUT, id_col, text_col))
     scored = score_rows(docs, lambda texts: {"score": score(texts, weights)}, "score double", id_col, text_col)

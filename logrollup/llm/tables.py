@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,20 +38,28 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
+#: Bytes of text in a sample of labelled documents.
+SAMPLE_BYTES = 64 << 20
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, folds: int, held_out: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """At most ``rows`` labelled documents outside the held-out fold: ``text`` and ``label``, in a fixed order.
+                    id_col: str = "doc_id", text_col: str = "text", most_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """At most ``rows`` labelled rows of at most ``most_bytes`` in all, outside the held-out fold: ``text`` and ``label``, in a fixed order.
 
-    The ids are drawn by hash, so the sample is the same at every run. Only they travel; the
-    documents are not shuffled. Rows without id or label are left out.
+    Rows are drawn by hash, so the sample is the same at every run. Only ids, hashes and lengths travel until the
+    rows are chosen. Of rows with the same id and text one can be drawn, and of several labels for an id the largest counts. Rows without id or label are left out.
     """
     drawn = (labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label}`").cast("int").alias("label"))
              .dropna().filter(fold(F.col("_id"), folds) != held_out)
              .groupBy("_id").agg(F.max("label").alias("label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(rows))
-    texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    return (texts.join(F.broadcast(drawn), "_id").repartition(1).sortWithinPartitions(F.xxhash64("_id"), "text")
-            .select("text", "label"))
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    texts = docs.select(F.col(f"`{id_col}`").alias("_id"), text.alias("text"), F.xxhash64(text).alias("_text")).join(F.broadcast(drawn), "_id")
+    order = [F.xxhash64("_id"), F.col("_id"), F.col("_text")]
+    keys = texts.groupBy("_id", "_text").agg(F.max(F.octet_length("text")).cast("long").alias("_bytes")).orderBy(*order).limit(rows)
+    chosen = keys.withColumn("_sum", F.sum("_bytes").over(Window.orderBy(*order))).filter(F.col("_sum") <= most_bytes).select("_id", "_text")
+    sample = texts.join(F.broadcast(chosen), ["_id", "_text"]).groupBy("_id", "_text").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+    return sample.repartition(1).sortWithinPartitions(F.xxhash64("_id"), "text").select("text", "label")
 
 
 def score_rows(docs: DataFrame, score, result: str, id_col: str = "doc_id", text_col: str = "text", rows: bool = False) -> DataFrame:

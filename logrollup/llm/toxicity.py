@@ -104,9 +104,14 @@ def density(text: str, machine) -> float:
     hits = [(end, *found) for end, found in machine.iter(text)]
     if not hits:
         return 0.0
-    excused = [(end - size, end) for end, size, weight in hits if weight is None]
-    total = sum(weight for end, size, weight in hits
-                if weight is not None and not any(start <= end - size and end <= stop for start, stop in excused))
+    # Both lists end later and later. From the back, the earliest start of all exceptions that reach a hit's end decides.
+    exceptions = [(end, end - size) for end, size, weight in hits if weight is None]
+    total, start = 0.0, math.inf
+    for end, size, weight in reversed(hits):
+        while exceptions and exceptions[-1][0] >= end:
+            start = min(start, exceptions.pop()[1])
+        if weight is not None and start > end - size:
+            total += weight
     return math.log1p(1000 * total / (len(text.split()) + EXTRA_WORDS))
 
 
@@ -197,7 +202,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
                    training_documents: int = TRAINING_DOCUMENTS, threshold: float = THRESHOLD, rows: bool = False) -> DataFrame:
     """Score every row's whole text from 0 to 1 for toxicity.
 
-    Learns from at most ``training_documents`` labelled documents outside the held-out fold.
+    Learns from at most ``training_documents`` labelled rows outside the held-out fold (see ``labelled_sample``).
     Returns one row per input row: ``id_col``, ``held_out``, ``score`` and ``predicted`` (1 from
     ``threshold`` on), and with ``rows`` the input row as the struct ``document``. A null, empty or wordless text has no terms and gets the lowest score.
     """

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from logrollup.llm.components import connected_components, join_components
@@ -114,6 +115,15 @@ def test_benchmark_blocks_are_held_one_at_a_time(spark, table, texts, monkeypatc
     assert blocks._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
 
 
+def test_occurrences_of_items_that_open_alike_come_in_parts():
+    opening = " ".join(f"w{k}" for k in range(40))
+    windows = decontamination.index_items([str(i) for i in range(1600)], [f"{opening} own{i}" for i in range(1600)], 13)
+    text = pa.array([" ".join([opening] * 500)])
+    [(_, _, words)] = decontamination.word_pieces(text, decontamination.ALPHANUMERIC, lower=True)
+    sizes = [len(at) for at, _ in decontamination.find(words, windows, 13)]
+    assert sum(sizes) == 1600 * 28 * 500 and max(sizes) <= decontamination.PART
+
+
 def test_empty_tables(spark, table):
     empty = table([])
     for found in (exact_duplicates(empty), near_duplicates(empty), remove_repeats(empty),

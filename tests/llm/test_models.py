@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logrollup.llm import toxicity
 from logrollup.llm.language_id import identify_languages
 from logrollup.llm.lm_scoring import CLASSES, Network, count_words, fit, score_likelihood
 from logrollup.llm.quality_classifier import classify_quality
+from logrollup.llm.tables import labelled_sample
 from logrollup.llm.toxicity import score_toxicity
 from tests.llm.conftest import SCHEMA, lower, space_words
 
@@ -105,3 +108,34 @@ def test_network_probabilities_are_normalised():
     context = np.repeat(np.arange(8).reshape(2, 4), CLASSES, axis=0)
     logs = network.log_probabilities(context, np.tile(np.arange(CLASSES), 2))
     assert np.allclose(np.exp(logs).reshape(2, -1).sum(axis=1), 1, atol=1e-4)
+
+
+def test_excused_terms_take_linear_time():
+    """A term is excused when any exception phrase covers it, wherever that phrase starts."""
+    lexicon = toxicity.Lexicon({" can ": 1.0, " tr": 2.0}, ["trash can", "big trash can full"])
+    machine = lexicon.automaton()
+    weight = lambda text: round(np.expm1(toxicity.density(f" {text} ", machine)) * (len(text.split()) + toxicity.EXTRA_WORDS) / 1000, 6)
+    assert weight("trash can") == weight("a big trash can full trash can") == 0
+    assert weight("can trash can can") == 2 and weight("big trash") == 2 and weight("trash tray can") == 5
+    long = "trash can " * 100_000
+    began = time.process_time()
+    assert weight(long.strip()) == 0 and time.process_time() - began < 20
+
+
+def test_samples_are_bounded_whatever_ids_repeat(spark):
+    rows = [(7, f"text {i % 3000}") for i in range(5000)] + [(i, "x" * 100) for i in range(100, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in {i for i, _ in rows}] + [(7, 0)], "doc_id long, toxic int")
+    sample = lambda **kw: labelled_sample(docs, labels, "toxic", folds=1, held_out=1, **kw).collect()
+    assert len(sample(rows=10)) == 10
+    whole = sample(rows=100_000)
+    assert len(whole) == 3100 and {r.label for r in whole} == {1}
+    assert 0 < sum(len(r.text) for r in sample(rows=100_000, most_bytes=5000)) <= 5000
+
+
+def test_models_take_empty_tables_and_long_texts(corpus):
+    docs, labels = corpus
+    long = docs.limit(1).withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 10_000))
+    for run in (lambda d: score_toxicity(d, labels), lambda d: classify_quality(d, labels), identify_languages, score_likelihood):
+        assert run(docs.limit(0)).collect() == []
+        assert len(run(docs.unionByName(long)).collect()) == docs.count() + 1
