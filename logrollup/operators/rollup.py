@@ -21,9 +21,11 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrollup.functions.columns import TIMESTAMP_SECONDS, epoch_millis_text, epoch_seconds, iso_text, path
+from logrollup.functions.columns import TIMESTAMP_SECONDS, epoch_millis_text, epoch_seconds, iso_text, path, q
 
 TIME = "_event_time"
+#: Raw rows that are grouped together when a whole view is built; their groups fit in a task's memory.
+SLICE_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -288,6 +290,24 @@ def rollup(
     return aggregate(projected, spec, grain=grain, unit=unit)
 
 
+def rollup_by_day(df: DataFrame, spec: FamilySpec) -> DataFrame:
+    """The five-minute rollup that keeps NULL keys, laid out for writing by day.
+
+    Keys are close to unique within five minutes, so combining rows before the shuffle saves nothing and fills the memory of
+    tasks that read much. Here raw rows are shuffled once, by day and slice of their keys, and grouped where they then are.
+    A day has as many slices as its rows need, so tasks stay small however much the logs grow.
+    """
+    rows = project(df, spec)
+    sizes = [r["count"] for r in rows.groupBy(F.to_date(TIME)).count().collect()]
+    slices = max(1, -(-max(sizes, default=0) // SLICE_ROWS))
+    tasks = df.sparkSession.sparkContext.defaultParallelism + 2 * sum(sizes) // SLICE_ROWS
+    keys = [c for c in rows.columns if c != TIME and not c.startswith("_in_")]
+    part = F.pmod(F.xxhash64(F.date_trunc("hour", TIME), *keys), F.lit(slices))  # rows of a group share the hour and keys
+    laid = rows.withColumns({"_day": F.to_date(TIME), "_slice": part}).repartition(tasks, "_day", "_slice")
+    rolled = aggregate(laid, spec)
+    return rolled.select(*[q(c) for c in rolled.columns if c not in (spec.prefix + "_day", spec.prefix + "_slice")])
+
+
 #: Outer struct levels that short column names leave out.
 OUTER_LEVELS = ("httpRequest.", "userIdentity.sessionContext.")
 

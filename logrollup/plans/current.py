@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logrollup.functions.columns import q
 from logrollup.operators.aggregates import materialize
-from logrollup.operators.rollup import FamilySpec, rollup
+from logrollup.operators.rollup import FamilySpec, rollup, rollup_by_day
 from logrollup.sources.store import Change, Store, source_files
 
 CHANGES = "day date, new_records bigint, day_records bigint, day_bytes bigint"
@@ -22,13 +22,17 @@ CHANGES = "day date, new_records bigint, day_records bigint, day_bytes bigint"
 
 @dataclass(frozen=True)
 class StoredRollup:
-    """How raw rows become rows of a view, how rows of a view are merged, and what its columns mean."""
+    """How raw rows become rows of a view, how rows of a view are merged, and what its columns mean.
+
+    ``build`` is ``roll`` for whole views, whose rows are as large as the logs: its result is laid out for writing by day.
+    """
 
     roll: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     time_col: str
     count_col: str
     bytes_col: str | None = None
+    build: Callable[[DataFrame], DataFrame] | None = None
 
 
 def family_rollup(spec: FamilySpec) -> StoredRollup:
@@ -40,7 +44,8 @@ def family_rollup(spec: FamilySpec) -> StoredRollup:
         return rows.groupBy(*keys).agg(*[F.sum(q(c)).alias(c) for c in measures]).select(*[q(c) for c in rows.columns])
 
     count = next(spec.prefix + m.name for m in spec.measures if m.kind == "count")
-    return StoredRollup(lambda raw: rollup(raw, spec), merge, spec.time_name, count, next((m for m in measures if "bytes" in m), None))
+    size = next((m for m in measures if "bytes" in m), None)
+    return StoredRollup(lambda raw: rollup(raw, spec), merge, spec.time_name, count, size, lambda raw: rollup_by_day(raw, spec))
 
 
 def add_to_days(store: Store, part: str, added: DataFrame, kept: StoredRollup) -> Change:
@@ -69,10 +74,17 @@ def refresh_from_files(store: Store, kept: StoredRollup, path: str, read: Callab
     if not new and not rebuilt:
         return spark.createDataFrame([], CHANGES)
     raw = read([r.file for r in new])
-    added = materialize(kept.roll(raw), "new-records")
     day, count, size = F.to_date(q(kept.time_col)), q(kept.count_col), kept.bytes_col
-    change = store.write(part, added, day) if rebuilt or not store.folders(part) else add_to_days(store, part, added, kept)
+    whole = rebuilt or not store.folders(part)
+    if whole and kept.build:
+        added = kept.build(raw)
+        change = store.write(part, added, day, in_place=True)
+    else:
+        added = materialize(kept.roll(raw), "new-records")
+        change = store.write(part, added, day) if whole else add_to_days(store, part, added, kept)
     store.commit(change, sources=[r.source for r in new], rebuilt=rebuilt)
+    if whole:
+        added = store.read(part, added.schema).drop("dt")
 
     news = added.groupBy(day.alias("day")).agg(F.sum(count).alias("new_records"))
     after = store.read(part, added.schema, days=set(change.days)).groupBy(F.col("dt").alias("day")).agg(

@@ -84,18 +84,21 @@ class Store:
         return self.spark.read.schema(whole).option("basePath", f"{self.path}/rows").parquet(*paths).drop("write")
 
     def write(self, part: str, rows: DataFrame, day: Column, *, replaces: set[datetime.date] | None = None, adds: bool = False,
-              files_per_day: int | None = None) -> Change:
+              files_per_day: int | None = None, in_place: bool = False) -> Change:
         """Write rows under the date ``day``, without showing them to readers yet.
 
         When committed they replace the days in ``replaces``, also those that got no rows, or the whole table if that is
-        None; with ``adds`` they replace nothing. A heavy day is spread over several tasks and files.
+        None; with ``adds`` they replace nothing. A heavy day is spread over several tasks and files. Rows that already lie well for
+        writing are written ``in_place``, without a shuffle: each task makes one file for each of its days.
         """
-        spread = files_per_day or max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
-        hashed = [q(f.name) for f in rows.schema.fields if "map<" not in f.dataType.simpleString()]  # Spark hashes no maps
-        slot = F.pmod(F.xxhash64(*hashed), F.lit(spread))
+        dated = rows.withColumn("dt", day)
+        if not in_place:
+            spread = files_per_day or max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+            hashed = [q(f.name) for f in rows.schema.fields if "map<" not in f.dataType.simpleString()]  # Spark hashes no maps
+            dated = dated.repartition("dt", F.pmod(F.xxhash64(*hashed), F.lit(spread)))
         folder = uuid.uuid4().hex
         target = f"{self.path}/rows/write={folder}"
-        rows.withColumn("dt", day).repartition("dt", slot).write.partitionBy("dt").parquet(target)
+        dated.write.partitionBy("dt").parquet(target)
         written = self.spark.read.schema(StructType([*rows.schema.fields, StructField("dt", DateType())])).parquet(target)
         days = {r.dt: r.n for r in written.groupBy("dt").agg(F.count("*").alias("n")).collect()}
         return Change(part, folder, frozenset(days), None if replaces is None else frozenset(replaces), adds, sum(days.values()))

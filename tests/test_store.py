@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from logrollup.operators import rollup as rollups
 from logrollup.operators.rollup import VPC_SPEC, rollup
 from logrollup.plans import stored, vpc
 from logrollup.plans.current import family_rollup, refresh_from_files
@@ -75,6 +76,23 @@ def test_new_files_rewrite_only_the_days_they_touch(spark, odd, scratch):
     assert rows_of(store.read("view", schema).drop("dt")) == rows_of(rollup(read([source + "/first", source + "/second"]), VPC_SPEC))
 
 
+def test_a_whole_view_is_built_with_one_shuffle_in_small_slices(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(rollups, "SLICE_ROWS", 1000)
+    for spec, (table, _) in ((s, stored.VIEWS[s.family]) for s in (VPC_SPEC, rollups.WAF_SPEC, rollups.CLOUDTRAIL_SPEC, rollups.FIREWALL_SPEC)):
+        raw = read_table(spark, odd, table)
+        built = rollups.rollup_by_day(raw, spec)
+        assert built._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        assert built.columns == rollup(raw, spec).columns and rows_of(built) == rows_of(rollup(raw, spec))
+    view = stored.store_rollup(spark, odd, "vpc")
+    store = Store(spark, scratch)
+    flows = read_table(spark, odd, "flow_logs")
+    flows.write.parquet(scratch + "/in")
+    refresh_from_files(store, family_rollup(VPC_SPEC), scratch + "/in", lambda files: spark.read.schema(flows.schema).parquet(*files))
+    assert rows_of(store.read("view", rollup(flows, VPC_SPEC).schema)) == rows_of(view)
+    days = [r["count"] for r in flows.groupBy(F.to_date(F.timestamp_seconds("start"))).count().collect()]
+    assert len(store.read("view", view.drop("dt").schema).inputFiles()) > len(days)
+
+
 def test_a_rewritten_table_rebuilds_its_view(spark, odd, scratch):
     flows, target = read_table(spark, odd, "flow_logs"), f"{scratch}/flow_logs.parquet"
     flows.write.parquet(target)
