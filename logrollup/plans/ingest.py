@@ -61,7 +61,7 @@ def load_json_lines(store: Store, family: str, path: str) -> None:
     rows = read.where("line is null").select("row.*").drop(BROKEN)
     broken = read.where("line is not null").select(F.lit(family).alias("family"), "line")
     today = F.current_date()
-    store.commit(store.write(family, rows, today, adds=True), store.write("quarantine", broken, today, adds=True),
+    store.commit(store.write(family, rows, today, adds=True, in_place=True), store.write("quarantine", broken, today, adds=True, in_place=True),
                  sources=[r.source for r in files])
 
 

@@ -26,6 +26,14 @@ def test_broken_lines_are_set_aside_unchanged(spark, scratch):
     assert sorted(map(tuple, loaded_counts(store, ["waf", "firewall"]).collect())) == [("firewall", 0, 0, 0), ("waf", 8, 4, 4)]
 
 
+def test_loaded_lines_are_written_where_they_were_read(spark, scratch):
+    store = Store(spark, scratch + "/store")
+    spark.createDataFrame([(WHOLE[0],)] * 4000, "value string").repartition(4).write.text(scratch + "/in")
+    load_json_lines(store, "waf", scratch + "/in")
+    rows = store.read("waf", StructType.fromDDL(schemas.WAF))
+    assert rows.count() == 4000 and len(rows.inputFiles()) > 1  # a shuffle would gather equal rows in one file
+
+
 def test_each_line_is_parsed_once(spark, scratch):
     from logrollup.plans import quality
 
