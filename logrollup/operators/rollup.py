@@ -295,14 +295,15 @@ def rollup_by_day(df: DataFrame, spec: FamilySpec) -> DataFrame:
 
     Keys are close to unique within five minutes, so combining rows before the shuffle saves nothing and fills the memory of
     tasks that read much. Here raw rows are shuffled once, by day and slice of their keys, and grouped where they then are.
-    A day has as many slices as its rows need, so tasks stay small however much the logs grow.
+    A day has as many slices as its rows need, so tasks stay small however much the logs grow; only the rows of a
+    single group, which are of the same five minutes, can't be parted.
     """
     rows = project(df, spec)
     sizes = [r["count"] for r in rows.groupBy(F.to_date(TIME)).count().collect()]
     slices = max(1, -(-max(sizes, default=0) // SLICE_ROWS))
     tasks = df.sparkSession.sparkContext.defaultParallelism + 2 * sum(sizes) // SLICE_ROWS
     keys = [c for c in rows.columns if c != TIME and not c.startswith("_in_")]
-    part = F.pmod(F.xxhash64(F.date_trunc("hour", TIME), *keys), F.lit(slices))  # rows of a group share the hour and keys
+    part = F.pmod(F.xxhash64(F.floor(F.unix_seconds(TIME) / 300), *keys), F.lit(slices))  # the same for all rows of a group
     laid = rows.withColumns({"_day": F.to_date(TIME), "_slice": part}).repartition(tasks, "_day", "_slice")
     rolled = aggregate(laid, spec)
     return rolled.select(*[q(c) for c in rolled.columns if c not in (spec.prefix + "_day", spec.prefix + "_slice")])
